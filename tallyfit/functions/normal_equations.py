@@ -1,0 +1,70 @@
+"""The shortest solution of small least-squares systems whose sums Spark has aggregated."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+# Rounding noise in a sum grows with its number of terms, up to about the rows of one task.
+_NOISE_TERMS = (64, 1_000_000)
+
+
+def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """View an Arrow column of equally long lists as a matrix of doubles."""
+    return np.asarray(vectors.flatten(), dtype=np.float64).reshape(-1, width)
+
+
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    """Turn a matrix into an Arrow column with one list per row."""
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def pseudo_inverse(gram: np.ndarray, n_rows: np.ndarray | int) -> np.ndarray:
+    """The Moore-Penrose inverse of X'X, or of a stack of them; NaN where a sum overflowed.
+
+    The rank is decided after scaling every feature to unit length, so a feature measured in
+    small units is not mistaken for a dependent one. The dependent directions are then projected
+    out in the original units, which is what makes the solution the shortest.
+    """
+    finite = np.isfinite(gram).all(axis=(-2, -1), keepdims=True)
+    gram = np.where(finite, gram, 0.0)
+    length = np.sqrt(np.diagonal(gram, axis1=-2, axis2=-1))[..., None]
+    length = np.where(length > 0, length, 1.0)
+    strength, axes = np.linalg.eigh(gram / length / length.mT)
+    strength, axes = strength[..., None, :], axes / length
+
+    noise = np.finfo(float).eps * np.clip(n_rows, *_NOISE_TERMS)[..., None, None]
+    spanned = strength > noise * strength[..., -1:]
+    inverse = axes / np.where(spanned, strength, np.inf) @ axes.mT
+
+    # Eigenvalues come weakest first, so the leading orthonormal columns span the null space.
+    null_space = np.linalg.qr(axes).Q * ~spanned
+    projection = np.eye(gram.shape[-1]) - null_space @ null_space.mT
+    return np.where(finite, projection @ inverse @ projection, np.nan)
+
+
+def shortest_solution(gram: Column, target: Column, n_rows: Column, width: int) -> Column:
+    """Per row, the shortest ``w`` with ``gram @ w = target``, given the upper triangle by rows."""
+    upper = np.triu_indices(width)
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def solve(triangles: pa.Array, targets: pa.Array, sizes: pa.Array) -> pa.Array:
+        grams = np.empty((len(sizes), width, width))
+        grams[:, upper[0], upper[1]] = as_matrix(triangles, len(upper[0]))
+        grams[:, upper[1], upper[0]] = grams[:, upper[0], upper[1]]
+        inverses = pseudo_inverse(grams, sizes.to_numpy())
+        return as_vectors(np.einsum("gij,gj->gi", inverses, as_matrix(targets, width)))
+
+    return solve(gram, target, n_rows)
+
+
+def matrix_times(matrix: np.ndarray, vector: Column) -> Column:
+    """Multiply every row's vector by one small matrix."""
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def multiply(vectors: pa.Array) -> pa.Array:
+        return as_vectors(as_matrix(vectors, matrix.shape[1]) @ matrix.T)
+
+    return multiply(vector)
