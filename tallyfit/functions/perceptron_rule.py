@@ -7,9 +7,9 @@ step corrects it.
 
 import math
 import operator
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,24 +21,18 @@ PROGRESS_TYPE = (
 )
 
 
-@dataclass
-class Progress:
+class Progress(NamedTuple):
     """How far the training of one perceptron has come."""
 
     weights: Vector
-    n_updates: int
-    n_epochs: int
-    converged: bool
+    n_updates: int = 0
+    n_epochs: int = 0
+    converged: bool = False
     # Within an unfinished epoch: the visiting key reached, and whether an update was made.
-    cursor: int | None
-    corrected: bool
-    # Whether the last stretch was cut short because the weights turned too far.
-    strayed: bool
-
-    def finish_epoch(self) -> None:
-        self.n_epochs += 1
-        self.converged = not self.corrected
-        self.cursor, self.corrected = None, False
+    cursor: int | None = None
+    corrected: bool = False
+    # Whether training paused because the weights turned too far.
+    strayed: bool = False
 
 
 def visiting_keys(ids: np.ndarray, epoch: np.ndarray | int, seed: int | None) -> np.ndarray:
@@ -55,7 +49,7 @@ def visiting_keys(ids: np.ndarray, epoch: np.ndarray | int, seed: int | None) ->
     return (keys ^ keys >> 31).view(np.int64)
 
 
-def corrections(weights: Vector, steps: Sequence[Vector]) -> Iterator[tuple[int, Vector]]:
+def corrections(weights: Vector, steps: Iterable[Vector]) -> Iterator[tuple[int, Vector]]:
     """Visit the steps once; at each mistake, yield its position and the corrected weights."""
     if len(weights) == 3:
         # Points in the plane are the usual case, and run several times faster spelled out.
@@ -79,33 +73,32 @@ def advance(
     last_epoch: int,
     last_key: int | None = None,
     max_turn: float | None = None,
-) -> None:
-    """Train until an epoch is clean or ``last_epoch`` is over.
+) -> Progress:
+    """Train until an epoch is clean or ``last_epoch`` is over. ``steps`` has a row per feature.
 
     The examples may be only part of their group. Then they reach up to ``last_key`` in the open
     epoch, or leave out examples that are surely right until the weights have turned by the
     angle ``max_turn``. Training pauses at either point.
     """
-    origin = _direction(progress.weights) if max_turn else None
-    progress.strayed = False
-    visits = None
-    while not progress.converged and progress.n_epochs < last_epoch:
-        if visits is None or seed is not None or len(visits) < len(ids):
-            keys = visiting_keys(ids, progress.n_epochs, seed)
+    weights, n_updates, epoch, converged, cursor, corrected, _ = progress
+    origin = _direction(weights) if max_turn else None
+    order = None
+    while not converged and epoch < last_epoch:
+        if order is None or seed is not None or len(order) < len(ids):
+            keys = visiting_keys(ids, epoch, seed)
             order = keys.argsort()
-            if progress.cursor is not None:
-                order = order[keys[order] > progress.cursor]
-            visits = list(zip(*steps[order].T.tolist()))
-        for position, weights in corrections(progress.weights, visits):
-            progress.weights, progress.corrected = weights, True
-            progress.n_updates += 1
+            if cursor is not None:
+                order = order[keys[order] > cursor]
+            features = [memoryview(feature) for feature in steps.take(order, axis=1)]
+        for position, weights in corrections(weights, zip(*features)):
+            n_updates, corrected = n_updates + 1, True
             if max_turn and not _angle(origin, weights) < max_turn:
-                progress.cursor, progress.strayed = int(keys[order[position]]), True
-                return
+                reached = int(keys[order[position]])
+                return Progress(weights, n_updates, epoch, False, reached, corrected, strayed=True)
         if last_key is not None:
-            progress.cursor = last_key
-            return
-        progress.finish_epoch()
+            return Progress(weights, n_updates, epoch, False, last_key, corrected)
+        epoch, converged, cursor, corrected = epoch + 1, not corrected, None, False
+    return Progress(weights, n_updates, epoch, converged)
 
 
 def _direction(weights: Vector) -> Vector:

@@ -1,14 +1,14 @@
 """Training one perceptron per group, with exactly the result of visiting its rows one by one.
 
-Groups that fit in a task are trained side by side after one shuffle. A larger group is never
-gathered. Instead it advances in stretches: the whole cluster screens out the examples that lie
-so far on the right side that they stay right while the weights turn by a small angle, and one
-task replays a bounded number of the remaining doubtful ones. Skipped examples would have changed
-nothing, so the weights are the same to the last bit. When a line nearly separates the group, the
-doubtful examples soon fit in one task and a single stretch covers many epochs.
+Small groups are trained side by side after one shuffle. A large group advances in stretches
+instead. For each stretch the whole cluster screens out the examples that lie so far on the right
+side that they stay right while the weights turn by a small angle, and one task replays a bounded
+number of the remaining, doubtful ones. The skipped examples would have changed nothing, so the
+weights are the same to the last bit. When a line nearly separates the group, its doubtful
+examples soon fit in one task and a single stretch covers many epochs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,10 +25,15 @@ from tallyfit.operators.skew import join_by_group, join_on, split_by_size, task_
 from tallyfit.sources.scratch import materialize
 
 MAX_EPOCHS = 200
-MAX_TASK_ROWS = 500_000
 
-# A stretch may turn the weights by this many typical steps at least; more after it was cut short.
-_MIN_LEEWAY = 8.0
+# The examples that one task is given: a whole small group, or a large group's first stretch.
+TASK_ROWS = 250_000
+
+# While a group's doubtful examples do not fit, its stretches double in size up to this multiple.
+_MAX_GROWTH = 8
+
+# A stretch lets the weights move sideways by at least this many typical steps.
+_MIN_LEEWAY = 3.0
 
 # The end of a stretch is placed by this many sampled examples, which sizes it within about 5%.
 _MARKERS_PER_STRETCH = 400
@@ -42,7 +47,7 @@ def fit_perceptrons(
     *,
     shuffle_seed: int | None = None,
     max_epochs: int = MAX_EPOCHS,
-    max_task_rows: int = MAX_TASK_ROWS,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """One row per group: ``n_train``, the weights, ``n_updates``, ``n_epochs`` and ``converged``.
 
@@ -52,98 +57,78 @@ def fit_perceptrons(
     The weights start at zero unless ``start`` is given: a table with one model per group. Then
     only its groups are trained, and its further columns are passed through.
     """
-    trainer = _Trainer(list(by), len(design), shuffle_seed, max_epochs, max_task_rows)
-    signed = (F.col("y") * feature for feature in design)
-    steps = examples.select(
-        *by,
-        F.col("example_id").cast("bigint").alias("id"),
-        *(step.cast("double").alias(name) for step, name in zip(signed, trainer.step_names)),
-    )
-    small, large = split_by_size(steps, by, max_task_rows, spread_by="id")
+    trainer = _Trainer(list(by), len(design), shuffle_seed, max_epochs, task_rows)
+    signed = [(F.col("y") * feature).cast("double") for feature in design]
+    columns = {"id": F.col("example_id").cast("bigint"), **linear.named_weights(signed, "s")}
+    steps = examples.withColumns(columns).select(*by, *columns)
+
+    small, large = split_by_size(steps, by, task_rows, spread_by="id")
     trained = trainer.train_whole(small, start)
     if large is not None:
-        trained = trained.unionByName(trainer.train_in_stretches(materialize(large), start))
+        trained = trained.unionByName(trainer.train_in_stretches(large, start))
 
-    names = linear.weight_names(len(design))
-    weights = (F.col("progress.weights")[index].alias(name) for index, name in enumerate(names))
+    weights = (weight.alias(name) for name, weight in trainer.current_weights().items())
     totals = ("progress.n_updates", "progress.n_epochs", "progress.converged")
     return trained.select("*", *weights, *totals).drop("progress")
 
 
 @dataclass(frozen=True)
 class _Trainer:
+    """Trains on tables of steps: the group columns, an ``id`` and the columns ``s0``, ``s1``..."""
+
     by: list[str]
     width: int
     seed: int | None
     max_epochs: int
-    max_task_rows: int
+    task_rows: int
 
     @property
     def step_names(self) -> list[str]:
         return linear.weight_names(self.width, "s")
 
+    def current_weights(self) -> dict[str, Column]:
+        return linear.named_weights([F.col("progress.weights")[i] for i in range(self.width)])
+
     def train_whole(self, steps: DataFrame, start: DataFrame | None) -> DataFrame:
-        """Train groups that each fit in one task."""
-        groups = self._gather(steps).withColumn("n_train", F.size("examples").cast("bigint"))
-        trained = self._advance(F.lit(self.max_epochs), F.lit(None), F.lit(None))
-        return self._begin(groups, start).withColumn("progress", trained).drop("examples")
+        """Train groups of at most ``task_rows`` examples, many of them per Arrow batch."""
+        seed, max_epochs = self.seed, self.max_epochs
+
+        @F.arrow_udf(PROGRESS_TYPE)
+        def train(examples: pa.Array, before: pa.Array) -> pa.Array:
+            ids, *features = (field.to_numpy() for field in examples.flatten().flatten())
+            features, ends = np.stack(features), examples.value_lengths().to_numpy().cumsum()
+            after = (
+                advance(Progress(**progress), ids[own], features[:, own], seed, max_epochs)
+                for progress, own in zip(before.to_pylist(), map(slice, [0, *ends], ends))
+            )
+            return pa.array([progress._asdict() for progress in after], before.type)
+
+        examples = F.collect_list(F.struct("id", *self.step_names))
+        # A fixed number of tasks, because training costs more per byte than Spark would assume.
+        groups = (
+            steps.repartition(task_count(steps.sparkSession), *self.by)
+            .groupBy(self.by)
+            .agg(F.count("*").alias("n_train"), examples.alias("examples"))
+        )
+        begun = self._begin(groups, start)
+        return begun.withColumn("progress", train("examples", "progress")).drop("examples")
 
     def train_in_stretches(self, steps: DataFrame, start: DataFrame | None) -> DataFrame:
         """Train groups of any size, all in step with each other."""
+        steps = materialize(steps.withColumn("length", _length(map(F.col, self.step_names))))
         groups = steps.groupBy(self.by).agg(
             F.count("*").alias("n_train"),
-            F.avg(_length([*map(F.col, self.step_names)])).alias("stride"),
+            F.avg("length").alias("stride"),
             F.lit(_MIN_LEEWAY).alias("leeway"),
         )
-        states = materialize(self._begin(groups, start))
+        states, capacity = materialize(self._begin(groups, start)), self.task_rows
         unfinished = ~F.col("progress.converged") & (F.col("progress.n_epochs") < self.max_epochs)
         while not (active := states.where(unfinished)).isEmpty():
-            states = materialize(states.where(~unfinished).union(self._stretch(steps, active)))
+            advanced = self._stretch(steps, active, capacity)
+            states = materialize(states.where(~unfinished).union(advanced))
+            capacity = min(2 * capacity, _MAX_GROWTH * self.task_rows)
         return states.drop("stride", "leeway")
 
-    def _stretch(self, steps: DataFrame, states: DataFrame) -> DataFrame:
-        """Advance every group by one bounded set of doubtful examples."""
-        weights = [F.col("progress.weights")[index] for index in range(self.width)]
-        step = [*map(F.col, self.step_names)]
-        turn = F.try_divide(F.col("leeway") * F.col("stride"), _length(weights))
-        max_turn = F.when((turn > 0) & (turn < 1), turn)
-        safe_margin = (F.sin(max_turn) + 1e-12) * _length(weights) * _length(step)
-        surely_right = F.nanvl(linear.score(step, weights), F.lit(0.0)) > safe_margin
-
-        bearings = states.select(*self.by, "progress", "stride", "leeway")
-        paired = join_by_group(steps, bearings, self.by, spread_by="id")
-        doubtful = (
-            paired.where(~F.coalesce(surely_right, F.lit(False)))
-            .withColumn("key", self._visiting_key())
-            .withColumn("ahead", F.coalesce(F.col("key") > F.col("progress.cursor"), F.lit(True)))
-        )
-        extents = materialize(self._extents(doubtful))
-        within = F.col("ahead") & F.coalesce(F.col("key") <= F.col("last_key"), F.lit(True))
-        chosen = join_by_group(doubtful, extents, self.by, "id", "left")
-        gathered = self._gather(chosen.where(F.col("partial").isNull() | within))
-
-        ready = join_on(join_on(states, extents, self.by, "left"), gathered, self.by, "left")
-        open_epoch = F.col("progress.n_epochs") + 1
-        last_epoch = F.when(F.col("partial"), open_epoch).otherwise(self.max_epochs)
-        advanced = self._advance(last_epoch, F.col("last_key"), max_turn)
-        factor = F.when(F.col("progress.strayed"), 4.0).otherwise(0.5)
-        leeway = F.greatest(F.col("leeway") * factor, F.lit(_MIN_LEEWAY))
-        updated = ready.withColumn("progress", advanced).withColumn("leeway", leeway)
-        return updated.select(states.columns)
-
-    def _extents(self, doubtful: DataFrame) -> DataFrame:
-        """The groups whose doubtful examples overflow a task, and where their stretch must end.
-
-        ``last_key`` is null if at least the rest of the open epoch fits.
-        """
-        n_markers = min(_MARKERS_PER_STRETCH, self.max_task_rows)
-        is_marker = unit_interval(random_key(0, "stretch", "id")) < n_markers / self.max_task_rows
-        markers = doubtful.where(is_marker).select(*self.by, "ahead", "key")
-        nearest = top_per_group(markers, self.by, [F.desc("ahead"), "key"], n_markers)
-        last = nearest.where(F.col("place") == n_markers)
-        last_key = F.when(F.col("ahead"), F.col("key"))
-        return last.select(*self.by, F.lit(True).alias("partial"), last_key.alias("last_key"))
-
     def _begin(self, groups: DataFrame, start: DataFrame | None) -> DataFrame:
         """Add each group's ``progress`` before any training."""
         names = linear.weight_names(self.width)
@@ -151,47 +136,82 @@ class _Trainer:
             groups = groups.withColumns(dict.fromkeys(names, F.lit(0.0)))
         else:
             groups = join_on(groups, start, self.by)
-        untrained = F.struct(F.array(names), *map(F.lit, (0, 0, False, None, False, False)))
+        untrained = F.struct(F.array(names), *map(F.lit, Progress._field_defaults.values()))
         return groups.withColumn("progress", untrained.cast(PROGRESS_TYPE)).drop(*names)
 
-    def _gather(self, steps: DataFrame) -> DataFrame:
-        # Training costs far more per byte than Spark assumes when it merges small partitions.
-        placed = steps.repartition(task_count(steps.sparkSession), *self.by)
-        example = F.struct("id", *self.step_names)
-        return placed.groupBy(self.by).agg(F.collect_list(example).alias("examples"))
+    def _stretch(self, steps: DataFrame, states: DataFrame, capacity: int) -> DataFrame:
+        """Advance every group by about ``capacity`` doubtful examples at most."""
+        leeway, finished_epochs = F.col("leeway"), F.col("progress.n_epochs")
+        turn = F.try_divide(leeway * F.col("stride"), _length(self.current_weights().values()))
+        aimed = states.withColumn("max_turn", F.when((turn > 0) & (turn < 1), turn))
+
+        doubtful = self._doubtful(steps, aimed)
+        overflows = materialize(self._overflows(doubtful, capacity))
+        in_reach = F.col("ahead") & F.coalesce(F.col("key") <= F.col("last_key"), F.lit(True))
+        limited = join_by_group(doubtful, overflows, self.by, "id", "left")
+        chosen = limited.where(F.col("overflows").isNull() | in_reach)
+
+        # Weights turn less as they grow, so it pays to screen afresh every few epochs.
+        last_epoch = F.when(F.col("overflows"), finished_epochs + 1).otherwise(
+            F.least(4 * finished_epochs + 1, F.lit(self.max_epochs))
+        )
+        ready = join_on(aimed, overflows, self.by, "left").withColumn("last_epoch", last_epoch)
+        next_leeway = F.when(F.col("progress.strayed"), 4 * leeway).otherwise(
+            F.greatest(leeway / 2, F.lit(_MIN_LEEWAY))
+        )
+        return self._replay(ready, chosen).withColumn("leeway", next_leeway).select(states.columns)
+
+    def _doubtful(self, steps: DataFrame, states: DataFrame) -> DataFrame:
+        """The steps that may be wrong within ``max_turn``, with their place in the open epoch."""
+        weights = self.current_weights()
+        safe_slope = (F.sin("max_turn") + 1e-12) * _length(weights.values())
+        bearings = states.withColumns(weights).select(
+            *self.by, *weights, safe_slope.alias("slope"), "progress.n_epochs", "progress.cursor"
+        )
+        margin = F.nanvl(linear.score([*map(F.col, self.step_names)]), F.lit(0.0))
+        return (
+            join_by_group(steps, bearings, self.by, spread_by="id")
+            .where(F.col("slope").isNull() | (margin <= F.col("slope") * F.col("length")))
+            .withColumn("key", self._visiting_key())
+            .withColumn("ahead", F.col("cursor").isNull() | (F.col("key") > F.col("cursor")))
+        )
 
     def _visiting_key(self) -> Column:
         seed = self.seed
-        if seed is None:
-            return F.col("id")
 
         @F.arrow_udf("bigint")
         def shuffled(ids: pa.Array, epochs: pa.Array) -> pa.Array:
             return pa.array(visiting_keys(ids.to_numpy(), epochs.to_numpy(), seed))
 
-        return shuffled("id", "progress.n_epochs")
+        return F.col("id") if seed is None else shuffled("id", "n_epochs")
 
-    def _advance(self, last_epoch: Column, last_key: Column, max_turn: Column) -> Column:
-        """The ``progress`` of a row after training on its ``examples`` up to the given limits."""
-        seed = self.seed
+    def _overflows(self, doubtful: DataFrame, capacity: int) -> DataFrame:
+        """The groups with too many doubtful examples, and the key at which their stretch ends.
 
-        @F.arrow_udf(PROGRESS_TYPE)
-        def train(examples: pa.Array, before: pa.Array, limits: pa.Array) -> pa.Array:
-            ids, *columns = (field.to_numpy() for field in examples.flatten().flatten())
-            steps = np.column_stack(columns)
-            ends = np.cumsum(examples.value_lengths().fill_null(0).to_numpy())
-            states = [Progress(**fields) for fields in before.to_pylist()]
-            for state, begin, end, limit in zip(states, [0, *ends], ends, limits.to_pylist()):
-                advance(state, ids[begin:end], steps[begin:end], seed, **limit)
-            return pa.array([vars(state) for state in states], before.type)
-
-        limits = F.struct(
-            last_epoch.alias("last_epoch"),
-            last_key.cast("bigint").alias("last_key"),
-            max_turn.cast("double").alias("max_turn"),
-        )
-        return train("examples", "progress", limits)
+        ``last_key`` is null if at least the rest of the open epoch fits.
+        """
+        n_markers = min(_MARKERS_PER_STRETCH, capacity)
+        is_marker = unit_interval(random_key(0, "stretch", "id")) < n_markers / capacity
+        markers = doubtful.where(is_marker).select(*self.by, "ahead", "key")
+        nearest = top_per_group(markers, self.by, [F.desc("ahead"), "key"], n_markers)
+        last_key = F.when(F.col("ahead"), F.col("key")).alias("last_key")
+        last = nearest.where(F.col("place") == n_markers)
+        return last.select(*self.by, F.lit(True).alias("overflows"), last_key)
+
+    def _replay(self, states: DataFrame, steps: DataFrame) -> DataFrame:
+        """Update each group's ``progress`` from the steps of its stretch."""
+        seed, names = self.seed, self.step_names
+
+        def replay(state: pa.Table, examples: pa.Table) -> pa.Table:
+            (row,) = state.to_pylist()
+            ids, *features = (examples[name].to_numpy() for name in ["id", *names])
+            limits = row["last_epoch"], row["last_key"], row["max_turn"]
+            after = advance(Progress(**row["progress"]), ids, np.stack(features), seed, *limits)
+            return pa.Table.from_pylist([{**row, "progress": after._asdict()}], state.schema)
+
+        examples = steps.select(*self.by, "id", *names).groupBy(self.by)
+        return states.groupBy(self.by).cogroup(examples).applyInArrow(replay, states.schema)
 
 
-def _length(vector: Sequence[Column]) -> Column:
+def _length(vector: Iterable[Column]) -> Column:
     return reduce(F.hypot, vector, F.lit(0.0))

@@ -4,7 +4,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyfit.functions.linear import linear_design, quadratic_design
 from tallyfit.functions.perceptron_rule import visiting_keys
@@ -70,7 +69,7 @@ def test_shuffles_are_uniform_and_differ_between_epochs():
 def test_groups_too_large_for_a_task_get_exactly_the_same_weights(spark, seed):
     rows = random_runs({1: (3_000, 0.0), None: (1_500, 0.0), 3: (40, 0.2)})
     models = fit_perceptrons(
-        frame(spark, rows, POINTS), linear_design(), ["run_id"], shuffle_seed=seed, max_task_rows=900
+        frame(spark, rows, POINTS), linear_design(), ["run_id"], shuffle_seed=seed, task_rows=900
     )
     order = shuffled(seed) if seed else None
     expected = [(run, s.n, *perceptron(s, order=order)) for run, s in samples_of(rows).items()]
@@ -83,7 +82,7 @@ def test_large_noisy_groups_continue_from_given_models(spark, as_if_large, seed)
     starts = {1: [0.0] * 6, 2: [-30.0, -50.0, 20.0, 0.0, 1.0, 0.0], 4: [1.0] * 6}
     schema = "run_id int, note string, " + ", ".join(f"w{index} double" for index in range(6))
     start = frame(spark, [(run, "kept", *weights) for run, weights in starts.items()], schema)
-    limits = {"shuffle_seed": seed, "max_epochs": 2, "max_task_rows": 120}
+    limits = {"shuffle_seed": seed, "max_epochs": 2, "task_rows": 120}
     models = fit_perceptrons(frame(spark, rows, POINTS), quadratic_design(), ["run_id"], start, **limits)
     samples, order = samples_of(rows, 6), shuffled(seed) if seed else None
     expected = [
