@@ -46,4 +46,4 @@ def strip(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether a text is null, empty or all white space."""
-    return ~F.regexp_like(F.coalesce(text, F.lit("")), F.lit(f"[^{WHITE_SPACE}]"))
+    return F.ltrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)) == ""

@@ -35,7 +35,9 @@ def count_initials(
         return _write_result(counts, "initial", folder, quoted=True)
 
 
-def count_words(spark: SparkSession, inputs: Paths, output: str, replace: bool = False) -> DataFrame:
+def count_words(
+    spark: SparkSession, inputs: Paths, output: str, replace: bool = False
+) -> DataFrame:
     """Count the whole words of text files, in lower case.
 
     Writes count files with bare keys and one result file in word order, and returns the result

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.randomness import DEFAULT_SEED
 from tallyfit.operators import agreement, coins, distributions, studies
-from tallyfit.operators.examples import TRAIN, in_phase, labelled_points
+from tallyfit.operators.examples import labelled_points
 from tallyfit.operators.skew import join_by_group, spread
 from tallyfit.sources.results import write_report, write_table
 from tallyfit.sources.tables import Paths, read_files
@@ -15,7 +15,11 @@ from tallyfit.sources.versions import new_output
 
 
 def score_hypotheses(
-    spark: SparkSession, hypotheses: Paths, target_vectors: Paths, output: str, replace: bool = False
+    spark: SparkSession,
+    hypotheses: Paths,
+    target_vectors: Paths,
+    output: str,
+    replace: bool = False,
 ) -> DataFrame:
     """Score every hypothesis against all targets.
 

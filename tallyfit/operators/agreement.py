@@ -33,7 +33,8 @@ def agreement_matrix(hypotheses: DataFrame, targets: DataFrame) -> DataFrame:
 
 def agreement_levels(hypotheses: DataFrame, targets: DataFrame) -> DataFrame:
     """Per hypothesis, ``n_targets`` for every possible number of ``matches``, zeros included."""
-    seen = agreement_matrix(hypotheses, targets).select("hypothesis", "matches", F.lit(1).alias("n"))
+    matrix = agreement_matrix(hypotheses, targets)
+    seen = matrix.select("hypothesis", "matches", F.lit(1).alias("n"))
     level = F.explode(F.sequence(F.lit(0), F.array_size("labels")))
     possible = hypotheses.select("hypothesis", level.alias("matches"), F.lit(0).alias("n"))
     return seen.union(possible).groupBy("hypothesis", "matches").agg(F.sum("n").alias("n_targets"))

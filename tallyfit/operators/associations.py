@@ -1,14 +1,13 @@
 """Which items go together: item counts, partners, rules and frequent sets."""
 
-import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.pairs import count_pairs
+from tallyfit.operators.pairs import count_for_share, count_pairs, keep_items
 from tallyfit.operators.ranking import top_per_group
-from tallyfit.operators.skew import join_by_group, spread, task_count
+from tallyfit.operators.skew import join_by_group, spread
 from tallyfit.sources.scratch import materialize
 
 
@@ -53,23 +52,32 @@ def frequent_itemsets(
 ) -> DataFrame:
     """All sets of items that enough baskets hold: sorted ``items``, ``n`` and ``support``.
 
-    The baskets must hold each item once. Spark's parallel FP-growth merges baskets into prefix
-    trees before its shuffle and never enumerates the subsets of a basket.
+    The baskets must hold each item once. Sets grow by one item per pass. Each sighting of a
+    frequent set carries the later items of its basket along, so only extensions that really
+    occur are counted and the subsets of a basket are never enumerated.
     """
-    item_sets = materialize(item_sets.select("items"))
-    n_baskets = item_sets.count()
-    min_count = max(min_baskets, math.ceil(round(min_support * n_baskets, 6)))
-    # FP-growth takes a share and rounds it up to a count, so aim just below the count.
-    miner = FPGrowth(
-        minSupport=(min_count - 0.5) / max(n_baskets, min_count),
-        numPartitions=task_count(item_sets.sparkSession),
-    )
-    found = miner.fit(item_sets).freqItemsets.where(F.col("freq") >= min_count)
-    return found.select(
-        F.sort_array("items").alias("items"),
-        F.col("freq").alias("n"),
-        (F.col("freq") / n_baskets).alias("support"),
-    )
+    stored = materialize(item_sets.select("items"))
+    n_baskets, item_sets = stored.count(), spread(stored)
+    frequent = F.col("n") >= max(min_baskets, count_for_share(min_support, n_baskets))
+    # There are at most (mean basket size / min_support) frequent items, whatever the data size.
+    singles = [row.item for row in count_items(item_sets).where(frequent).collect()]
+    reduced = keep_items(item_sets, singles).groupBy(F.sort_array("items").alias("rest")).count()
+    sightings = materialize(reduced).withColumn("items", F.slice("rest", 1, 0))
+
+    levels = []
+    while True:
+        grown = sightings.select("*", F.posexplode("rest").alias("index", "item")).select(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+            "count",
+        )
+        found = materialize(grown.groupBy("items").agg(F.sum("count").alias("n")).where(frequent))
+        levels.append(found)
+        # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
+        if found.count() <= len(levels):
+            return reduce(DataFrame.union, levels).withColumn("support", F.col("n") / n_baskets)
+        extensible = grown.where(F.size("rest") > 0)
+        sightings = materialize(join_by_group(extensible, found, ["items"], "rest", "left_semi"))
 
 
 def _both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:

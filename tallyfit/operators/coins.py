@@ -12,18 +12,22 @@ from tallyfit.functions.probability import hoeffding_bound
 from tallyfit.functions.randomness import DEFAULT_SEED, random_key
 
 
-def success_rates(tosses: DataFrame) -> DataFrame:
-    """Each coin's ``n`` tosses, ``n_heads`` and ``rate``. Also works on a stream.
+def outcomes(tosses: DataFrame) -> DataFrame:
+    """The toss records that have an outcome, without their other columns."""
+    decided = tosses.where(F.col("heads").isNotNull())
+    return decided.select("toss_id", "series_id", "coin_id", "heads")
+
 
-    A toss that was delivered again counts once, and one without an outcome not at all.
-    """
-    outcomes = tosses.select("toss_id", "series_id", "coin_id", "heads").dropna(subset="heads")
+def count_heads(distinct_outcomes: DataFrame) -> DataFrame:
+    """Each coin's ``n`` tosses, ``n_heads`` and ``rate``. Also works on a stream."""
     n, n_heads = F.count("*"), F.count_if("heads")
-    return (
-        outcomes.distinct()
-        .groupBy("series_id", "coin_id")
-        .agg(n.alias("n"), n_heads.alias("n_heads"), (n_heads / n).alias("rate"))
-    )
+    by_coin = distinct_outcomes.groupBy("series_id", "coin_id")
+    return by_coin.agg(n.alias("n"), n_heads.alias("n_heads"), (n_heads / n).alias("rate"))
+
+
+def success_rates(tosses: DataFrame) -> DataFrame:
+    """``count_heads`` of raw toss records, where a toss that was delivered again counts once."""
+    return count_heads(outcomes(tosses).distinct())
 
 
 def group_picks(coins: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -105,7 +109,8 @@ def most_deviant_coin(coins: DataFrame, risk: float = 0.05) -> DataFrame:
         F.bitwise_not("coin_id"),
     )
     worst = coins.groupBy("series_id").agg(
-        F.count("*").alias("n_coins"), F.max_by(F.struct("coin_id", "n", "rate"), rank).alias("coin")
+        F.count("*").alias("n_coins"),
+        F.max_by(F.struct("coin_id", "n", "rate"), rank).alias("coin"),
     )
     coin_bound = F.least(F.lit(1.0), hoeffding_bound(F.col("rate") - 0.5, n))
     series_bound = F.least(F.lit(1.0), F.col("n_coins") * coin_bound)

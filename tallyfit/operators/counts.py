@@ -12,7 +12,8 @@ def merge_counts(lines: DataFrame, by: Sequence[str] = ("folder",)) -> DataFrame
     """Add up the intact lines per group and decoded ``count_key``, giving ``n`` and ``n_lines``."""
     intact = lines.where(is_intact("line"))
     parsed = intact.select(*by, key_of("line").alias("count_key"), count_of("line").alias("n"))
-    return parsed.groupBy(*by, "count_key").agg(F.sum("n").alias("n"), F.count("*").alias("n_lines"))
+    by_key = parsed.groupBy(*by, "count_key")
+    return by_key.agg(F.sum("n").alias("n"), F.count("*").alias("n_lines"))
 
 
 def damaged_lines(lines: DataFrame) -> DataFrame:

@@ -56,4 +56,5 @@ def true_lines(runs: DataFrame) -> DataFrame:
     line = linear.named_weights(linear.line_through(px, py, qx, qy))
     line["degenerate"] = (px == qx) & (py == qy)
     known = linear.is_finite(*coordinates)
-    return runs.select("run_id", *(F.when(known, value).alias(name) for name, value in line.items()))
+    columns = (F.when(known, value).alias(name) for name, value in line.items())
+    return runs.select("run_id", *columns)

@@ -22,7 +22,7 @@ _RUN = ["run_id"]
 _WEIGHTS = linear.weight_names(3)
 
 # The quantile sketch's rank error is at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 10_000
 
 
 def score_points(points: DataFrame, models: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 A basket is a row with an array ``items`` of non-null values. Every two positions give one
 occurrence of the pair ``item_a <= item_b``. Three things keep that affordable:
 
-* Repeats are counted, not enumerated: a basket is first reduced to its distinct items and their
-  numbers of copies.
-* A wide basket is cut into tiles of bounded size, which are dealt out over the cluster.
+* An ordinary basket is expanded where it is read, and counts are added up before the shuffle.
+* A wide basket is reduced to a bag, its distinct items with their numbers of copies. The bag is
+  cut into tiles of bounded size, which are dealt out over the cluster.
 * A search for the most frequent pairs first rules out the items that cannot be in one.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,20 +38,37 @@ def pairs_among(size: Column) -> Column:
     return F.shiftright(size.cast("bigint") * (size - 1), 1)
 
 
+def count_for_share(share: float, total: int) -> int:
+    """The least positive count that is ``share`` of a total, unmoved by binary rounding."""
+    return max(1, math.ceil(Fraction(str(share)) * total))
+
+
+def keep_items(baskets: DataFrame, items: list | None) -> DataFrame:
+    """Keep just the listed items in every basket, or all of them for None."""
+    if items is None:
+        return baskets
+    return baskets.withColumn("items", F.filter("items", lambda item: item.isin(items)))
+
+
 def pair_occurrences(
     baskets: DataFrame, keep: Sequence[str] = (), tile_width: int = TILE_WIDTH
 ) -> DataFrame:
-    """One row per basket and distinct pair in it: ``keep``, ``item_a``, ``item_b`` and ``n``.
-
-    Narrow baskets are expanded where they are read; only the tiles of wide ones are shuffled.
-    """
+    """Rows of ``keep``, ``item_a``, ``item_b`` and ``n`` that add up to each pair's occurrences."""
     if baskets.isStreaming:
         # Two branches would each need their own copy of any state kept further upstream.
-        return _expand(_cut_into_tiles(_as_bags(baskets, keep), keep, tile_width), keep)
-    is_wide = F.size("items") > tile_width
-    narrow = _as_bags(baskets.withColumn("items", F.when(~is_wide, F.col("items"))), keep)
-    tiles = _cut_into_tiles(_as_bags(baskets.where(is_wide), keep), keep, tile_width)
-    return _expand(narrow.unionByName(tiles, allowMissingColumns=True), keep)
+        return _tiled_pairs(baskets, keep, tile_width)
+    return _routed_pairs(baskets, keep, tile_width, F.size("items") > tile_width)
+
+
+def pairs_per_basket(
+    baskets: DataFrame, keep: Sequence[str], tile_width: int = TILE_WIDTH
+) -> DataFrame:
+    """Like ``pair_occurrences``, but with exactly one row per basket and distinct pair.
+
+    Baskets with repeated items are reduced to bags too, so the pairs need no aggregation.
+    """
+    plain_size = F.least(F.size(F.array_distinct("items")), F.lit(tile_width))
+    return _routed_pairs(baskets, keep, tile_width, F.size("items") > plain_size)
 
 
 def count_pairs(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +78,11 @@ def count_pairs(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def top_pairs(baskets: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` most frequent pairs with their ``place``; exact, ties included."""
-    return _search(_ceilings(baskets), lambda items: pair_occurrences(_only(baskets, items)), k)
+
+    def occurrences(items: list | None) -> DataFrame:
+        return pair_occurrences(keep_items(baskets, items))
+
+    return _search(_ceilings(baskets), occurrences, k)
 
 
 def top_pairs_by_group(baskets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
@@ -82,15 +104,14 @@ def top_pairs_of_rows(
     narrow, wide = split_by_size(rows, ["basket"], tile_width, spread_by="item")
     baskets = narrow.groupBy("basket").agg(F.collect_list("item").alias("items"))
     if wide is None:
-        return top(_add_up(_expand(_as_bags(baskets, ()), ())), pair_order(), k)
+        return top(_add_up(_plain_pairs(baskets)), pair_order(), k)
 
     cells = materialize(wide.groupBy("basket", "item").agg(F.count("*").alias("copies")))
 
     def occurrences(items: list | None) -> DataFrame:
         chosen = cells if items is None else cells.where(F.col("item").isin(items))
-        tiles = _gather_into_tiles(chosen, tile_width)
-        bags = _as_bags(_only(baskets, items), ())
-        return _expand(bags.unionByName(tiles, allowMissingColumns=True), ())
+        tiled = _expand_tiles(_gather_into_tiles(chosen, tile_width))
+        return _plain_pairs(keep_items(baskets, items)).union(tiled)
 
     peaks = cells.groupBy("basket").agg(F.max("copies").alias("peak"))
     wide_ceilings = join_by_group(cells, peaks, ["basket"], spread_by="item").select(
@@ -107,10 +128,10 @@ def frequent_pairs(baskets: DataFrame, min_share: float) -> DataFrame:
     with the data.
     """
     (n_pairs,) = baskets.agg(F.sum(pairs_among(F.array_size("items")))).first()
-    min_count = max(1, math.ceil(round(min_share * (n_pairs or 0), 6)))
+    min_count = count_for_share(min_share, n_pairs or 0)
     contenders = _total_ceilings(_ceilings(baskets)).where(F.col("ceiling") >= min_count)
-    items = [row.item for row in contenders.orderBy("item").take(math.ceil(2 / min_share))]
-    frequent = count_pairs(_only(baskets, items)).where(F.col("n") >= min_count)
+    items = [row.item for row in contenders.collect()]
+    frequent = count_pairs(keep_items(baskets, items)).where(F.col("n") >= min_count)
     return frequent.withColumn("n_pairs", F.lit(n_pairs).cast("bigint"))
 
 
@@ -125,6 +146,30 @@ def size_profile(baskets: DataFrame) -> DataFrame:
     return sizes.withColumns({"n_pairs": n_pairs, "tail_share": tail_share})
 
 
+def _routed_pairs(
+    baskets: DataFrame, keep: Sequence[str], tile_width: int, is_tiled: Column
+) -> DataFrame:
+    # A filter would be pushed below the parsing of the items and so repeat it for every row.
+    plain = baskets.withColumn("items", F.when(~is_tiled, F.col("items")))
+    return _plain_pairs(plain, keep).union(_tiled_pairs(baskets.where(is_tiled), keep, tile_width))
+
+
+def _plain_pairs(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for every two positions, streamed without building a list of them."""
+    later = F.slice("items", F.col("index") + 2, F.size("items"))
+    # With a plain posexplode, the optimizer would sort each basket again to test it for emptiness.
+    return (
+        baskets.select(*keep, F.sort_array("items").alias("items"))
+        .select("*", F.posexplode_outer("items").alias("index", "item_a"))
+        .select(*keep, "item_a", F.explode(later).alias("item_b"))
+        .withColumn("n", F.lit(1).cast("bigint"))
+    )
+
+
+def _tiled_pairs(baskets: DataFrame, keep: Sequence[str], tile_width: int) -> DataFrame:
+    return _expand_tiles(_cut_into_tiles(_as_bags(baskets, keep), keep, tile_width), keep)
+
+
 def _as_bags(baskets: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Replace ``items`` by ``bag``: the distinct items, each with its number of copies."""
     items, ends = F.col("items"), F.col("ends")
@@ -182,21 +227,18 @@ def _gather_into_tiles(cells: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _expand(tiles: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _expand_tiles(tiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Pair each ``bag`` with ``other`` where there is one, and otherwise with itself."""
-    a, b = F.col("a"), F.col("b")
-    partners = F.slice("bag", F.col("index") + 1, F.size("bag"))
-    if "other" in tiles.columns:
-        partners = F.coalesce("other", partners)
-    n = F.when(a["item"] == b["item"], pairs_among(a["copies"])).otherwise(a["copies"] * b["copies"])
-    # With a plain posexplode, the optimizer would build every bag again to test it for emptiness.
+    partners = F.coalesce("other", F.slice("bag", F.col("index") + 1, F.size("bag")))
+    copies, same_item = F.col("a.copies"), F.col("a.item") == F.col("b.item")
+    n = F.when(same_item, pairs_among(copies)).otherwise(copies * F.col("b.copies"))
     return (
         tiles.select("*", F.posexplode_outer("bag").alias("index", "a"))
-        .select(*keep, a, F.explode(partners).alias("b"))
+        .select(*keep, "a", F.explode(partners).alias("b"))
         .select(
             *keep,
-            F.least(a["item"], b["item"]).alias("item_a"),
-            F.greatest(a["item"], b["item"]).alias("item_b"),
+            F.least("a.item", "b.item").alias("item_a"),
+            F.greatest("a.item", "b.item").alias("item_b"),
             n.alias("n"),
         )
         .where(F.col("n") > 0)
@@ -207,18 +249,11 @@ def _add_up(occurrences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return occurrences.groupBy(*by, "item_a", "item_b").agg(F.sum("n").alias("n"))
 
 
-def _only(baskets: DataFrame, items: list | None) -> DataFrame:
-    """Keep just the listed items in every basket, or all of them for None."""
-    if items is None:
-        return baskets
-    return baskets.withColumn("items", F.filter("items", lambda item: item.isin(items)))
-
-
 def _ceilings(baskets: DataFrame) -> DataFrame:
     """For every position of every basket, the most it can add to the count of any one pair."""
     size = F.size("items")
     most_copies = size - F.size(F.array_distinct("items")) + 1
-    bounded = baskets.select("items", F.least(size - 1, most_copies).cast("bigint").alias("ceiling"))
+    bounded = baskets.withColumn("ceiling", F.least(size - 1, most_copies).cast("bigint"))
     return bounded.select(F.explode_outer("items").alias("item"), "ceiling").dropna(subset="item")
 
 

@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.randomness import DEFAULT_SEED, random_key, unit_interval
 from tallyfit.operators.skew import join_by_group, join_on, slice_counts, task_count
 
-_MIN_SAMPLE_BUCKETS = 256
-
-
-def percent_of(size: str, percent: int | str) -> Column:
-    """``size * percent`` div 100 in integers, because ``floor(100 * 0.29)`` is 28 in doubles."""
-    return F.call_function("div", F.col(size) * F.expr(str(percent)), F.lit(100))
+_MIN_KEY_RANGES = 256
 
 
 def holdout_split(
@@ -74,24 +69,16 @@ def flip_labels(
 
     Adds ``flipped`` and the new label, whose name is that of the old one with ``_noisy``.
     """
-    return flip_at_levels(rows, by, row_id, [percent], label, seed).drop("noise_pct")
+    placed = random_places(rows, by, row_id, "flip", seed)
+    return flip_first_places(placed, F.lit(percent), label)
 
 
-def flip_at_levels(
-    rows: DataFrame,
-    by: Sequence[str],
-    row_id: str,
-    percents: Sequence[int],
-    label: str = "y",
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Like ``flip_labels`` with one copy of the rows per ``noise_pct``, from a single shuffle."""
-    placed = random_places(rows, by, row_id, "flip", seed)
-    flipped = F.col("place") <= percent_of("group_size", "noise_pct")
+def flip_first_places(placed: DataFrame, percent: Column, label: str = "y") -> DataFrame:
+    """The second half of ``flip_labels``, so that one ``random_places`` can serve many shares."""
+    flipped = F.col("place") <= _percent_of("group_size", percent)
     noisy = F.when(flipped, -F.col(label)).otherwise(F.col(label))
-    return placed.withColumn("noise_pct", F.explode(F.lit(list(percents)))).select(
-        *rows.columns, "noise_pct", flipped.alias("flipped"), noisy.alias(f"{label}_noisy")
-    )
+    marked = placed.withColumns({"flipped": flipped, f"{label}_noisy": noisy})
+    return marked.drop("place", "group_size")
 
 
 def sample_exact(
@@ -107,11 +94,11 @@ def sample_exact(
     ranges are in it entirely; only the one range where it ends is shuffled and ranked.
     """
     ranges = [*by, "_range"]
-    n_ranges = max(_MIN_SAMPLE_BUCKETS, 4 * task_count(rows.sparkSession))
+    n_ranges = max(_MIN_KEY_RANGES, 4 * task_count(rows.sparkSession))
     keyed = rows.withColumn("_key", random_key(seed, "sample", *by, row_id))
     keyed = keyed.withColumn("_range", F.floor(unit_interval("_key") * n_ranges))
 
-    quota = percent_of("_total", percent) - F.col("_before")
+    quota = _percent_of("_total", F.lit(percent)) - F.col("_before")
     quotas = _range_sizes(keyed, by).select(*ranges, "_size", quota.alias("_quota"))
     chosen = join_by_group(keyed, quotas.where(F.col("_quota") > 0), ranges, row_id)
     entirely = F.col("_quota") >= F.col("_size")
@@ -131,6 +118,11 @@ def oversampling_share(sample_size: int, population: int) -> float:
     return min(1.0, expected / max(population, 1))
 
 
+def _percent_of(size: str, percent: Column) -> Column:
+    """Rounded down in integers, because ``floor(100 * 0.29)`` is 28 in doubles."""
+    return F.call_function("div", F.col(size) * percent, F.lit(100))
+
+
 def _number_rows(keyed: DataFrame, by: Sequence[str], row_id: str) -> DataFrame:
     in_order = Window.partitionBy(*by).orderBy("_key", row_id)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -31,7 +31,7 @@ def predict_by_group(
 
 
 def phase_errors(tolerance: float = 0.0) -> list[Column]:
-    """Aggregates of scored rows: ``n_train``, ``n_test`` and the wrong shares ``e_in``, ``e_out``."""
+    """Aggregates of scored rows: ``n_train``, ``n_test`` and their errors ``e_in``, ``e_out``."""
     wrong = linear.is_wrong(F.col("score"), tolerance=tolerance).cast("double")
     train, test = F.when(in_phase(TRAIN), wrong), F.when(in_phase(TEST), wrong)
     return [

@@ -9,8 +9,8 @@ from tallyfit.operators.pairs import pair_occurrences
 from tallyfit.operators.skew import join_on
 from tallyfit.operators.words import lower_words
 
-# 2^15 registers give a standard error of 0.6%, and small sets are counted almost exactly.
-SKETCH_BITS = 15
+# 2^14 registers give a standard error of 0.8%, and small sets are counted almost exactly.
+SKETCH_BITS = 14
 
 
 def estimate_distinct_pairs(baskets: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -21,8 +21,10 @@ _SLICES_PER_TASK = 4
 _MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_SLICE = 200
 
-# Spark cuts a file scan no finer than this, however many cores are idle.
-_MIN_SCAN_SPLIT_BYTES = 4 << 20
+# Spark cuts a file no finer than the first size, and a Parquet row group, which cannot be cut
+# at all, is seldom larger than the second.
+_MIN_SPLIT_BYTES = 4 << 20
+_MAX_SPLIT_BYTES = 128 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -42,14 +44,17 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan with too few splits out to all cores before costly work on each row.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores before costly work on each row, if most would stay idle.
 
-    A large scan already has enough splits and is returned as it is.
+    A scan with enough splits, as any large one has, is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    few_splits = estimated_bytes(rows) < cores * _MIN_SCAN_SPLIT_BYTES
-    return rows.repartition(cores) if few_splits else rows
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    if size > cores * _MAX_SPLIT_BYTES:
+        return scan
+    # Counting the splits that hold rows reads no columns.
+    busy = scan.select(F.spark_partition_id()).distinct().count() if size > _MIN_SPLIT_BYTES else 1
+    return scan if 2 * busy > cores else scan.repartition(cores)
 
 
 def slice_counts(rows: DataFrame, by: Sequence[str]) -> Column | None:

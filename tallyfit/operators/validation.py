@@ -15,9 +15,10 @@ from tallyfit.functions.randomness import DEFAULT_SEED
 from tallyfit.operators import least_squares, scoring
 from tallyfit.operators.examples import TEST, TRAIN, in_phase
 from tallyfit.operators.ranking import earliest_per_group
-from tallyfit.operators.sampling import flip_at_levels
+from tallyfit.operators.sampling import flip_first_places, random_places
 from tallyfit.operators.scoring import Design
 from tallyfit.operators.skew import join_by_group
+from tallyfit.sources.scratch import materialize
 
 
 def learning_curve(
@@ -31,7 +32,8 @@ def learning_curve(
     A group takes part in a size if it has that many training rows and a test row.
     """
     place, size = F.col("place"), F.col("size")
-    earliest = earliest_per_group(examples.where(in_phase(TRAIN)), by, "example_id", max(sizes))
+    training = examples.where(in_phase(TRAIN))
+    earliest = materialize(earliest_per_group(training, by, "example_id", max(sizes)))
     prefixes = earliest.withColumn("size", F.explode(F.lit(list(sizes)))).where(place <= size)
     sums = least_squares.sum_products(prefixes, design, [*by, "size"])
     models = least_squares.solve(sums.where(F.col("n_train") == size), len(design), [*by, "size"])
@@ -102,9 +104,12 @@ def label_noise_sweep(
     """
     level = [*by, "noise_pct"]
     both_phases = examples.where(in_phase(TRAIN, TEST))
-    noisy = flip_at_levels(both_phases, [*by, "phase"], "example_id", percents, seed=seed)
+    placed = materialize(random_places(both_phases, [*by, "phase"], "example_id", "flip", seed))
+    copies = placed.withColumn("noise_pct", F.explode(F.lit(list(percents))))
+    noisy = flip_first_places(copies, F.col("noise_pct"))
     sums = least_squares.sum_products(noisy.where(in_phase(TRAIN)), design, level, "y_noisy")
-    paired = join_by_group(noisy, sums.select(*level, *_weights_of_all(widths)), level, "example_id")
+    models = sums.select(*level, *_weights_of_all(widths))
+    paired = join_by_group(noisy, models, level, spread_by="example_id")
 
     def errors_of(name: str, width: int) -> Column:
         def wrong_share(phase: str, label: str) -> Column:

@@ -25,7 +25,7 @@ def line_statistics(lines: DataFrame, by: Sequence[str], text: str = "line") ->
 
 
 def tokenize(lines: DataFrame, keep: Sequence[str] = (), text: str = "line") -> DataFrame:
-    """One row per word: ``keep``, its ``pos`` from 1, the ``word`` as written and its ``initial``."""
+    """One row per word: ``keep``, ``pos`` from 1, the ``word`` as written and its ``initial``."""
     words = lines.select(*keep, F.posexplode(words_of(text)).alias("index", "word"))
     return words.select(
         *keep, (F.col("index") + 1).alias("pos"), "word", initial_of("word").alias("initial")

@@ -31,7 +31,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of each line, so that a count can be traced to the lines behind it."""
-    return pairs.pair_occurrences(_distinct_baskets(spark, data_dir), ["line_id"])
+    return pairs.pairs_per_basket(_distinct_baskets(spark, data_dir), ["line_id"])
 
 
 def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,10 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of items that are in at least five baskets and in one basket out of 200."""
     item_sets = transactions.as_item_sets(_distinct_baskets(spark, data_dir))
     return associations.frequent_itemsets(item_sets).select(
-        F.array_join("items", " ").alias("itemset"), F.size("items").alias("n_items"), "n", "support"
+        F.array_join("items", " ").alias("itemset"),
+        F.size("items").alias("n_items"),
+        "n",
+        "support",
     )
 
 
@@ -112,5 +115,4 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted ``line_id`` as one basket."""
-    lines = transactions.first_deliveries(_lines(spark, data_dir))
-    return transactions.parse_transactions(spread(lines))
+    return transactions.parse_transactions(transactions.first_deliveries(_lines(spark, data_dir)))

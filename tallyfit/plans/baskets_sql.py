@@ -34,7 +34,9 @@ INTACT_COUNT_LINES = r"""intact AS (
     ) WHERE count_key IS NOT NULL
 )"""
 
-TRANSACTIONS = f"WITH {LINES} SELECT line_id, txn_id, items, len(items)::INT AS n_items FROM baskets"
+TRANSACTIONS = f"""
+WITH {LINES} SELECT line_id, txn_id, items, len(items)::INT AS n_items FROM baskets
+"""
 
 REJECTED_LINES = f"""
 WITH {LINES}

@@ -47,7 +47,8 @@ def averaged_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def noisy_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current model's observed error, explained by its true error and the label noise."""
     lines = examples.true_lines(read_table(spark, data_dir, "line_runs"))
-    return model_audit.noisy_error_rate(_labelled(spark, data_dir), _current(spark, data_dir), lines)
+    points, current = _labelled(spark, data_dir), _current(spark, data_dir)
+    return model_audit.noisy_error_rate(points, current, lines)
 
 
 def model_selection_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ SCORED = f"""models AS (
     SELECT model_id, run_id, weights[1] AS w0, weights[2] AS w1, weights[3] AS w2,
         model_id = max(model_id) OVER (PARTITION BY run_id) AS is_current
     FROM stored_models
-    WHERE len(weights) = 3 AND isfinite(weights[1]) AND isfinite(weights[2]) AND isfinite(weights[3])
+    WHERE len(weights) = 3 AND len(list_filter(weights, lambda w: isfinite(w))) = 3
 ), points AS (
     FROM line_examples WHERE {FINITE}
 ), scored AS (

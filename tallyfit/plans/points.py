@@ -17,7 +17,7 @@ def add_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quadratic_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The design matrix of the ring points: a constant, both readings, their product and squares."""
+    """The ring points' design matrix: a constant, both readings, their product and squares."""
     points = finite_points(read_table(spark, data_dir, "ring_examples"))
     features = linear.named_weights(linear.quadratic_design(), "z")
     return points.withColumns(features).select("example_id", "run_id", *features)

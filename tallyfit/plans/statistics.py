@@ -92,7 +92,9 @@ def best_hypothesis(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.best_hypothesis(*_label_vectors(spark, data_dir))
 
 
-def hypothesis_score_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hypothesis_score_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Report each hypothesis's score; return its targets at every level of agreement."""
     paths = table_path(data_dir, "hypotheses"), table_path(data_dir, "target_vectors")
     return jobs.score_hypotheses(spark, *paths, output or new_folder(spark, "hypothesis-scores"))

@@ -63,7 +63,9 @@ def stream_model_error(spark: SparkSession, data_dir: str, output: str | None =
     return models.daily_errors(points, current, linear_design(), _folder(spark, output)).catch_up()
 
 
-def stream_least_squares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_least_squares(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each ring run's quadratic least-squares model."""
     points = labelled_points(_stream(spark, data_dir, "ring_examples")).where(in_phase(TRAIN))
     job = models.least_squares_models(points, quadratic_design(), _folder(spark, output))

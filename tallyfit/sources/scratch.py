@@ -37,7 +37,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """Create an empty shared folder that lasts until its ``scratch_scope`` or the application ends."""
+    """Create a shared folder that lasts until its ``scratch_scope`` or the application ends."""
     path = new_folder(spark, "scratch")
     folder = Files(spark, path).create_folder(path)
     scope = _scope.get()

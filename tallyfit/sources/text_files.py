@@ -15,7 +15,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of every file below a folder: ``file_name``, relative to it, and ``line``."""
+    """One row per line of every file below a folder: the relative ``file_name`` and ``line``."""
     prefix = Files(spark, folder).absolute(folder).rstrip("/") + "/"
     # Spark reports a file as a URI, in which a plus sign stands for itself and not for a space.
     escaped = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")

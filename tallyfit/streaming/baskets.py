@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.operators import pairs, transactions
 from tallyfit.operators.ranking import top_per_group
+from tallyfit.streaming.deliveries import drop_redeliveries
 from tallyfit.streaming.job import StreamJob, keep_current, result_table
 
 
@@ -21,7 +22,7 @@ def ingest_transactions(lines: DataFrame, folder: str) -> StreamJob:
         "quarantine": transactions.rejected_lines(lines),
     }
     writers = [
-        rows.dropDuplicates(["line_id"])
+        drop_redeliveries(rows, "line_id")
         .writeStream.format("parquet")
         .options(path=join(folder, name), checkpointLocation=join(folder, "checkpoint", name))
         for name, rows in outputs.items()
@@ -45,7 +46,7 @@ def daily_top_pair(lines: DataFrame, folder: str) -> StreamJob:
     schema = "log_date date, item_a string, item_b string, n bigint"
     table = result_table(lines, folder, schema, key=["log_date"])
     dated = lines.select("line_id", F.to_date("logged_at").alias("log_date"), "line")
-    new_lines = dated.where(F.col("log_date").isNotNull()).dropDuplicates(["line_id"])
+    new_lines = drop_redeliveries(dated.dropna(subset="log_date"), "line_id")
     counts = pairs.count_pairs(transactions.parse_transactions(new_lines), ["log_date"])
 
     def winners(changed_counts: DataFrame, number: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tallyfit.operators import coins
 from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.scratch import materialize
+from tallyfit.streaming.deliveries import drop_redeliveries
 from tallyfit.streaming.job import StreamJob, keep_current, result_table
 
 _COIN_SCHEMA = "series_id bigint, coin_id bigint, n bigint, n_heads bigint, rate double"
@@ -31,4 +32,5 @@ def selection_rates(tosses: DataFrame, folder: str) -> StreamJob:
         return coins.series_rates(coin_table.read(matching=changed_coins.select("series_id")))
 
     series_table = result_table(tosses, folder, _SERIES_SCHEMA, key=["series_id"])
-    return keep_current(coins.success_rates(tosses), folder, series_table, changed_series)
+    rates = coins.count_heads(drop_redeliveries(coins.outcomes(tosses), "toss_id"))
+    return keep_current(rates, folder, series_table, changed_series)

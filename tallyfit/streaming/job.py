@@ -11,7 +11,7 @@ from tallyfit.session import temporary_settings
 from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.scratch import scratch_scope
 
-# State without a watermark outgrows the heap, so it lives on disk unless the session says otherwise.
+# State without a watermark outgrows the heap, so by default it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,7 +45,8 @@ class StreamJob:
         return self.read()
 
     def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        session = self.spark.conf
+        settings = {name: session.get(name, default) for name, default in _STATE_SETTINGS.items()}
         with temporary_settings(self.spark, settings):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 

@@ -58,8 +58,8 @@ def online_perceptrons(points: DataFrame, design: Design, folder: str) -> Stream
     Points are seen batch after batch, and within a batch by ascending ``example_id``.
     """
     names = weight_names(len(design))
-    schema = f"run_id bigint, n bigint, n_updates bigint, online_error double, {_weights(len(names))}"
-    table = result_table(points, folder, schema, _RUN)
+    totals = "run_id bigint, n bigint, n_updates bigint, online_error double"
+    table = result_table(points, folder, f"{totals}, {_weights(len(design))}", _RUN)
 
     def changed_models(batch: DataFrame, number: int) -> DataFrame:
         runs = batch.select(_RUN).distinct()

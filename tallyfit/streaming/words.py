@@ -19,7 +19,8 @@ def hourly_initial_counts(
     hourly = timed.withColumn("hour_start", F.window("logged_at", "1 hour")["start"])
     schema = "hour_start timestamp_ntz, initial string, n bigint"
     table = result_table(lines, folder, schema, key=["hour_start", "initial"])
-    return keep_current(words.count_initials(hourly, ["hour_start"], letters=letters), folder, table)
+    counts = words.count_initials(hourly, ["hour_start"], letters=letters)
+    return keep_current(counts, folder, table)
 
 
 def word_totals(lines: DataFrame, folder: str) -> StreamJob:

@@ -231,8 +231,8 @@ def _stored_models():
 
 def _ring_examples(rng):
     rows = _dirty_points(1)
-    for run, n_train, n_test in [(1, 520, 80), (2, 60, 30), (3, 20, 0), (4, 0, 9), (5, 1, 4),
-                                 (6, 4, 4), (7, 10, 11), (8, 19, 7)]:
+    sizes = [(520, 80), (60, 30), (20, 0), (0, 9), (1, 4), (4, 4), (10, 11), (19, 7)]
+    for run, (n_train, n_test) in enumerate(sizes, start=1):
         for phase in ["train"] * n_train + ["test"] * n_test:
             x1, x2 = _reading(rng), _reading(rng)
             outside = (x1 * x1 + x2 * x2 > 0.6) != (rng.random() < 0.1)
@@ -255,8 +255,17 @@ def _wide_examples(rng):
 
 def _tosses(rng):
     outcomes = [(1, coin, rng.random() < 0.5) for coin in range(40) for _ in range(10)]
-    for series, coin, n_heads, n in [(2, 5, 1, 2), (2, 3, 5, 10), (2, 9, 11, 20), (3, 1, 0, 30),
-                                     (3, -1, 30, 30), (4, 7, 3, 11), (5, 2, 1, 4), (5, 1, 6, 16)]:
+    heads_and_tosses = {
+        (2, 5): (1, 2),
+        (2, 3): (5, 10),
+        (2, 9): (11, 20),
+        (3, 1): (0, 30),
+        (3, -1): (30, 30),
+        (4, 7): (3, 11),
+        (5, 2): (1, 4),
+        (5, 1): (6, 16),
+    }
+    for (series, coin), (n_heads, n) in heads_and_tosses.items():
         outcomes += [(series, coin, toss < n_heads) for toss in range(n)]
     outcomes += [(2, 0, None), (2, 3, None), (6, 1, None)]
     rows = _numbered(rng, [(*outcome, _moment(rng)) for outcome in outcomes])

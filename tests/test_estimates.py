@@ -6,7 +6,16 @@ import pytest
 
 from tallyfit.functions.probability import hoeffding_sample_size
 from tallyfit.operators import examples, model_audit
-from tallyfit.plans import baskets, baskets_sql, models, models_sql, streams, streams_sql, text, text_sql
+from tallyfit.plans import (
+    baskets,
+    baskets_sql,
+    models,
+    models_sql,
+    streams,
+    streams_sql,
+    text,
+    text_sql,
+)
 from tallyfit.sources.tables import read_table
 from tests.support import as_tuples, assert_same_rows, run_sql
 

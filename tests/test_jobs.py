@@ -75,7 +75,9 @@ def test_top_pair_reports_malformed_lines(spark, write_inputs, output):
     assert_same_rows(malformed, [("no tab", "no_tab"), ("t8\ta\tb", "many_tabs")])
 
 
-@pytest.mark.parametrize("job", [counting.count_initials, counting.count_words, counting.find_top_pair])
+@pytest.mark.parametrize(
+    "job", [counting.count_initials, counting.count_words, counting.find_top_pair]
+)
 def test_input_with_nothing_to_count_gives_an_empty_result_file(spark, write_inputs, output, job):
     assert job(spark, write_inputs({"1.txt": "", "2.txt": "1\t2\n"}), output).collect() == []
     assert written(spark, output, "result.tsv").read_text() == ""
@@ -112,7 +114,7 @@ def test_every_damaged_count_line_is_quarantined(spark, awkward_dir, output):
 
 
 def test_count_folders_are_merged_apart_and_totalled_once(spark, write_inputs, output):
-    root = write_inputs({"mon/part-0": '"a"\t1\n', "mon/part-1": '"a"\t2\n', "tue/part-0": '"a"\t4\n'})
+    root = write_inputs({"mon/0": '"a"\t1\n', "mon/1": '"a"\t2\n', "tue/0": '"a"\t4\n'})
     merged = loading.merge_count_folders(spark, f"{root}/*", f"{output}/merged")
     assert_same_rows(merged, [(f"file:{root}/mon", "a", 3, 2), (f"file:{root}/tue", "a", 4, 1)])
     for folders in (f"{root}/tue", f"{root}/*", f"{root}/*"):
@@ -155,9 +157,12 @@ def test_studies_write_their_reports(spark, awkward_dir, output, command, tables
     assert {name: len(stored_report(spark, output, name)) for name in report_sizes} == report_sizes
 
 
-@pytest.mark.parametrize(("name", "table"), [("mean_weights", "mean_weights"), ("least_squares_fit", "model")])
+@pytest.mark.parametrize(
+    ("name", "table"), [("mean_weights", "mean_weights"), ("least_squares_fit", "model")]
+)
 def test_queries_run_from_the_command_line(spark, awkward_dir, output, name, table):
-    assert run_command(spark, "query", "--name", name, "--data", awkward_dir, "--output", output) == 0
+    command = ["query", "--name", name, "--data", awkward_dir, "--output", output]
+    assert run_command(spark, *command) == 0
     assert_same_rows(stored_table(spark, output, table), cli.QUERIES[name](spark, awkward_dir))
 
 

@@ -17,7 +17,8 @@ def count_by_enumeration(baskets):
 
 
 def best(baskets, k):
-    ranked = sorted(((n, a, b) for (a, b), n in count_by_enumeration(baskets).items()), reverse=True)
+    counts = count_by_enumeration(baskets)
+    ranked = sorted(((n, a, b) for (a, b), n in counts.items()), reverse=True)
     return [(place, a, b, n) for place, (n, a, b) in enumerate(ranked[:k], start=1)]
 
 
@@ -52,22 +53,26 @@ def test_tiles_cover_every_pair_once(spark, tile_width):
         for number, items in enumerate(baskets)
         for pair, n in count_by_enumeration([items]).items()
     ]
-    assert_same_rows(pairs.pair_occurrences(numbered, ["basket"], tile_width), expected)
+    assert_same_rows(pairs.pairs_per_basket(numbered, ["basket"], tile_width), expected)
+    occurrences = pairs.pair_occurrences(numbered, ["basket"], tile_width)
+    assert_same_rows(occurrences.groupBy("basket", "item_a", "item_b").sum("n"), expected)
 
 
 def test_repeats_are_counted_without_being_enumerated(spark):
-    basket = spark.range(1).select(F.array_append(F.array_repeat(F.lit("x"), 200_000), "y").alias("items"))
+    basket = spark.sql("SELECT array_append(array_repeat('x', 200000), 'y') AS items")
     assert_same_rows(pairs.count_pairs(basket), [("x", "x", 19_999_900_000), ("x", "y", 200_000)])
 
 
-@pytest.mark.parametrize(("n_items", "skew", "k"), [(3, 0, 20), (900, 1, 5), (900, 0, 20), (300, 1, 900)])
+@pytest.mark.parametrize(
+    ("n_items", "skew", "k"), [(3, 0, 20), (900, 1, 5), (900, 0, 20), (300, 1, 900)]
+)
 def test_pruning_never_changes_the_top_pairs(spark, n_items, skew, k):
     baskets = random_baskets(n_items, skew)
     assert_same_rows(pairs.top_pairs(as_frame(spark, baskets), k), best(baskets, k))
 
 
 def test_a_winning_pair_of_otherwise_rare_items_is_found(spark):
-    popular = [[f"p{item}", f"p{(item + step) % 6_000}"] for item in range(6_000) for step in (1, 2)]
+    popular = [[f"p{n}", f"p{(n + step) % 6_000}"] for n in range(6_000) for step in (1, 2)]
     baskets = [*popular, ["a", "b"], ["a", "b"]]
     assert_same_rows(pairs.top_pairs(as_frame(spark, baskets)), [(1, "a", "b", 2)])
 

@@ -36,8 +36,12 @@ def shuffled(seed):
 def random_runs(sizes_and_noise, seed=0):
     rng = np.random.default_rng(seed)
     ids = iter((rng.permutation(100_000) * 1_000_003 - 10**10).tolist())
+
+    def label(x1, x2, noise):
+        return 1.0 if (0.2 + x1 - 0.7 * x2 > 0) != (rng.random() < noise) else -1.0
+
     return [
-        (next(ids), run, x1, x2, 1.0 if (0.2 + x1 - 0.7 * x2 > 0) != (rng.random() < noise) else -1.0)
+        (next(ids), run, x1, x2, label(x1, x2, noise))
         for run, (size, noise) in sizes_and_noise.items()
         for x1, x2 in rng.uniform(-1, 1, (size, 2)).tolist()
     ]
@@ -83,7 +87,8 @@ def test_large_noisy_groups_continue_from_given_models(spark, as_if_large, seed)
     schema = "run_id int, note string, " + ", ".join(f"w{index} double" for index in range(6))
     start = frame(spark, [(run, "kept", *weights) for run, weights in starts.items()], schema)
     limits = {"shuffle_seed": seed, "max_epochs": 2, "task_rows": 120}
-    models = fit_perceptrons(frame(spark, rows, POINTS), quadratic_design(), ["run_id"], start, **limits)
+    points = frame(spark, rows, POINTS)
+    models = fit_perceptrons(points, quadratic_design(), ["run_id"], start, **limits)
     samples, order = samples_of(rows, 6), shuffled(seed) if seed else None
     expected = [
         (run, samples[run].n, "kept", *perceptron(samples[run], weights, 2, order))
@@ -110,8 +115,8 @@ def test_perceptron_warm_start(spark, data_dir):
 
 
 def test_stream_perceptron(spark, data_dir):
-    expected = []
-    for run, rows in brute_force.by_run(brute_force.labelled_points(data_dir, "line_examples")).items():
+    points, expected = brute_force.labelled_points(data_dir, "line_examples"), []
+    for run, rows in brute_force.by_run(points).items():
         sample = brute_force.as_sample(rows, brute_force.quadratic, 3)
         *weights, n_updates, _, _ = perceptron(sample, max_epochs=1)
         expected.append((run, sample.n, n_updates, n_updates / sample.n, *weights))

@@ -36,8 +36,18 @@ def test_choices_survive_repartitioning_and_the_splitting_of_hot_groups(spark, c
         assert_same_rows(choose(skewed_rows(spark).repartition(5)), expected)
 
 
-@pytest.mark.parametrize(("n", "percent", "size"), [(0, 10, 0), (9, 10, 0), (10, 10, 1), (25, 10, 2),
-                                                    (100, 29, 29), (7, 100, 7), (50_000, 10, 5_000)])
+@pytest.mark.parametrize(
+    ("n", "percent", "size"),
+    [
+        (0, 10, 0),
+        (9, 10, 0),
+        (10, 10, 1),
+        (25, 10, 2),
+        (100, 29, 29),
+        (7, 100, 7),
+        (50_000, 10, 5_000),
+    ],
+)
 def test_sample_and_noise_have_their_exact_size(spark, n, percent, size):
     rows = skewed_rows(spark, n)
     drawn = [row.id for row in sampling.sample_exact(rows, "id", percent).collect()]
@@ -46,13 +56,14 @@ def test_sample_and_noise_have_their_exact_size(spark, n, percent, size):
 
 
 def test_each_stratum_is_sampled_exactly(spark):
-    rows = spark.range(3_019).withColumn("stratum", F.nullif(F.least("id", F.lit(19)) < 19, F.lit(True)))
+    rows = spark.range(3_019).withColumn("stratum", F.when(F.col("id") >= 19, False))
     sizes = sampling.sample_exact(rows, "id", by=["stratum"]).groupBy("stratum").count()
     assert_same_rows(sizes, [(None, 1), (False, 300)])
 
 
 def test_another_seed_gives_another_sample(spark):
-    first, second = (set(sampling.sample_exact(spark.range(1_000), "id", seed=s).collect()) for s in (1, 2))
+    samples = (sampling.sample_exact(spark.range(1_000), "id", seed=seed) for seed in (1, 2))
+    first, second = (set(sample.collect()) for sample in samples)
     assert len(first & second) < 30
 
 
@@ -63,7 +74,8 @@ def test_sample_exact(spark, data_dir):
     assert len(drawn) == len(rows) // 10
     assert_same_rows(sample, [tuple(rows[example].values())[:6] for example in drawn])
     older_half = sorted(rows)[: len(rows) // 2]
-    assert abs(len(drawn.intersection(older_half)) - len(rows) / 20) <= 1.5 * sqrt(len(rows) / 2) + 3
+    n_older = len(drawn.intersection(older_half))
+    assert abs(n_older - len(older_half) / 10) <= 1.5 * sqrt(len(older_half)) + 3
 
 
 def test_flip_labels(spark, data_dir):
@@ -109,7 +121,8 @@ def test_group_picks_and_their_summary(spark, data_dir):
     expected = []
     for key, rates in series.items():
         picks = min(rates), min(rates, key=lambda coin: (rates[coin], coin)), chosen[key]
-        expected.append((key, len(rates), *(part for coin in picks for part in (coin, rates[coin]))))
+        with_rates = (part for coin in picks for part in (coin, rates[coin]))
+        expected.append((key, len(rates), *with_rates))
     assert_same_rows(statistics.group_picks(spark, data_dir), expected)
 
     columns = [[row[index] for row in expected] for index in (3, 5, 7)]
@@ -123,6 +136,6 @@ def test_group_picks_and_their_summary(spark, data_dir):
 
 
 def test_every_coin_is_equally_likely_to_be_picked(spark):
-    rates = spark.range(12_000).selectExpr("id div 4 AS series_id", "id % 4 AS coin_id", "0.5D AS rate")
+    rates = spark.range(12_000).selectExpr("id div 4 series_id", "id % 4 coin_id", "0.5D rate")
     picks = Counter(row.random_coin for row in coins.group_picks(rates).collect())
     assert all(abs(picks[coin] - 750) < 120 for coin in range(4))

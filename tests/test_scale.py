@@ -1,6 +1,7 @@
 """The properties that matter on a cluster: even tasks, few shuffles and narrow scans."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ def skewed(spark, hot_key):
 
 
 def largest_task(rows):
-    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count(F.try_divide(F.hash(*rows.columns), F.lit(1))))
-    return max(size for _, size in sizes.collect())
+    """The most rows in one task. All columns are fetched so that no work is optimised away."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values())
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
@@ -51,7 +53,8 @@ def test_a_hot_group_is_ranked_by_many_tasks(spark, many_tasks, by):
 
 
 def test_even_groups_are_left_alone(spark, many_tasks):
-    assert skew.slice_counts(spark.range(N_ROWS).select((F.col("id") % 1_000).alias("k")), ["k"]) is None
+    rows = spark.range(N_ROWS).withColumn("key", F.col("id") % 1_000)
+    assert skew.slice_counts(rows, ["key"]) is None
 
 
 def test_groups_are_split_by_their_exact_size(spark):

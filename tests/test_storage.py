@@ -59,10 +59,12 @@ def test_keyed_table_keeps_the_newest_row_per_key_across_snapshots(spark, tmp_pa
 
 
 def test_any_key_survives_a_count_file(spark, tmp_path):
-    keys = ["", " ", '"', '"a"', "\\", "\\n", "[x]", "a\tb", "a\r\nb", "\x00\x7f", "é😀 ", "﻿"]
+    keys = ["", " ", '"', '"a"', "\\", "\\n", "[x]", "a\tb", "a\r\nb", "\x00\x7f", "é😀"]
+    keys += ["\N{LINE SEPARATOR}", "\N{BYTE ORDER MARK}"]
     counts = [(key, 10**14 + number) for number, key in enumerate(keys)]
     write_counts(frame(spark, counts, COUNTS), "key", str(tmp_path / "counts"))
-    assert_same_rows(read_counts(spark, str(tmp_path / "counts"), "key").drop("result_line"), counts)
+    read_back = read_counts(spark, str(tmp_path / "counts"), "key")
+    assert_same_rows(read_back.drop("result_line"), counts)
 
 
 def test_parts_are_merged_in_order(spark, tmp_path):

@@ -37,7 +37,8 @@ def test_all_hypotheses_score_alike_against_all_possible_targets(spark):
     hypotheses = frame(spark, guesses, "hypothesis string, labels array<int>")
     targets = frame(spark, enumerate(product([0, 1], repeat=3)), "target_id int, labels array<int>")
     levels = agreement.agreement_levels(hypotheses, targets)
-    assert_same_rows(levels, [(name, *level) for name in "abcd" for level in enumerate([1, 3, 3, 1])])
+    expected = [(name, *level) for name in "abcd" for level in enumerate([1, 3, 3, 1])]
+    assert_same_rows(levels, expected)
     assert_same_rows(agreement.agreement_scores(levels), [(name, 8, 12) for name in "abcd"])
 
     levels = agreement.agreement_levels(hypotheses, targets.where("target_id >= 6"))
@@ -45,7 +46,8 @@ def test_all_hypotheses_score_alike_against_all_possible_targets(spark):
 
 
 def test_the_second_ball_of_two_bags(spark):
-    draws = frame(spark, [(True, True)] * 2 + [(True, False), (False, True)], "a boolean, b boolean")
+    outcomes = [(True, True), (True, True), (True, False), (False, True)]
+    draws = frame(spark, outcomes, "a boolean, b boolean")
     assert_same_rows(chances.conditional_probability(draws, "a", "b"), [(4, 3 / 4, 1 / 2, 2 / 3)])
 
 
@@ -63,9 +65,9 @@ def test_first_and_lowest_coins(spark):
     rates = coins_of(spark, [(s, c, 10, h) for s in heads for c, h in enumerate(heads[s])])
     summary = coins.selection_summary(coins.group_picks(rates)).first()
     assert summary[:5] == pytest.approx((2, 0.45, 0.05, 0.3, 0.1))
-    check = coins.hoeffding_check(coins.picked_coins(rates), [25]).select("pick", "observed", "bound")
+    check = coins.hoeffding_check(coins.picked_coins(rates), [25])
     expected = [("first", 0.0, 0.573010), ("min", 0.5, 0.573010), ("all", 1 / 3, 0.573010)]
-    assert_same_rows(check, expected, rel=1e-6)
+    assert_same_rows(check.select("pick", "observed", "bound"), expected, rel=1e-6)
 
 
 def test_deviations_too_close_for_doubles_are_told_apart(spark):
@@ -93,7 +95,8 @@ def test_equal_values_fill_the_middle_bin_and_have_no_curve(spark):
 
 @pytest.mark.parametrize(("flip_every", "error"), [(10, 0.26), (2, 0.5)])
 def test_noise_mixes_into_the_observed_error(spark, flip_every, error):
-    rows = [(n, 1, -1.0 if n < 10 else 1.0, 1.0, 1.0 if n % flip_every else -1.0) for n in range(50)]
+    labels = [1.0 if n % flip_every else -1.0 for n in range(50)]
+    rows = [(n, 1, -1.0 if n < 10 else 1.0, 1.0, y) for n, y in enumerate(labels)]
     points = frame(spark, rows, "example_id int, run_id int, x1 double, x2 double, y double")
     model, truth = (
         frame(spark, [(1, *weights)], "run_id int, w0 double, w1 double, w2 double")
@@ -105,7 +108,8 @@ def test_noise_mixes_into_the_observed_error(spark, flip_every, error):
 
 @pytest.mark.parametrize("weights", [(0.0, 0.0, 0.0), (0.0, 1e300, -1e300)])
 def test_zero_and_overflowed_scores_are_wrong_for_both_classes(spark, weights):
-    points = frame(spark, [(1e300, 1e300, y) for y in (1.0, -1.0)], "x1 double, x2 double, y double")
+    rows = [(1e300, 1e300, 1.0), (1e300, 1e300, -1.0)]
+    points = frame(spark, rows, "x1 double, x2 double, y double")
     scored = scoring.predict(points, linear.linear_design(), weights)
     assert [row.prediction for row in scored.collect()] == [0, 0]
     assert_same_rows(scoring.count_mistakes(scored, []), [(2, 2, 1.0)])
