@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 # Rounding noise in a sum grows with its number of terms, up to about the rows of one task.
-_NOISE_TERMS = (64, 1_000_000)
+_NOISE_TERMS = (256, 1_000_000)
 
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:

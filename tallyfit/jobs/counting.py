@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.text import ALLOWED_INITIALS
-from tallyfit.operators import pairs, transactions, words
+from tallyfit.operators import pair_search, transactions, words
 from tallyfit.sources.count_files import merge_parts, read_counts, write_counts
 from tallyfit.sources.results import write_table
 from tallyfit.sources.tables import Paths
@@ -59,7 +59,7 @@ def find_top_pair(
     lines = read_lines(spark, inputs)
     with new_output(spark, output, replace) as folder:
         write_table(transactions.rejected_lines(lines), folder, MALFORMED_TABLE)
-        winner = pairs.top_pairs(transactions.parse_transactions(lines), k=1)
+        winner = pair_search.top_pairs(transactions.parse_transactions(lines), k=1)
         named = winner.withColumn("pair", F.concat_ws(" ", "item_a", "item_b"))
         return _write_result(named, "pair", folder, quoted=True).drop("result_line")
 

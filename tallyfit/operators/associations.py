@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.pairs import count_for_share, count_pairs, keep_items
+from tallyfit.operators.pair_search import count_for_share
+from tallyfit.operators.pairs import count_pairs, keep_items
 from tallyfit.operators.ranking import top_per_group
 from tallyfit.operators.skew import join_by_group, spread
 from tallyfit.sources.scratch import materialize
@@ -60,26 +61,32 @@ def frequent_itemsets(
     n_baskets, item_sets = stored.count(), spread(stored)
     frequent = F.col("n") >= max(min_baskets, count_for_share(min_support, n_baskets))
     # There are at most (mean basket size / min_support) frequent items, whatever the data size.
-    singles = [row.item for row in count_items(item_sets).where(frequent).collect()]
-    reduced = keep_items(item_sets, singles).groupBy(F.sort_array("items").alias("rest")).count()
-    sightings = materialize(reduced).withColumn("items", F.slice("rest", 1, 0))
+    singles = count_items(item_sets).where(frequent).toArrow()
+    levels = [stored.sparkSession.createDataFrame(singles).selectExpr("array(item) AS items", "n")]
 
-    levels = []
+    reduced = keep_items(item_sets, singles["item"].to_pylist())
+    alike = reduced.groupBy(F.sort_array("items").alias("rest")).agg(F.count("*").alias("n"))
+    sightings = _extend(materialize(alike).withColumn("items", F.slice("rest", 1, 0)))
     while True:
-        grown = sightings.select("*", F.posexplode("rest").alias("index", "item")).select(
-            F.array_append("items", F.col("item")).alias("items"),
-            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-            "count",
-        )
-        found = materialize(grown.groupBy("items").agg(F.sum("count").alias("n")).where(frequent))
+        grown = _extend(sightings)
+        found = materialize(grown.groupBy("items").agg(F.sum("n").alias("n")).where(frequent))
         levels.append(found)
         # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
-        if found.count() <= len(levels):
+        if found.offset(len(levels)).isEmpty():
             return reduce(DataFrame.union, levels).withColumn("support", F.col("n") / n_baskets)
         extensible = grown.where(F.size("rest") > 0)
         sightings = materialize(join_by_group(extensible, found, ["items"], "rest", "left_semi"))
 
 
+def _extend(sightings: DataFrame) -> DataFrame:
+    """Move each item of ``rest`` in turn to ``items``, keeping the later ones as the new rest."""
+    return sightings.select("*", F.posexplode("rest").alias("index", "item")).select(
+        F.array_append("items", F.col("item")).alias("items"),
+        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+        "n",
+    )
+
+
 def _both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """List each pair of different items as seen from either of them."""
     a, b = F.col("item_a"), F.col("item_b")

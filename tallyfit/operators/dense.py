@@ -22,7 +22,7 @@ from tallyfit.sources.scratch import cached
 _STEP_SIZES = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
 
 # The half-widths of the bands around a boundary that one pass of the refinement tries out.
-_BAND_WIDTHS = (0.25, 0.5, 1.0)
+_BAND_WIDTHS = (0.04, 0.12, 0.35, 1.0)
 
 
 class Band(NamedTuple):
@@ -127,31 +127,28 @@ def fit_separator(
 
 
 def refine_boundary(
-    examples: DataFrame, start: np.ndarray, min_gain: float = 5e-4, max_passes: int = 12
+    examples: DataFrame, start: np.ndarray, min_gain: float = 1e-3, max_passes: int = 20
 ) -> np.ndarray:
     """Lower the mistakes of least-squares weights on noisy labels; never worse than ``start``.
 
     Mistakes far from the boundary are mostly noise, and correcting them does harm. So every pass
-    refits only the examples in a band around the boundary and keeps the best weights seen, until
-    the error falls by less than ``min_gain``.
+    refits only the examples in a band around the boundary. The best weights seen are kept, and
+    the search ends once two passes have together lowered the error by ``min_gain`` or less.
     """
-
-    def measure(candidates: list[np.ndarray]) -> list[BandSums]:
-        bands = [Band(weights, -half, half) for weights in candidates for half in _BAND_WIDTHS]
-        trials = sum_bands(rows, bands, FIT_TOLERANCE)
-        winner = min(trials, key=_mistakes).weights
-        return [trial for trial in trials if trial.weights is winner]
-
+    candidates, pocket = [start], []
     with cached(examples.select("features", "y")) as rows:
-        best, n_rows = measure([start]), rows.count()
+        worthwhile = min_gain * rows.count()
         for _ in range(max_passes):
-            rival = measure([band.weights + band.correction() for band in best])
-            gain = best[0].n_wrong - rival[0].n_wrong
-            if gain > 0:
-                best = rival
-            if gain <= min_gain * n_rows:
+            bands = [Band(weights, -half, half) for weights in candidates for half in _BAND_WIDTHS]
+            trials = sum_bands(rows, bands, FIT_TOLERANCE)
+            leader = min(trials, key=_mistakes)
+            pocket.append(min([*pocket[-1:], leader], key=_mistakes))
+            stalled = len(pocket) > 2 and pocket[-3].n_wrong - pocket[-1].n_wrong <= worthwhile
+            around = [band for band in trials if band.weights is leader.weights and band.n]
+            if stalled or not around:
                 break
-    return best[0].weights
+            candidates = [band.weights + band.correction() for band in around]
+    return pocket[-1].weights
 
 
 def _mistakes(sums: BandSums) -> int:

@@ -1,48 +1,29 @@
 """Counting the pairs of items that share a basket.
 
 A basket is a row with an array ``items`` of non-null values. Every two positions give one
-occurrence of the pair ``item_a <= item_b``. Three things keep that affordable:
+occurrence of the pair ``item_a <= item_b``.
 
-* An ordinary basket is expanded where it is read, and counts are added up before the shuffle.
-* A wide basket is reduced to a bag, its distinct items with their numbers of copies. The bag is
-  cut into tiles of bounded size, which are dealt out over the cluster.
-* A search for the most frequent pairs first rules out the items that cannot be in one.
+A narrow basket is expanded where it is read, and counts are added up before the shuffle. A wide
+one is reduced to a bag, its distinct items with their numbers of copies. The bag is cut into
+tiles of bounded size, which are dealt out over the cluster.
 """
 
-import math
-from collections.abc import Callable, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.operators.ranking import top, top_per_group
-from tallyfit.operators.skew import join_by_group, join_on, split_by_size, task_count
-from tallyfit.sources.scratch import materialize
+from tallyfit.operators.skew import join_by_group, task_count
 
-# The most distinct items on one side of a tile.
+# The most items in a narrow basket, and on one side of a tile.
 TILE_WIDTH = 256
 
-# A search starts from this many promising items, and lists at most this many in a filter.
-_FIRST_CONTENDERS = 128
-_MAX_CONTENDERS = 5_000
-
-
-def pair_order() -> list[Column]:
-    """Most frequent first; ties go to the greatest items."""
-    return [F.desc("n"), F.desc("item_a"), F.desc("item_b")]
-
 
 def pairs_among(size: Column) -> Column:
     """The number of ways to choose two of ``size`` positions."""
     return F.shiftright(size.cast("bigint") * (size - 1), 1)
 
 
-def count_for_share(share: float, total: int) -> int:
-    """The least positive count that is ``share`` of a total, unmoved by binary rounding."""
-    return max(1, math.ceil(Fraction(str(share)) * total))
-
-
 def keep_items(baskets: DataFrame, items: list | None) -> DataFrame:
     """Keep just the listed items in every basket, or all of them for None."""
     if items is None:
@@ -50,6 +31,18 @@ def keep_items(baskets: DataFrame, items: list | None) -> DataFrame:
     return baskets.withColumn("items", F.filter("items", lambda item: item.isin(items)))
 
 
+def narrow_pairs(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One occurrence for every two positions of baskets that are known to be narrow."""
+    later = F.slice("items", F.col("index") + 2, F.size("items"))
+    # With a plain posexplode, the optimizer would sort each basket again to test it for emptiness.
+    return (
+        baskets.select(*keep, F.sort_array("items").alias("items"))
+        .select("*", F.posexplode_outer("items").alias("index", "item_a"))
+        .select(*keep, "item_a", F.explode(later).alias("item_b"))
+        .withColumn("n", F.lit(1).cast("bigint"))
+    )
+
+
 def pair_occurrences(
     baskets: DataFrame, keep: Sequence[str] = (), tile_width: int = TILE_WIDTH
 ) -> DataFrame:
@@ -71,68 +64,19 @@ def pairs_per_basket(
     return _routed_pairs(baskets, keep, tile_width, F.size("items") > plain_size)
 
 
-def count_pairs(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The occurrences ``n`` of every distinct pair, overall or within groups."""
-    return _add_up(pair_occurrences(baskets, by), by)
-
-
-def top_pairs(baskets: DataFrame, k: int = 1) -> DataFrame:
-    """The ``k`` most frequent pairs with their ``place``; exact, ties included."""
-
-    def occurrences(items: list | None) -> DataFrame:
-        return pair_occurrences(keep_items(baskets, items))
-
-    return _search(_ceilings(baskets), occurrences, k)
+def pairs_of_cells(cells: DataFrame, tile_width: int = TILE_WIDTH) -> DataFrame:
+    """Pair occurrences for wide baskets given as rows of ``basket``, ``item`` and ``copies``."""
+    return _expand_tiles(_gather_into_tiles(cells, tile_width))
 
 
-def top_pairs_by_group(baskets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Each group's ``k`` most frequent pairs and their ``share`` of its pair occurrences."""
-    totals = baskets.groupBy(*by).agg(F.sum(pairs_among(F.size("items"))).alias("n_pairs"))
-    best = top_per_group(count_pairs(baskets, by), by, pair_order(), k)
-    share = F.col("n") / F.col("n_pairs")
-    return join_on(best, totals, by).withColumn("share", share).drop("n_pairs")
-
-
-def top_pairs_of_rows(
-    rows: DataFrame, basket: str, item: Column, k: int, tile_width: int = TILE_WIDTH
-) -> DataFrame:
-    """Like ``top_pairs`` for baskets stored one item per row, such as the lines of an order.
-
-    A basket of more than ``tile_width`` rows is never gathered in one place.
-    """
-    rows = rows.select(F.col(basket).alias("basket"), item.alias("item")).dropna(subset="item")
-    narrow, wide = split_by_size(rows, ["basket"], tile_width, spread_by="item")
-    baskets = narrow.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    if wide is None:
-        return top(_add_up(_plain_pairs(baskets)), pair_order(), k)
-
-    cells = materialize(wide.groupBy("basket", "item").agg(F.count("*").alias("copies")))
-
-    def occurrences(items: list | None) -> DataFrame:
-        chosen = cells if items is None else cells.where(F.col("item").isin(items))
-        tiled = _expand_tiles(_gather_into_tiles(chosen, tile_width))
-        return _plain_pairs(keep_items(baskets, items)).union(tiled)
-
-    peaks = cells.groupBy("basket").agg(F.max("copies").alias("peak"))
-    wide_ceilings = join_by_group(cells, peaks, ["basket"], spread_by="item").select(
-        "item", (F.col("copies") * F.col("peak")).alias("ceiling")
-    )
-    return _search(_ceilings(baskets).union(wide_ceilings), occurrences, k)
-
+def add_up(occurrences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum pair occurrences to one row per group and pair."""
+    return occurrences.groupBy(*by, "item_a", "item_b").agg(F.sum("n").alias("n"))
 
-def frequent_pairs(baskets: DataFrame, min_share: float) -> DataFrame:
-    """The pairs with at least ``min_share`` of all ``n_pairs`` occurrences, with exact counts.
 
-    The ceilings of all items add up to at most twice the occurrences. So at most
-    ``2 / min_share`` items can be in a frequent pair, and the number of counters does not grow
-    with the data.
-    """
-    (n_pairs,) = baskets.agg(F.sum(pairs_among(F.array_size("items")))).first()
-    min_count = count_for_share(min_share, n_pairs or 0)
-    contenders = _total_ceilings(_ceilings(baskets)).where(F.col("ceiling") >= min_count)
-    items = [row.item for row in contenders.collect()]
-    frequent = count_pairs(keep_items(baskets, items)).where(F.col("n") >= min_count)
-    return frequent.withColumn("n_pairs", F.lit(n_pairs).cast("bigint"))
+def count_pairs(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The occurrences ``n`` of every distinct pair, overall or within groups."""
+    return add_up(pair_occurrences(baskets, by), by)
 
 
 def size_profile(baskets: DataFrame) -> DataFrame:
@@ -151,19 +95,7 @@ def _routed_pairs(
 ) -> DataFrame:
     # A filter would be pushed below the parsing of the items and so repeat it for every row.
     plain = baskets.withColumn("items", F.when(~is_tiled, F.col("items")))
-    return _plain_pairs(plain, keep).union(_tiled_pairs(baskets.where(is_tiled), keep, tile_width))
-
-
-def _plain_pairs(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row for every two positions, streamed without building a list of them."""
-    later = F.slice("items", F.col("index") + 2, F.size("items"))
-    # With a plain posexplode, the optimizer would sort each basket again to test it for emptiness.
-    return (
-        baskets.select(*keep, F.sort_array("items").alias("items"))
-        .select("*", F.posexplode_outer("items").alias("index", "item_a"))
-        .select(*keep, "item_a", F.explode(later).alias("item_b"))
-        .withColumn("n", F.lit(1).cast("bigint"))
-    )
+    return narrow_pairs(plain, keep).union(_tiled_pairs(baskets.where(is_tiled), keep, tile_width))
 
 
 def _tiled_pairs(baskets: DataFrame, keep: Sequence[str], tile_width: int) -> DataFrame:
@@ -243,41 +175,3 @@ def _expand_tiles(tiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         )
         .where(F.col("n") > 0)
     )
-
-
-def _add_up(occurrences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return occurrences.groupBy(*by, "item_a", "item_b").agg(F.sum("n").alias("n"))
-
-
-def _ceilings(baskets: DataFrame) -> DataFrame:
-    """For every position of every basket, the most it can add to the count of any one pair."""
-    size = F.size("items")
-    most_copies = size - F.size(F.array_distinct("items")) + 1
-    bounded = baskets.withColumn("ceiling", F.least(size - 1, most_copies).cast("bigint"))
-    return bounded.select(F.explode_outer("items").alias("item"), "ceiling").dropna(subset="item")
-
-
-def _total_ceilings(ceilings: DataFrame) -> DataFrame:
-    """For every item, a count that none of its pairs can exceed."""
-    return ceilings.groupBy("item").agg(F.sum("ceiling").alias("ceiling"))
-
-
-def _search(
-    ceilings: DataFrame, occurrences: Callable[[list | None], DataFrame], k: int
-) -> DataFrame:
-    """Find the ``k`` most frequent pairs while counting as few others as possible.
-
-    The pairs among the most promising items set a count that a winner must reach. Every item
-    whose ceiling reaches it is then taken into account, if need be by counting all pairs.
-    """
-
-    def best_among(items: list | None) -> DataFrame:
-        return top(_add_up(occurrences(items)), pair_order(), k)
-
-    leaders = _total_ceilings(ceilings).orderBy(F.desc("ceiling")).take(_MAX_CONTENDERS + 1)
-    provisional = best_among([row.item for row in leaders[:_FIRST_CONTENDERS]]).toArrow()
-    needed = min(provisional["n"].to_pylist()) if len(provisional) == k else 1
-    contenders = [row.item for row in leaders if row.ceiling >= needed]
-    if len(contenders) <= _FIRST_CONTENDERS:
-        return ceilings.sparkSession.createDataFrame(provisional)
-    return best_among(contenders if len(contenders) <= _MAX_CONTENDERS else None)

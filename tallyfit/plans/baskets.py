@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.jobs import counting, loading
-from tallyfit.operators import associations, pairs, sketches, transactions
+from tallyfit.operators import associations, pair_search, pairs, sketches, transactions
 from tallyfit.operators.skew import spread
 from tallyfit.sources.results import publish_table
 from tallyfit.sources.scratch import new_folder
@@ -41,18 +41,18 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two items that occur together most often."""
-    return pairs.top_pairs(_baskets(spark, data_dir), k=1).drop("place")
+    return pair_search.top_pairs(_baskets(spark, data_dir), k=1).drop("place")
 
 
 def order_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty pairs of parts that are ordered together most often, compared as text."""
     order_lines = read_table(spark, data_dir, "lineitem")
-    return pairs.top_pairs_of_rows(order_lines, "l_orderkey", F.col("l_partkey").cast("string"), 20)
+    return pair_search.top_pairs_of_rows(order_lines, "l_orderkey", "l_partkey", k=20)
 
 
 def top_pairs_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's three most frequent pairs and their share of its pairs."""
-    return pairs.top_pairs_by_group(_baskets(spark, data_dir), ["shop"], k=3)
+    return pair_search.top_pairs_by_group(_baskets(spark, data_dir), ["shop"], k=3)
 
 
 def pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs with at least 0.04% of all occurrences, found with a bounded number of counters."""
-    frequent = pairs.frequent_pairs(_baskets(spark, data_dir), min_share=0.0004)
+    frequent = pair_search.frequent_pairs(_baskets(spark, data_dir), min_share=0.0004)
     return frequent.withColumnRenamed("n", "n_estimate")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.text import ALLOWED_INITIALS, vocabulary_of
-from tallyfit.operators import pairs, sketches, words
+from tallyfit.operators import pair_search, sketches, words
 from tallyfit.operators.skew import spread
 from tallyfit.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def top_words_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred pairs of different words that share the most lines."""
     baskets = _lines(spark, data_dir).select(vocabulary_of("line").alias("items"))
-    return pairs.top_pairs(baskets, k=100).toDF("place", "word_a", "word_b", "n_lines")
+    return pair_search.top_pairs(baskets, k=100).toDF("place", "word_a", "word_b", "n_lines")
 
 
 def initial_shares_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

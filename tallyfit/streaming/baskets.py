@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators import pairs, transactions
+from tallyfit.operators.pair_search import pair_order
 from tallyfit.operators.ranking import top_per_group
 from tallyfit.streaming.deliveries import drop_redeliveries
 from tallyfit.streaming.job import StreamJob, keep_current, result_table
@@ -52,6 +53,6 @@ def daily_top_pair(lines: DataFrame, folder: str) -> StreamJob:
     def winners(changed_counts: DataFrame, number: int) -> DataFrame:
         # Counts only rise, so a day's winner is the stored one or a pair that has just changed.
         contenders = changed_counts.unionByName(table.read())
-        return top_per_group(contenders, ["log_date"], pairs.pair_order(), 1)
+        return top_per_group(contenders, ["log_date"], pair_order(), 1)
 
     return keep_current(counts, folder, table, winners)

@@ -5,9 +5,8 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallyfit.operators import pairs, transactions
+from tallyfit.operators import associations, pair_search, pairs, transactions
 from tests import awkward
 from tests.support import assert_same_rows, frame
 
@@ -41,7 +40,7 @@ def test_transactions_by_hand(spark):
     counts = {(a, b): n for a, b, n in pairs.count_pairs(baskets).collect()}
     assert (len(counts), sum(counts.values())) == (10, 13)
     assert counts["x", "x"] == counts["", "p"] == counts["10", "9"] == 1
-    assert_same_rows(pairs.top_pairs(baskets), [(1, "x", "y", 2)])
+    assert_same_rows(pair_search.top_pairs(baskets), [(1, "x", "y", 2)])
 
 
 @pytest.mark.parametrize("tile_width", [1, 8, 1_000])
@@ -68,17 +67,46 @@ def test_repeats_are_counted_without_being_enumerated(spark):
 )
 def test_pruning_never_changes_the_top_pairs(spark, n_items, skew, k):
     baskets = random_baskets(n_items, skew)
-    assert_same_rows(pairs.top_pairs(as_frame(spark, baskets), k), best(baskets, k))
+    assert_same_rows(pair_search.top_pairs(as_frame(spark, baskets), k), best(baskets, k))
 
 
 def test_a_winning_pair_of_otherwise_rare_items_is_found(spark):
     popular = [[f"p{n}", f"p{(n + step) % 6_000}"] for n in range(6_000) for step in (1, 2)]
     baskets = [*popular, ["a", "b"], ["a", "b"]]
-    assert_same_rows(pairs.top_pairs(as_frame(spark, baskets)), [(1, "a", "b", 2)])
+    assert_same_rows(pair_search.top_pairs(as_frame(spark, baskets)), [(1, "a", "b", 2)])
+
+
+def test_each_group_gets_its_own_top_pairs_even_from_items_that_are_rare_elsewhere(
+    spark, as_if_large
+):
+    groups = {
+        "usual": random_baskets(900, skew=1) * 3,
+        None: [["0", "1"], ["0", "2"], ["y", "z"]],
+        "one pair": [["0", "1"]],
+        "no pairs": [["solo"]],
+    }
+    rows = [(name, items) for name, baskets in groups.items() for items in baskets]
+    table = frame(spark, rows, "shop string, items array<string>")
+    expected = [
+        (name, *row, row[-1] / count_by_enumeration(baskets).total())
+        for name, baskets in groups.items()
+        for row in best(baskets, 2)
+    ]
+    assert_same_rows(pair_search.top_pairs_by_group(table, ["shop"], 2), expected)
+
+
+def test_frequent_sets_of_every_size_are_found(spark):
+    rng = random.Random(4)
+    baskets = [rng.sample("abcdefghi", rng.randrange(8)) for _ in range(97)] + [list("abcdef")] * 3
+    subsets = (s for items in baskets for k in range(1, 8) for s in combinations(sorted(items), k))
+    expected = [(list(items), n, n / 100) for items, n in Counter(subsets).items() if n >= 7]
+    assert max(len(items) for items, *_ in expected) >= 5
+    table = frame(spark, zip(baskets), "items array<string>")
+    assert_same_rows(associations.frequent_itemsets(table, min_support=0.07), expected)
 
 
 def test_baskets_without_pairs_have_no_top_pair(spark):
-    assert pairs.top_pairs(as_frame(spark, [["solo"], [""], []])).collect() == []
+    assert pair_search.top_pairs(as_frame(spark, [["solo"], [""], []])).collect() == []
 
 
 @pytest.mark.parametrize(("n_items", "skew"), [(40, 1), (900, 0)])
@@ -86,7 +114,7 @@ def test_wide_baskets_stored_as_rows_are_tiled(spark, as_if_large, n_items, skew
     baskets = random_baskets(n_items, skew)
     cells = [(number, item) for number, items in enumerate(baskets) for item in [*items, None]]
     rows = frame(spark, cells, "order int, part string")
-    found = pairs.top_pairs_of_rows(rows, "order", F.col("part"), k=30, tile_width=8)
+    found = pair_search.top_pairs_of_rows(rows, "order", "part", k=30, tile_width=8)
     assert_same_rows(found, best(baskets, 30))
 
 
@@ -96,4 +124,4 @@ def test_frequent_pairs_include_those_of_a_repeated_rare_item(spark):
     total = sum(counts.values())
     expected = [(*pair, n, total) for pair, n in counts.items() if n * 250 >= total]
     assert ("bulk", "rare", 90, total) in expected
-    assert_same_rows(pairs.frequent_pairs(as_frame(spark, baskets), 0.004), expected)
+    assert_same_rows(pair_search.frequent_pairs(as_frame(spark, baskets), 0.004), expected)
