@@ -15,6 +15,9 @@ import numpy as np
 
 Vector = Sequence[float]
 
+# Below this many groups, a plain loop over each beats one array operation over all of them.
+_MIN_GROUPS_ABREAST = 24
+
 PROGRESS_TYPE = (
     "struct<weights: array<double>, n_updates: bigint, n_epochs: int, converged: boolean,"
     " cursor: bigint, corrected: boolean, strayed: boolean>"
@@ -101,6 +104,60 @@ def advance(
     return Progress(weights, n_updates, epoch, converged)
 
 
+def train_groups(
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    ids: np.ndarray,
+    steps: np.ndarray,
+    seed: int | None,
+    max_epochs: int,
+) -> list[Progress]:
+    """Train whole groups, whose examples lie one after another, from the weights in ``starts``."""
+    offsets, results = sizes.cumsum() - sizes, {}
+    size_classes = np.ceil(np.log2(sizes))
+    for size_class in np.unique(size_classes):
+        groups = np.flatnonzero(size_classes == size_class)
+        positions = np.arange(sizes[groups].max())
+        real = positions < sizes[groups, None]
+        rows = (offsets[groups, None] + positions) * real
+        begun = _advance_abreast(starts[groups], ids[rows], steps[:, rows], real, seed, max_epochs)
+        for group, progress in zip(groups.tolist(), begun):
+            own = slice(offsets[group], offsets[group] + sizes[group])
+            results[group] = advance(progress, ids[own], steps[:, own], seed, max_epochs)
+    return [results[group] for group in range(len(sizes))]
+
+
+def _advance_abreast(
+    starts: np.ndarray,
+    ids: np.ndarray,
+    steps: np.ndarray,
+    real: np.ndarray,
+    seed: int | None,
+    max_epochs: int,
+) -> Iterator[Progress]:
+    """Let groups of similar size visit their next example together, while enough are unfinished.
+
+    Shorter groups are padded with zero steps, which are always wrong but change nothing.
+    """
+    weights, steps, n_padded = starts.T.copy(), steps * real, np.sum(~real, axis=1)
+    n_updates, n_epochs = np.zeros((2, len(starts)), dtype=np.int64)
+    converged = np.zeros(len(starts), dtype=bool)
+    for epoch in range(max_epochs):
+        active = np.flatnonzero(~converged)
+        if len(active) < _MIN_GROUPS_ABREAST:
+            break
+        order = visiting_keys(ids[active], epoch, seed).argsort()
+        current, mistakes = weights.take(active, axis=1), -n_padded[active]
+        visits = steps.reshape(len(steps), -1).take(order.T + active * ids.shape[1], axis=1)
+        for step in visits.swapaxes(0, 1):
+            wrong = ~(reduce(operator.add, current * step) > 0.0)
+            current += step * wrong
+            mistakes += wrong
+        weights[:, active], converged[active], n_epochs[active] = current, mistakes == 0, epoch + 1
+        n_updates[active] += mistakes
+    return map(Progress, *(part.tolist() for part in (weights.T, n_updates, n_epochs, converged)))
+
+
 def _direction(weights: Vector) -> Vector:
     length = math.hypot(*weights) or math.nan
     return [weight / length for weight in weights]

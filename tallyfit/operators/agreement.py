@@ -4,7 +4,7 @@ Both tables hold ``labels`` at the same probe points. Only lists of equal length
 and a position matches if both hold the same non-null value.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.operators.skew import join_by_group
@@ -55,12 +55,14 @@ def best_hypothesis(hypotheses: DataFrame, targets: DataFrame) -> DataFrame:
     """
     compared = agreement_matrix(hypotheses, targets).drop("n_labels")
     every_target = compared.unionByName(targets.select("target_id"), allowMissingColumns=True)
-    levels = every_target.groupBy("target_id", "matches").agg(
-        F.min("hypothesis").alias("hypothesis"), F.count("hypothesis").alias("n_best")
+    # Spark applies the rank limit before the shuffle too, so only the leaders are moved.
+    rank = F.rank().over(Window.partitionBy("target_id").orderBy(F.desc("matches")))
+    leaders = every_target.withColumn("rank", rank).where(F.col("rank") == 1)
+    return leaders.groupBy("target_id").agg(
+        F.min("hypothesis").alias("hypothesis"),
+        F.max("matches").alias("matches"),
+        F.count("hypothesis").alias("n_best"),
     )
-    best = F.max(F.struct("matches", "hypothesis", "n_best")).alias("best")
-    winners = levels.groupBy("target_id").agg(best)
-    return winners.select("target_id", "best.hypothesis", "best.matches", "best.n_best")
 
 
 def _packed(vectors: DataFrame, name: str, prefix: str) -> DataFrame:

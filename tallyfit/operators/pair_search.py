@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyfit.operators import pairs
 from tallyfit.operators.pairs import TILE_WIDTH, count_pairs, keep_items, pairs_among
 from tallyfit.operators.ranking import top, top_per_group
-from tallyfit.operators.skew import is_small, join_by_group, join_on, split_by_size
+from tallyfit.operators.skew import join_by_group, join_on, split_by_size
 from tallyfit.sources.scratch import materialize
 
 # A search starts from this many promising items, and lists at most this many in a filter.
@@ -71,10 +71,12 @@ def top_pairs_of_rows(
 
 
 def top_pairs_by_group(baskets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Each group's ``k`` most frequent pairs and their ``share`` of its pair occurrences."""
-    find = _best_per_group if is_small(baskets) else _search_per_group
-    totals = baskets.groupBy(*by).agg(_total_pairs())
-    shares = join_on(find(baskets, by, k), totals, by)
+    """Each group's ``k`` most frequent pairs and their ``share`` of its pair occurrences.
+
+    All pairs are counted here: in a small group nearly any item can win, so little is ruled out.
+    """
+    best = top_per_group(count_pairs(baskets, by), by, pair_order(), k)
+    shares = join_on(best, baskets.groupBy(*by).agg(_total_pairs()), by)
     return shares.withColumn("share", F.col("n") / F.col("n_pairs")).drop("n_pairs")
 
 
@@ -132,23 +134,3 @@ def _search(
     if len(contenders) <= _FIRST_CONTENDERS:
         return ceilings.sparkSession.createDataFrame(provisional)
     return _best(occurrences(contenders if len(contenders) <= _MAX_CONTENDERS else None), k)
-
-
-def _best_per_group(baskets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    return top_per_group(count_pairs(baskets, by), by, pair_order(), k)
-
-
-def _search_per_group(baskets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Try the most promising items in all groups, and recount those where another could win."""
-    ceilings = materialize(_total_ceilings(_ceilings(baskets, by), by))
-    overall = _total_ceilings(ceilings).orderBy(F.desc("ceiling"))
-    leaders = [row.item for row in overall.take(_FIRST_CONTENDERS)]
-    provisional = materialize(_best_per_group(keep_items(baskets, leaders), by, k))
-
-    others = ceilings.where(~F.col("item").isin(leaders))
-    threats = others.groupBy(*by).agg(F.max("ceiling").alias("ceiling"))
-    compared = join_on(threats, provisional.where(F.col("place") == k), by, "left")
-    unsettled = materialize(compared.where(F.col("ceiling") >= F.zeroifnull("n")).select(*by))
-
-    recounted = _best_per_group(join_by_group(baskets, unsettled, by, "items", "left_semi"), by, k)
-    return join_on(provisional, unsettled, by, "left_anti").union(recounted)

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions import linear
-from tallyfit.functions.perceptron_rule import PROGRESS_TYPE, Progress, advance, visiting_keys
+from tallyfit.functions import perceptron_rule as rule
+from tallyfit.functions.normal_equations import as_matrix
 from tallyfit.functions.randomness import random_key, unit_interval
 from tallyfit.operators.ranking import top_per_group
 from tallyfit.operators.skew import join_by_group, join_on, split_by_size, task_count
@@ -32,6 +33,9 @@ TASK_ROWS = 250_000
 # While a group's doubtful examples do not fit, its stretches double in size up to this multiple.
 _MAX_GROWTH = 8
 
+# A stretch that holds all doubtful examples runs for at least this many visits per task row.
+_VISITS_PER_TASK_ROW = 40
+
 # A stretch lets the weights move sideways by at least this many typical steps.
 _MIN_LEEWAY = 3.0
 
@@ -91,16 +95,14 @@ class _Trainer:
 
     def train_whole(self, steps: DataFrame, start: DataFrame | None) -> DataFrame:
         """Train groups of at most ``task_rows`` examples, many of them per Arrow batch."""
-        seed, max_epochs = self.seed, self.max_epochs
+        width, seed, max_epochs = self.width, self.seed, self.max_epochs
 
-        @F.arrow_udf(PROGRESS_TYPE)
+        @F.arrow_udf(rule.PROGRESS_TYPE)
         def train(examples: pa.Array, before: pa.Array) -> pa.Array:
             ids, *features = (field.to_numpy() for field in examples.flatten().flatten())
-            features, ends = np.stack(features), examples.value_lengths().to_numpy().cumsum()
-            after = (
-                advance(Progress(**progress), ids[own], features[:, own], seed, max_epochs)
-                for progress, own in zip(before.to_pylist(), map(slice, [0, *ends], ends))
-            )
+            starts = as_matrix(before.field("weights"), width)
+            sizes = examples.value_lengths().to_numpy()
+            after = rule.train_groups(starts, sizes, ids, np.stack(features), seed, max_epochs)
             return pa.array([progress._asdict() for progress in after], before.type)
 
         examples = F.collect_list(F.struct("id", *self.step_names))
@@ -136,12 +138,12 @@ class _Trainer:
             groups = groups.withColumns(dict.fromkeys(names, F.lit(0.0)))
         else:
             groups = join_on(groups, start, self.by)
-        untrained = F.struct(F.array(names), *map(F.lit, Progress._field_defaults.values()))
-        return groups.withColumn("progress", untrained.cast(PROGRESS_TYPE)).drop(*names)
+        untrained = F.struct(*map(F.lit, rule.Progress(weights=F.array(names))))
+        return groups.withColumn("progress", untrained.cast(rule.PROGRESS_TYPE)).drop(*names)
 
     def _stretch(self, steps: DataFrame, states: DataFrame, capacity: int) -> DataFrame:
         """Advance every group by about ``capacity`` doubtful examples at most."""
-        leeway, finished_epochs = F.col("leeway"), F.col("progress.n_epochs")
+        leeway = F.col("leeway")
         turn = F.try_divide(leeway * F.col("stride"), _length(self.current_weights().values()))
         aimed = states.withColumn("max_turn", F.when((turn > 0) & (turn < 1), turn))
 
@@ -151,11 +153,7 @@ class _Trainer:
         limited = join_by_group(doubtful, overflows, self.by, "id", "left")
         chosen = limited.where(F.col("overflows").isNull() | in_reach)
 
-        # Weights turn less as they grow, so it pays to screen afresh every few epochs.
-        last_epoch = F.when(F.col("overflows"), finished_epochs + 1).otherwise(
-            F.least(4 * finished_epochs + 1, F.lit(self.max_epochs))
-        )
-        ready = join_on(aimed, overflows, self.by, "left").withColumn("last_epoch", last_epoch)
+        ready = join_on(aimed, overflows, self.by, "left")
         next_leeway = F.when(F.col("progress.strayed"), 4 * leeway).otherwise(
             F.greatest(leeway / 2, F.lit(_MIN_LEEWAY))
         )
@@ -181,7 +179,7 @@ class _Trainer:
 
         @F.arrow_udf("bigint")
         def shuffled(ids: pa.Array, epochs: pa.Array) -> pa.Array:
-            return pa.array(visiting_keys(ids.to_numpy(), epochs.to_numpy(), seed))
+            return pa.array(rule.visiting_keys(ids.to_numpy(), epochs.to_numpy(), seed))
 
         return F.col("id") if seed is None else shuffled("id", "n_epochs")
 
@@ -200,13 +198,18 @@ class _Trainer:
 
     def _replay(self, states: DataFrame, steps: DataFrame) -> DataFrame:
         """Update each group's ``progress`` from the steps of its stretch."""
-        seed, names = self.seed, self.step_names
+        seed, names, max_epochs = self.seed, self.step_names, self.max_epochs
+        visits = _VISITS_PER_TASK_ROW * self.task_rows
 
         def replay(state: pa.Table, examples: pa.Table) -> pa.Table:
             (row,) = state.to_pylist()
+            before = rule.Progress(**row["progress"])
             ids, *features = (examples[name].to_numpy() for name in ["id", *names])
-            limits = row["last_epoch"], row["last_key"], row["max_turn"]
-            after = advance(Progress(**row["progress"]), ids, np.stack(features), seed, *limits)
+            # Weights turn less as they grow, so it pays to screen afresh from time to time.
+            n_epochs = max(1, 3 * before.n_epochs, visits // max(len(ids), 1))
+            last_epoch = min(max_epochs, before.n_epochs + (1 if row["overflows"] else n_epochs))
+            limits = last_epoch, row["last_key"], row["max_turn"]
+            after = rule.advance(before, ids, np.stack(features), seed, *limits)
             return pa.Table.from_pylist([{**row, "progress": after._asdict()}], state.schema)
 
         examples = steps.select(*self.by, "id", *names).groupBy(self.by)

@@ -5,6 +5,7 @@ Throughout, a null key is a group like any other.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -40,8 +41,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return estimated_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def slice_counts(rows: DataFrame, by: Sequence[str]) -> Column | None:
 
 
 def join_on(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which null keys match, with the key columns kept once."""
+    """An inner or left-sided join in which null keys match, with the key columns kept once."""
     renamed = {name: f"_right_{name}" for name in by}
     same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

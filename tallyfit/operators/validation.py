@@ -71,9 +71,9 @@ def cross_validate(
     folded = examples.withColumn("fold", F.pmod("example_id", F.lit(n_folds)).cast("int"))
     others = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
     sums = least_squares.sum_products(folded, design, [*by, "fold"])
-    training = least_squares.add_sums(
-        sums.withColumn("fold", F.explode(others)), len(design), [*by, "fold"]
-    )
+    # A group's few rows of sums are brought together first, so that their copies are not shuffled.
+    copies = sums.repartition(*by).withColumn("fold", F.explode(others))
+    training = least_squares.add_sums(copies, len(design), [*by, "fold"])
     models = training.select(*by, "fold", *_weights_of_all(widths))
 
     paired = join_by_group(folded, models, [*by, "fold"], "example_id", "left")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyfit.functions.linear import linear_design, quadratic_design
-from tallyfit.functions.perceptron_rule import visiting_keys
+from tallyfit.functions.perceptron_rule import train_groups, visiting_keys
 from tallyfit.functions.randomness import DEFAULT_SEED
 from tallyfit.jobs.training import train_batch_perceptron
 from tallyfit.operators import dense
@@ -69,6 +69,20 @@ def test_shuffles_are_uniform_and_differ_between_epochs():
     assert all(abs(orders.count(order) - 1_000) < 150 for order in set(orders))
 
 
+@pytest.mark.parametrize("width", [3, 6])
+@pytest.mark.parametrize("seed", [None, 5])
+def test_groups_trained_abreast_get_exactly_the_same_weights(seed, width):
+    shapes = {run: (1 + run % 16, run % 3 * 0.2) for run in range(300)}
+    samples = list(samples_of(random_runs(shapes), width).values())
+    starts = np.random.default_rng(1).normal(size=(300, width)) * (np.arange(300) % 2)[:, None]
+    ids = np.concatenate([sample.ids[::-1] for sample in samples])
+    steps = np.hstack([(sample.x.T * sample.y)[:, ::-1] for sample in samples])
+    trained = train_groups(starts, np.array([s.n for s in samples]), ids, steps, seed, 30)
+    for result, sample, start in zip(trained, samples, starts.tolist(), strict=True):
+        expected = perceptron(sample, start, 30, shuffled(seed) if seed else None)
+        assert (*result.weights, result.n_updates, result.n_epochs, result.converged) == expected
+
+
 @pytest.mark.parametrize("seed", [None, 5])
 def test_groups_too_large_for_a_task_get_exactly_the_same_weights(spark, seed):
     rows = random_runs({1: (3_000, 0.0), None: (1_500, 0.0), 3: (40, 0.2)})
