@@ -54,7 +54,7 @@ _OPTIONS = {
     "inputs": {"nargs": "+", "metavar": "PATH", "help": "files, folders or patterns to read"},
     "folder": {"help": "the folder of text files to read"},
     "data": {"help": "a data folder that holds one NAME.parquet per table"},
-    "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of the queries below"},
     "output": {"help": "the folder to write to"},
     "replace": {"action": "store_true", "help": "publish a new version of an existing output"},
     "letters": {"help": "the initials to count (default: %(default)s)"},
@@ -65,13 +65,23 @@ _OPTIONS = {
 _TABLE_OPTION = {"nargs": "+", "metavar": "PATH", "help": "the Parquet files of this table"}
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyfit", description="Run a tallyfit job on Spark.")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    catalogue = "\n".join(f"{name}\n    {_summary(query)}" for name, query in QUERIES.items())
     for name, job in COMMANDS.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            epilog=catalogue if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             required = parameter.default is parameter.empty
             command.add_argument(

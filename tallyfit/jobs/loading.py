@@ -7,7 +7,7 @@ from tallyfit.operators import counts, transactions, words
 from tallyfit.operators.skew import join_by_group
 from tallyfit.sources.count_files import read_count_lines
 from tallyfit.sources.keyed_table import KeyedTable
-from tallyfit.sources.results import write_table
+from tallyfit.sources.results import write_all, write_table
 from tallyfit.sources.scratch import materialize
 from tallyfit.sources.tables import Paths
 from tallyfit.sources.text_files import read_folder, read_lines
@@ -16,9 +16,9 @@ from tallyfit.sources.versions import new_output
 
 def store_text_lines(lines: DataFrame, output: str, replace: bool = False) -> DataFrame:
     """Store the non-blank rows of ``file_name`` and ``line``; return each file's statistics."""
+    kept, files = words.drop_blank_lines(lines), words.line_statistics(lines, ["file_name"])
     with new_output(lines.sparkSession, output, replace) as folder:
-        write_table(words.drop_blank_lines(lines), folder, "lines")
-        return write_table(words.line_statistics(lines, ["file_name"]), folder, "files")
+        return write_all(write_table, folder, lines=kept, files=files)["files"]
 
 
 def load_text_files(
@@ -35,16 +35,21 @@ def load_transactions(
     lines = read_lines(spark, inputs)
     audit = lines.groupBy(transactions.line_status().alias("status")).agg(F.count("*").alias("n"))
     with new_output(spark, output, replace) as folder:
-        write_table(transactions.parse_transactions(lines), folder, "transactions")
-        write_table(transactions.rejected_lines(lines), folder, "quarantine")
-        return write_table(audit, folder, "audit")
+        tables = write_all(
+            write_table,
+            folder,
+            transactions=transactions.parse_transactions(lines),
+            quarantine=transactions.rejected_lines(lines),
+            audit=audit,
+        )
+    return tables["audit"]
 
 
 def merge_count_lines(lines: DataFrame, output: str, replace: bool = False) -> DataFrame:
     """Store the counts of each ``folder`` as one table, and damaged lines in a quarantine."""
+    merged, damaged = counts.merge_counts(lines), counts.damaged_lines(lines)
     with new_output(lines.sparkSession, output, replace) as folder:
-        write_table(counts.damaged_lines(lines), folder, "quarantine")
-        return write_table(counts.merge_counts(lines), folder, "counts")
+        return write_all(write_table, folder, counts=merged, quarantine=damaged)["counts"]
 
 
 def merge_count_folders(

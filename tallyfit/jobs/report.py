@@ -1,16 +1,15 @@
 """One report with the findings of every study, built so that it can be stopped and resumed."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from posixpath import join
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators import agreement, chances, coins, studies
 from tallyfit.operators.examples import labelled_points
+from tallyfit.session import run_together
 from tallyfit.sources.results import publish_table, write_report
 from tallyfit.sources.tables import read_table
 from tallyfit.sources.versions import VersionedFolder, current_output, new_output
@@ -108,10 +107,7 @@ def run_studies(
             publish_table(findings, _FINDINGS, section, replace=True)
         return join(current_output(spark, section), _FINDINGS)
 
-    with ThreadPoolExecutor(concurrency) as pool:
-        # Each task needs its own copy of the caller's job group and other local properties.
-        tasks = [pool.submit(inheritable_thread_target(spark)(ensure_finished), n) for n in plan]
-        sections = [task.result() for task in tasks]
+    sections = run_together(spark, [partial(ensure_finished, name) for name in plan], concurrency)
     report = spark.read.schema(_FINDINGS_SCHEMA).parquet(*sections)
     with new_output(spark, join(output, "report"), replace=True) as folder:
         return write_report(report.orderBy("study", "subject", "metric"), folder, _FINDINGS)

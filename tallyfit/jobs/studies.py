@@ -9,7 +9,7 @@ from tallyfit.functions.randomness import DEFAULT_SEED
 from tallyfit.operators import agreement, coins, distributions, studies
 from tallyfit.operators.examples import labelled_points
 from tallyfit.operators.skew import join_by_group, spread
-from tallyfit.sources.results import write_report, write_table
+from tallyfit.sources.results import write_all, write_report, write_table
 from tallyfit.sources.tables import Paths, read_files
 from tallyfit.sources.versions import new_output
 
@@ -46,9 +46,14 @@ def selection_bias(
     with new_output(spark, output, replace) as folder:
         picks = write_table(picks, folder, "picks")
         rates = coins.picked_rates(picks)
-        write_report(distributions.density_histogram(rates, "rate", ["pick"]), folder, "histograms")
-        write_report(distributions.normal_fit_curve(rates, "rate", ["pick"]), folder, "curves")
-        return write_report(coins.selection_summary(picks), folder, "summary")
+        reports = write_all(
+            write_report,
+            folder,
+            summary=coins.selection_summary(picks),
+            histograms=distributions.density_histogram(rates, "rate", ["pick"]),
+            curves=distributions.normal_fit_curve(rates, "rate", ["pick"]),
+        )
+    return reports["summary"]
 
 
 def perceptron_study(

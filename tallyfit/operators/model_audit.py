@@ -6,7 +6,7 @@ are its valid or current models.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions import linear
@@ -16,7 +16,7 @@ from tallyfit.operators import scoring
 from tallyfit.operators.examples import TEST, TRAIN, in_phase
 from tallyfit.operators.ranking import top_per_group
 from tallyfit.operators.sampling import oversampling_share
-from tallyfit.operators.skew import join_by_group
+from tallyfit.operators.skew import join_by_group, tasks_for
 
 _RUN = ["run_id"]
 _WEIGHTS = linear.weight_names(3)
@@ -112,7 +112,8 @@ def model_agreement(points: DataFrame, models: DataFrame) -> DataFrame:
     """For every two models of a run, the share of its points that they label alike."""
     rival_weights = linear.weight_names(len(_WEIGHTS), "v")
     models = models.select("run_id", "model_id", *_WEIGHTS)
-    firsts = models.withColumnRenamed("model_id", "model_a")
+    # The pairs of a run with many models are made by many tasks.
+    firsts = models.withColumnRenamed("model_id", "model_a").repartition(tasks_for(models))
     rivals = models.toDF("run_id", "model_b", *rival_weights)
     pairs = join_by_group(firsts, rivals, _RUN, spread_by="model_a").where("model_a < model_b")
 
@@ -159,7 +160,7 @@ def estimate_error(
     totals = per_run.join(models, "run_id", "left_semi").agg(F.sum(TRAIN), F.sum(TEST)).first()
     n_train, n_test = (total or 0 for total in totals)
 
-    def per_phase(train_value: float, test_value: float):
+    def per_phase(train_value: float, test_value: float) -> Column:
         return F.when(in_phase(TRAIN), train_value).otherwise(test_value)
 
     key = random_key(seed, "estimate", "example_id")

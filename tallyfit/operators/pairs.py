@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.operators.skew import join_by_group, task_count
+from tallyfit.operators.skew import join_by_group, task_count, tasks_for
 
-# The most items in a narrow basket, and on one side of a tile.
+# The most distinct items on one side of a tile.
 TILE_WIDTH = 256
 
+# Beyond this many items, a basket's pairs cost so much that shuffling it first is cheap.
+_NARROW_ITEMS = 48
+
 
 def pairs_among(size: Column) -> Column:
     """The number of ways to choose two of ``size`` positions."""
@@ -50,7 +53,7 @@ def pair_occurrences(
     if baskets.isStreaming:
         # Two branches would each need their own copy of any state kept further upstream.
         return _tiled_pairs(baskets, keep, tile_width)
-    return _routed_pairs(baskets, keep, tile_width, F.size("items") > tile_width)
+    return _routed_pairs(baskets, keep, tile_width, F.size("items") > _NARROW_ITEMS)
 
 
 def pairs_per_basket(
@@ -60,7 +63,7 @@ def pairs_per_basket(
 
     Baskets with repeated items are reduced to bags too, so the pairs need no aggregation.
     """
-    plain_size = F.least(F.size(F.array_distinct("items")), F.lit(tile_width))
+    plain_size = F.least(F.size(F.array_distinct("items")), F.lit(_NARROW_ITEMS))
     return _routed_pairs(baskets, keep, tile_width, F.size("items") > plain_size)
 
 
@@ -95,7 +98,11 @@ def _routed_pairs(
 ) -> DataFrame:
     # A filter would be pushed below the parsing of the items and so repeat it for every row.
     plain = baskets.withColumn("items", F.when(~is_tiled, F.col("items")))
-    return narrow_pairs(plain, keep).union(_tiled_pairs(baskets.where(is_tiled), keep, tile_width))
+    # Equal wide baskets are expanded only once.
+    alike = baskets.where(is_tiled).groupBy(*keep, "items").agg(F.count("*").alias("_times"))
+    tiled = _tiled_pairs(alike, [*keep, "_times"], tile_width)
+    repeated = tiled.withColumn("n", F.col("n") * F.col("_times")).drop("_times")
+    return narrow_pairs(plain, keep).union(repeated)
 
 
 def _tiled_pairs(baskets: DataFrame, keep: Sequence[str], tile_width: int) -> DataFrame:
@@ -133,7 +140,7 @@ def _cut_into_tiles(bags: DataFrame, keep: Sequence[str], width: int) -> DataFra
             F.when(second > first, F.slice("bag", second, width)).alias("other"),
         )
     )
-    return tiles.repartition(task_count(bags.sparkSession))
+    return tiles.repartition(tasks_for(bags))
 
 
 def _gather_into_tiles(cells: DataFrame, width: int) -> DataFrame:

@@ -22,7 +22,7 @@ from tallyfit.functions import perceptron_rule as rule
 from tallyfit.functions.normal_equations import as_matrix
 from tallyfit.functions.randomness import random_key, unit_interval
 from tallyfit.operators.ranking import top_per_group
-from tallyfit.operators.skew import join_by_group, join_on, split_by_size, task_count
+from tallyfit.operators.skew import join_by_group, join_on, split_by_size, tasks_for
 from tallyfit.sources.scratch import materialize
 
 MAX_EPOCHS = 200
@@ -106,9 +106,8 @@ class _Trainer:
             return pa.array([progress._asdict() for progress in after], before.type)
 
         examples = F.collect_list(F.struct("id", *self.step_names))
-        # A fixed number of tasks, because training costs more per byte than Spark would assume.
         groups = (
-            steps.repartition(task_count(steps.sparkSession), *self.by)
+            steps.repartition(tasks_for(steps), *self.by)
             .groupBy(self.by)
             .agg(F.count("*").alias("n_train"), examples.alias("examples"))
         )

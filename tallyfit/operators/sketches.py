@@ -1,4 +1,4 @@
-"""Estimates of distinct counts from HyperLogLog sketches, which never shuffle the values."""
+"""Summaries of a fixed size: HyperLogLog for distinct counts, Misra-Gries for frequent words."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.operators.pairs import pair_occurrences
+from tallyfit.operators.ranking import top
 from tallyfit.operators.skew import join_on
 from tallyfit.operators.words import lower_words
 
@@ -48,5 +49,28 @@ def estimate_vocabulary(lines: DataFrame, day: str, text: str = "line") -> DataF
     )
 
 
+def update_word_summary(summary: DataFrame, lines: DataFrame, n_counters: int) -> DataFrame:
+    """Add lines to a summary of at most one row: the exact ``n_words`` and some ``counters``.
+
+    The words are added to the counters. Then the count of the first word that finds no room is
+    taken off all others (Agarwal et al., "Mergeable Summaries", 2012). So an ``n_estimate`` is
+    never too high, and at most ``n_words / n_counters`` too low.
+    """
+    # The total travels as the count of a null word, so that the lines are read only once.
+    arrived = lower_words(lines).rollup("word").agg(F.count("*").alias("n"))
+    earlier = summary.select(F.inline("counters")).union(summary.select(F.lit(None), "n_words"))
+    counts = arrived.union(earlier).groupBy("word").agg(F.sum("n").alias("n"))
+
+    no_room = n_counters + 2
+    leaders = top(counts, [F.desc("n"), F.asc_nulls_first("word")], no_room)
+    surplus = F.max(F.when(F.col("place") == no_room, F.col("n"))).over(Window.partitionBy())
+    lowered = leaders.withColumn("n_estimate", F.col("n") - F.zeroifnull(surplus))
+    is_kept = F.col("word").isNotNull() & (F.col("n_estimate") > 0)
+    return lowered.agg(
+        F.zeroifnull(F.max("n")).alias("n_words"),
+        F.collect_list(F.when(is_kept, F.struct("word", "n_estimate"))).alias("counters"),
+    )
+
+
 def _estimate(value: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))

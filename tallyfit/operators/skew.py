@@ -39,6 +39,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share costly work on a table: all cores, and more as it grows.
+
+    Adaptive execution goes by bytes alone and would merge such work into too few tasks.
+    """
+    spark = rows.sparkSession
+    by_size = 0 if rows.isStreaming else estimated_bytes(rows) // _MIN_SPLIT_BYTES
+    return max(min(by_size, task_count(spark)), spark.sparkContext.defaultParallelism)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

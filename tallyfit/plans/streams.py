@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.linear import linear_design, quadratic_design
 from tallyfit.operators.examples import TRAIN, current_models, in_phase, labelled_points
+from tallyfit.operators.skew import task_count
 from tallyfit.sources.scratch import new_folder
 from tallyfit.sources.tables import read_table, stream_files, table_path
 from tallyfit.streaming import baskets, coins, models, words
 
+_BATCH_BYTES_PER_TASK = 128 << 20
+
 
 def stream_initial_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -74,12 +77,16 @@ def stream_least_squares(
 
 def stream_perceptron(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each line run's perceptron after seeing all of its points once, in arrival order."""
-    points = labelled_points(_stream(spark, data_dir, "line_examples"))
+    # The backlog is one batch, because files that were written together have no order.
+    path = table_path(data_dir, "line_examples")
+    points = labelled_points(stream_files(spark, "line_examples", path))
     return models.online_perceptrons(points, linear_design(), _folder(spark, output)).catch_up()
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_files(spark, name, table_path(data_dir, name))
+    """Work through a backlog in batches, so that a stop loses the work of one batch at most."""
+    bytes_per_batch = task_count(spark) * _BATCH_BYTES_PER_TASK
+    return stream_files(spark, name, table_path(data_dir, name), bytes_per_batch)
 
 
 def _folder(spark: SparkSession, output: str | None) -> str:

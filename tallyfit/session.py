@@ -1,8 +1,10 @@
-"""A Spark session with the settings that suit this library's jobs."""
+"""Starting a Spark session, and running work in it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -24,6 +26,21 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def run_together[T](
+    spark: SparkSession, steps: Sequence[Callable[[], T]], at_most: int | None = None
+) -> list[T]:
+    """Run independent steps at the same time, so that small jobs do not leave the cluster idle."""
+    with ThreadPoolExecutor(at_most or len(steps)) as pool:
+        # Each step gets its own copy of the caller's job group and other local properties.
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and put the earlier values back afterwards."""

@@ -1,9 +1,12 @@
 """Storing results: Parquet for tables that grow with the data, JSON lines for reports."""
 
+from collections.abc import Callable
+from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame
 
+from tallyfit.session import run_together
 from tallyfit.sources.scratch import new_folder
 from tallyfit.sources.versions import new_output
 
@@ -22,6 +25,15 @@ def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
+def write_all(
+    write: Callable[[DataFrame, str, str], DataFrame], folder: str, **results: DataFrame
+) -> dict[str, DataFrame]:
+    """Write several named tables or reports at the same time, and return them read back."""
+    spark = next(iter(results.values())).sparkSession
+    steps = [partial(write, rows, folder, name) for name, rows in results.items()]
+    return dict(zip(results, run_together(spark, steps)))
+
+
 def publish_table(
     rows: DataFrame, name: str, output: str | None = None, replace: bool = False
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.session import is_local
 from tallyfit.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfit-"))
     return context.getCheckpointDir()

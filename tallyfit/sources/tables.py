@@ -57,12 +57,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, name: str, path: str, files_per_batch: int | None = None
+    spark: SparkSession, name: str, path: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a growing Parquet folder, or one file, as a stream with the named table's schema."""
+    """Read a growing Parquet folder, or one file, as a stream with the named table's schema.
+
+    A micro-batch takes the oldest new files up to ``bytes_per_batch``, or by default all of them.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so name the file by a pattern.
         folder, file_name = split(path)

@@ -1,5 +1,6 @@
 """Starting streams, and applying each of their micro-batches to a table exactly once."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from posixpath import join
@@ -7,7 +8,7 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyfit.session import temporary_settings
+from tallyfit.session import is_local, temporary_settings
 from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.scratch import scratch_scope
 
@@ -20,6 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so two must not change them at once.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,9 +49,12 @@ class StreamJob:
         return self.read()
 
     def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        session = self.spark.conf
-        settings = {name: session.get(name, default) for name, default in _STATE_SETTINGS.items()}
-        with temporary_settings(self.spark, settings):
+        defaults, context = dict(_STATE_SETTINGS), self.spark.sparkContext
+        if is_local(self.spark):
+            # Every partition is a store of its own, and one machine needs only one per core.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        settings = {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
+        with _STARTING, temporary_settings(self.spark, settings):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
 
@@ -69,12 +76,15 @@ def keep_current(
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        if number >= table.next_version():
+        expected = table.next_version()
+        if number == expected:
             with scratch_scope():
                 table.upsert(new_rows(batch, number), number)
-        else:
+        elif number == expected - 1:
             # Spark commits a batch's state only when all of its rows have been consumed.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"the table in {folder} does not belong to its checkpoint")
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -2,12 +2,12 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.text import ALLOWED_INITIALS
 from tallyfit.operators import words
-from tallyfit.operators.ranking import top
+from tallyfit.operators.sketches import update_word_summary
 from tallyfit.streaming.job import StreamJob, keep_current, result_table
 
 
@@ -43,30 +43,13 @@ def frequent_words(
 ) -> StreamJob:
     """Track the words with at least ``min_share`` of all words, in a fixed number of counters.
 
-    The state is a Misra-Gries summary, merged with each batch as in Agarwal et al., "Mergeable
-    Summaries" (2012). An estimate is never too high and at most ``n_words / n_counters`` too low.
+    An estimate is never too high and at most ``n_words / n_counters`` too low.
     """
     schema = "id int, n_words bigint, counters array<struct<word: string, n_estimate: bigint>>"
     table = result_table(lines, folder, schema, key=["id"])
 
     def merge(batch: DataFrame, number: int) -> DataFrame:
-        summary = table.read()
-        # The exact number of words is carried along as the count of a null word.
-        arrived = words.lower_words(batch).rollup("word").agg(F.count("*").alias("n"))
-        earlier = summary.select(F.inline("counters")).union(summary.select(F.lit(None), "n_words"))
-        counts = arrived.union(earlier).groupBy("word").agg(F.sum("n").alias("n"))
-        leaders = top(counts, [F.desc("n"), F.asc_nulls_first("word")], n_counters + 2)
-        first_dropped = F.when(F.col("place") == n_counters + 2, F.col("n")).otherwise(0)
-        reduced = leaders.withColumn(
-            "n_estimate", F.col("n") - F.max(first_dropped).over(Window.partitionBy())
-        )
-        is_total = F.col("word").isNull()
-        counter = F.when(~is_total & (F.col("n_estimate") > 0), F.struct("word", "n_estimate"))
-        return reduced.agg(
-            F.lit(0).alias("id"),
-            F.zeroifnull(F.max("n")).alias("n_words"),
-            F.collect_list(counter).alias("counters"),
-        )
+        return update_word_summary(table.read(), batch, n_counters).withColumn("id", F.lit(0))
 
     def read() -> DataFrame:
         counters = table.read().select(F.inline("counters"), "n_words")

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -56,9 +57,25 @@ def empty_dir(tmp_path_factory):
     return folder
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request, spark):
-    """Ordinary tables, hand-made odd and skewed ones treated as if large, and empty ones."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Ordinary tables, hand-made odd and skewed ones, and empty ones."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir, awkward_dir):
+    """Look up what one of the test module's ``QUERIES`` returns for the data folder.
+
+    The queries run side by side, because on small tables their time is mostly waiting. The
+    awkward tables are treated as if they were large.
+    """
+
+    def run(query):
+        result = query(spark, data_dir)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    settings = AS_IF_LARGE if data_dir == awkward_dir else {}
+    with temporary_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        outcomes = {query: pool.submit(run, query) for query in request.module.QUERIES}
+    return lambda query: outcomes[query].result()

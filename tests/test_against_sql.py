@@ -18,7 +18,7 @@ from tallyfit.plans import (
 )
 from tests.support import assert_matches_sql
 
-CASES = {
+QUERIES = {
     text.drop_blank_lines: text_sql.NON_BLANK_LINES,
     text.tokenize_words: text_sql.WORD_TOKENS,
     text.word_initials: text_sql.WORD_INITIALS,
@@ -76,6 +76,6 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), CASES[query], data_dir)
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(result_of, data_dir, query):
+    assert_matches_sql(result_of(query), QUERIES[query], data_dir)

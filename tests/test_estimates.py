@@ -19,6 +19,15 @@ from tallyfit.plans import (
 from tallyfit.sources.tables import read_table
 from tests.support import as_tuples, assert_same_rows, run_sql
 
+QUERIES = [
+    baskets.approx_distinct_pairs,
+    baskets.approx_frequent_pairs,
+    models.approx_margin_quantiles,
+    models.sampled_error_estimate,
+    streams.stream_frequent_words,
+    text.approx_vocabulary,
+]
+
 
 def assert_estimates(result, sql, data_dir):
     """Rows are a key, an exact count and two distinct counts that may be off by 5% or by 3."""
@@ -31,39 +40,35 @@ def assert_estimates(result, sql, data_dir):
             assert estimate == pytest.approx(truth, rel=0.05, abs=min(truth, 3))
 
 
-def assert_frequent_words(result, data_dir):
-    counts = {word: n for word, n, *_ in as_tuples(run_sql(streams_sql.WORD_TOTALS, data_dir))}
-    total, rows = sum(counts.values()), result.collect()
-    assert {word for word, n in counts.items() if n >= 0.002 * total} <= {row.word for row in rows}
-    for word, n_estimate, n_words in rows:
-        assert n_words == total
-        assert counts[word] >= 0.001 * total
-        assert 0 <= counts[word] - n_estimate <= 0.00025 * total
-
+def test_approx_vocabulary(result_of, data_dir):
+    assert_estimates(result_of(text.approx_vocabulary), text_sql.EXACT_VOCABULARY, data_dir)
 
-def test_approx_vocabulary(spark, data_dir):
-    assert_estimates(text.approx_vocabulary(spark, data_dir), text_sql.EXACT_VOCABULARY, data_dir)
 
-
-def test_approx_distinct_pairs(spark, data_dir):
-    result = baskets.approx_distinct_pairs(spark, data_dir)
+def test_approx_distinct_pairs(result_of, data_dir):
+    result = result_of(baskets.approx_distinct_pairs)
     assert_estimates(result, baskets_sql.EXACT_DISTINCT_PAIRS, data_dir)
 
 
-def test_approx_frequent_pairs_are_in_fact_exact(spark, data_dir):
+def test_approx_frequent_pairs_are_in_fact_exact(result_of, data_dir):
     counts = as_tuples(run_sql(baskets_sql.PAIR_COUNTS, data_dir))
     total = sum(n for *_, n in counts)
     expected = [(a, b, n, total) for a, b, n in counts if n * 2_500 >= total]
-    assert_same_rows(baskets.approx_frequent_pairs(spark, data_dir), expected)
+    assert_same_rows(result_of(baskets.approx_frequent_pairs), expected)
 
 
-def test_stream_frequent_words(spark, data_dir):
-    assert_frequent_words(streams.stream_frequent_words(spark, data_dir), data_dir)
+def test_stream_frequent_words(result_of, data_dir):
+    counts = {word: n for word, n, *_ in as_tuples(run_sql(streams_sql.WORD_TOTALS, data_dir))}
+    total, rows = sum(counts.values()), result_of(streams.stream_frequent_words).collect()
+    assert {word for word, n in counts.items() if n >= 0.002 * total} <= {row.word for row in rows}
+    for word, n_estimate, n_words in rows:
+        assert n_words == total
+        assert counts[word] >= 0.001 * total
+        assert 0 <= counts[word] - n_estimate <= 0.00025 * total
 
 
-def test_approx_margin_quantiles(spark, data_dir):
+def test_approx_margin_quantiles(result_of, data_dir):
     margins = dict(as_tuples(run_sql(models_sql.SORTED_MARGINS, data_dir)))
-    rows = models.approx_margin_quantiles(spark, data_dir).collect()
+    rows = result_of(models.approx_margin_quantiles).collect()
     assert len(rows) == 7 * len(margins)
     for phase, pct, n, margin in rows:
         assert n == len(margins[phase])
@@ -74,11 +79,11 @@ def test_approx_margin_quantiles(spark, data_dir):
         assert lowest - slack <= n * pct / 100 <= highest + slack
 
 
-def test_sampled_error_estimate(spark, data_dir):
+def test_sampled_error_estimate(result_of, data_dir):
     exact = as_tuples(run_sql(models_sql.POOLED_ERRORS, data_dir))
     assert all(n <= hoeffding_sample_size(0.02, 1e-6) == 18_136 for _, n, _ in exact)
     expected = [(phase, n, n, error) for phase, n, error in exact]
-    assert_same_rows(models.sampled_error_estimate(spark, data_dir), expected)
+    assert_same_rows(result_of(models.sampled_error_estimate), expected)
 
 
 def test_a_true_sample_has_the_planned_size_and_accuracy(spark, sample_dir):

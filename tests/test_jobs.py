@@ -14,6 +14,12 @@ from tallyfit.sources.versions import current_output
 from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
+QUERIES = [
+    baskets.write_counts_tsv,
+    studies.quadratic_study,
+    studies.study_report_job,
+]
+
 
 @pytest.fixture
 def output(tmp_path):
@@ -99,8 +105,8 @@ def test_transaction_files_are_loaded_and_accounted_for(spark, write_inputs, out
     assert stored_table(spark, output, "quarantine").count() == 2
 
 
-def test_write_counts_tsv(spark, data_dir):
-    result = baskets.write_counts_tsv(spark, data_dir)
+def test_write_counts_tsv(result_of, data_dir):
+    result = result_of(baskets.write_counts_tsv)
     assert_matches_sql(result.drop("result_line"), baskets_sql.ITEM_COUNTS, data_dir)
     for item, n, line in result.collect():
         key, count = line.split("\t")
@@ -166,9 +172,9 @@ def test_queries_run_from_the_command_line(spark, awkward_dir, output, name, tab
     assert_same_rows(stored_table(spark, output, table), cli.QUERIES[name](spark, awkward_dir))
 
 
-def test_the_report_holds_the_findings_of_the_single_studies(spark, data_dir):
-    findings = {row[:3]: row.value for row in studies.study_report_job(spark, data_dir).collect()}
-    quadratic = studies.quadratic_study(spark, data_dir).first()
+def test_the_report_holds_the_findings_of_the_single_studies(result_of):
+    findings = {row[:3]: row.value for row in result_of(studies.study_report_job).collect()}
+    quadratic = result_of(studies.quadratic_study).first()
     for metric, value in quadratic.asDict().items():
         assert findings["quadratic", "all", metric] == pytest.approx(value)
     if quadratic.n_runs:

@@ -24,7 +24,7 @@ def best(baskets, k):
 def random_baskets(n_items, skew, seed=0):
     rng = random.Random(seed)
     items, weights = [str(n) for n in range(n_items)], [(n + 1) ** -skew for n in range(n_items)]
-    sizes = [*(rng.randrange(7) for _ in range(400)), 8, 9, 16, 17, 150]
+    sizes = [*(rng.randrange(7) for _ in range(400)), 8, 9, 16, 17, 48, 49, 150]
     return [rng.choices(items, weights, k=size) for size in sizes]
 
 
@@ -58,8 +58,8 @@ def test_tiles_cover_every_pair_once(spark, tile_width):
 
 
 def test_repeats_are_counted_without_being_enumerated(spark):
-    basket = spark.sql("SELECT array_append(array_repeat('x', 200000), 'y') AS items")
-    assert_same_rows(pairs.count_pairs(basket), [("x", "x", 19_999_900_000), ("x", "y", 200_000)])
+    baskets = spark.range(2).selectExpr("array_append(array_repeat('x', 200000), 'y') AS items")
+    assert_same_rows(pairs.count_pairs(baskets), [("x", "x", 39_999_800_000), ("x", "y", 400_000)])
 
 
 @pytest.mark.parametrize(

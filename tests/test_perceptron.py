@@ -16,6 +16,19 @@ from tests import brute_force
 from tests.brute_force import mean, perceptron, trainable_runs
 from tests.support import assert_same_rows, frame, read_rows
 
+QUERIES = [
+    fitting.perceptron_batch,
+    fitting.perceptron_by_group,
+    fitting.perceptron_warm_start,
+    fitting.refine_quadratic_fit,
+    fitting.wide_separator_fit,
+    streams.stream_perceptron,
+    studies.evaluate_perceptron,
+    studies.evaluate_warm_perceptron,
+    studies.perceptron_study,
+    studies.warm_perceptron_study,
+]
+
 POINTS = "example_id bigint, run_id bigint, x1 double, x2 double, y double"
 LOGICAL_AND = [
     (1, 1, 1.0, 1.0, 1.0),
@@ -111,13 +124,13 @@ def test_large_noisy_groups_continue_from_given_models(spark, as_if_large, seed)
     assert_identical(models, expected)
 
 
-def test_perceptron_by_group(spark, data_dir):
+def test_perceptron_by_group(result_of, data_dir):
     runs = trainable_runs(data_dir, "line_examples", 3)
     expected = [(run, train.n, *perceptron(train)) for run, (train, _) in runs.items()]
-    assert_identical(fitting.perceptron_by_group(spark, data_dir), expected)
+    assert_identical(result_of(fitting.perceptron_by_group), expected)
 
 
-def test_perceptron_warm_start(spark, data_dir):
+def test_perceptron_warm_start(result_of, data_dir):
     stored = sorted(read_rows(data_dir, "stored_models"), key=lambda model: model["model_id"])
     current = {m["run_id"]: m for m in stored if brute_force.finite(m["weights"], 3)}
     expected = [
@@ -125,20 +138,20 @@ def test_perceptron_warm_start(spark, data_dir):
         for run, (train, _) in trainable_runs(data_dir, "line_examples", 3).items()
         if run in current
     ]
-    assert_identical(fitting.perceptron_warm_start(spark, data_dir), expected)
+    assert_identical(result_of(fitting.perceptron_warm_start), expected)
 
 
-def test_stream_perceptron(spark, data_dir):
+def test_stream_perceptron(result_of, data_dir):
     points, expected = brute_force.labelled_points(data_dir, "line_examples"), []
     for run, rows in brute_force.by_run(points).items():
         sample = brute_force.as_sample(rows, brute_force.quadratic, 3)
         *weights, n_updates, _, _ = perceptron(sample, max_epochs=1)
         expected.append((run, sample.n, n_updates, n_updates / sample.n, *weights))
-    assert_identical(streams.stream_perceptron(spark, data_dir), expected)
+    assert_identical(result_of(streams.stream_perceptron), expected)
 
 
 @pytest.mark.parametrize("warm", [False, True])
-def test_perceptron_studies(spark, data_dir, warm):
+def test_perceptron_studies(result_of, data_dir, warm):
     sizes, results, peers = brute_force.train_sizes(data_dir), [], defaultdict(list)
     for run, (train, test) in trainable_runs(data_dir, "line_examples", 3).items():
         start = train.fit().round(13).tolist() if warm else None
@@ -147,7 +160,7 @@ def test_perceptron_studies(spark, data_dir, warm):
         results.append((run, train.n, test.n, *weights, n_updates, converged, error))
         peers[sizes.get(run)].append((n_updates if converged else None, error))
     evaluate = studies.evaluate_warm_perceptron if warm else studies.evaluate_perceptron
-    assert_same_rows(evaluate(spark, data_dir), results, tolerance=1e-9)
+    assert_same_rows(result_of(evaluate), results, tolerance=1e-9)
 
     expected = [
         (run, sizes.get(run), n_train, *([] if warm else [n_test]), *outcome)
@@ -155,10 +168,10 @@ def test_perceptron_studies(spark, data_dir, warm):
         for run, n_train, n_test, *outcome in results
     ]
     study = studies.warm_perceptron_study if warm else studies.perceptron_study
-    assert_same_rows(study(spark, data_dir), expected, tolerance=1e-9)
+    assert_same_rows(result_of(study), expected, tolerance=1e-9)
 
 
-def test_perceptron_batch(spark, data_dir):
+def test_perceptron_batch(result_of, data_dir):
     train, _ = brute_force.wide_phases(data_dir)
     weights, expected = np.zeros(17), []
     for epoch in range(1, 21 if train.n else 0):
@@ -167,7 +180,7 @@ def test_perceptron_batch(spark, data_dir):
         expected += [(epoch, pos, weight, wrong.n) for pos, weight in enumerate(weights)]
         if not wrong.n:
             break
-    assert_same_rows(fitting.perceptron_batch(spark, data_dir), expected)
+    assert_same_rows(result_of(fitting.perceptron_batch), expected)
 
 
 def test_batch_perceptron_resumes_after_its_last_stored_epoch(spark, tmp_path):
@@ -181,9 +194,9 @@ def test_batch_perceptron_resumes_after_its_last_stored_epoch(spark, tmp_path):
     assert (output / "epoch-000001.json").stat().st_mtime_ns == stored_at
 
 
-def test_wide_separator_fit(spark, data_dir):
+def test_wide_separator_fit(result_of, data_dir):
     train, test = brute_force.wide_phases(data_dir)
-    (model,) = fitting.wide_separator_fit(spark, data_dir).collect()
+    (model,) = result_of(fitting.wide_separator_fit).collect()
     errors = (sample.error(model.weights, tolerance=0.0) for sample in (train, test))
     assert_same_rows([model], [(train.n, test.n, model.weights, *errors)])
     assert brute_force.finite(model.weights, 17)
@@ -201,9 +214,9 @@ def test_separator_copes_with_skewed_features_and_ends_on_noise(spark, noise):
     assert error <= (0.5 if noise else 0.002)
 
 
-def test_refine_quadratic_fit(spark, data_dir):
+def test_refine_quadratic_fit(result_of, data_dir):
     train, test = brute_force.phases(brute_force.labelled_points(data_dir, "ring_examples"), 6)
-    rows = fitting.refine_quadratic_fit(spark, data_dir).collect()
+    rows = result_of(fitting.refine_quadratic_fit).collect()
     assert len(rows) == min(train.n, 1)
     for row in rows:
         weights, start_error = row[2:8], train.error(train.fit())

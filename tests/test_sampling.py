@@ -14,6 +14,17 @@ from tallyfit.session import temporary_settings
 from tests.conftest import AS_IF_LARGE
 from tests.support import as_tuples, assert_same_rows, read_rows, run_sql
 
+QUERIES = [
+    points.flip_labels,
+    points.holdout_split,
+    points.sample_exact,
+    points.shuffle_rank,
+    statistics.group_picks,
+    statistics.group_random_pick,
+    statistics.selection_bias_job,
+    statistics.selection_summary,
+]
+
 
 def skewed_rows(spark, n=6_000):
     group = F.when(F.col("id") % 3 > 0, F.col("id") % 200)
@@ -67,9 +78,9 @@ def test_another_seed_gives_another_sample(spark):
     assert len(first & second) < 30
 
 
-def test_sample_exact(spark, data_dir):
+def test_sample_exact(result_of, data_dir):
     rows = {row["example_id"]: row for row in read_rows(data_dir, "line_examples")}
-    sample = points.sample_exact(spark, data_dir).collect()
+    sample = result_of(points.sample_exact).collect()
     drawn = {row.example_id for row in sample}
     assert len(drawn) == len(rows) // 10
     assert_same_rows(sample, [tuple(rows[example].values())[:6] for example in drawn])
@@ -78,9 +89,9 @@ def test_sample_exact(spark, data_dir):
     assert abs(n_older - len(older_half) / 10) <= 1.5 * sqrt(len(older_half)) + 3
 
 
-def test_flip_labels(spark, data_dir):
+def test_flip_labels(result_of, data_dir):
     labelled = [row for row in read_rows(data_dir, "line_examples") if row["y"] in (1, -1)]
-    result = points.flip_labels(spark, data_dir).collect()
+    result = result_of(points.flip_labels).collect()
     names = ("example_id", "run_id", "phase", "y")
     assert_same_rows([row[:4] for row in result], [[row[n] for n in names] for row in labelled])
     assert all(row.y_noisy == (-row.y if row.flipped else row.y) for row in result)
@@ -89,8 +100,8 @@ def test_flip_labels(spark, data_dir):
     assert all(flips[group] == size // 10 for group, size in sizes.items())
 
 
-def test_shuffle_rank(spark, data_dir):
-    table = points.shuffle_rank(spark, data_dir).toArrow().to_pandas()
+def test_shuffle_rank(result_of, data_dir):
+    table = result_of(points.shuffle_rank).toArrow().to_pandas()
     assert len(table) == 2 * len(read_rows(data_dir, "line_examples"))
     for _, run in table.groupby("run_id"):
         orders = run.pivot(index="example_id", columns="epoch", values="place")
@@ -101,8 +112,8 @@ def test_shuffle_rank(spark, data_dir):
             assert max(abs(correlations)) <= 6 / sqrt(len(orders))
 
 
-def test_holdout_split(spark, data_dir):
-    split = points.holdout_split(spark, data_dir)
+def test_holdout_split(result_of, data_dir):
+    split = result_of(points.holdout_split)
     sides, n = Counter(row.new_phase for row in split.collect()), split.count()
     assert sides["train"] + sides["test"] == len(read_rows(data_dir, "ring_examples"))
     assert abs(sides["train"] - 0.7 * n) <= 5 * sqrt(0.21 * n) + 3
@@ -113,22 +124,22 @@ def test_a_row_keeps_its_side_as_the_table_grows(spark):
     assert small < large
 
 
-def test_group_picks_and_their_summary(spark, data_dir):
+def test_group_picks_and_their_summary(result_of, data_dir):
     series = {}
     for series_id, coin, _, _, rate in as_tuples(run_sql(statistics_sql.SUCCESS_RATES, data_dir)):
         series.setdefault(series_id, {})[coin] = rate
-    chosen = {row[0]: row[1] for row in statistics.group_random_pick(spark, data_dir).collect()}
+    chosen = {row[0]: row[1] for row in result_of(statistics.group_random_pick).collect()}
     expected = []
     for key, rates in series.items():
         picks = min(rates), min(rates, key=lambda coin: (rates[coin], coin)), chosen[key]
         with_rates = (part for coin in picks for part in (coin, rates[coin]))
         expected.append((key, len(rates), *with_rates))
-    assert_same_rows(statistics.group_picks(spark, data_dir), expected)
+    assert_same_rows(result_of(statistics.group_picks), expected)
 
     columns = [[row[index] for row in expected] for index in (3, 5, 7)]
     numbers = [f(rates) if rates else None for rates in columns for f in (fmean, pstdev)]
-    assert_same_rows(statistics.selection_summary(spark, data_dir), [(len(series), *numbers)])
-    assert_same_rows(statistics.selection_bias_job(spark, data_dir), [(len(series), *numbers)])
+    assert_same_rows(result_of(statistics.selection_summary), [(len(series), *numbers)])
+    assert_same_rows(result_of(statistics.selection_bias_job), [(len(series), *numbers)])
 
     fair_total = sum(fmean(rates.values()) for rates in series.values())
     spread = sqrt(sum(pvariance(rates.values()) for rates in series.values()))

@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batch boundaries, restarts and failures."""
 
 import random
+import shutil
 from itertools import batched
 
 import pytest
@@ -76,12 +77,21 @@ def test_a_failure_between_two_tables_is_repaired(
     assert_same_rows(query(spark, data, output), query(spark, awkward_dir))
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
+    query, output = streams.stream_word_counts, tmp_path / "output"
+    for _ in deliveries(str(tmp_path), query, n_parts=2):
+        query(spark, str(tmp_path), str(output))
+    shutil.copytree(output / "table", tmp_path / "without-checkpoint" / "table")
+    with pytest.raises(StreamingQueryException, match="does not belong to its checkpoint"):
+        query(spark, str(tmp_path), str(tmp_path / "without-checkpoint"))
+
+
 def test_few_counters_still_find_the_frequent_words(spark, tmp_path):
     rare = ["".join(random.Random(n).choices("abcdefgh", k=9)) for n in range(900)]
     for number, part in enumerate(batched(rare, 300)):
         line = " ".join([*part, *["steady"] * 100, *["late"] * (300 if number == 2 else 0)])
         write_rows(tmp_path / "in" / f"{number}.parquet", "text_lines", [(number, "f", None, line)])
-    lines = stream_files(spark, "text_lines", str(tmp_path / "in"), files_per_batch=1)
+    lines = stream_files(spark, "text_lines", str(tmp_path / "in"), bytes_per_batch=1)
     job = words.frequent_words(lines, str(tmp_path / "out"), min_share=0.0, n_counters=10)
     rows = job.catch_up().collect()
     assert len(rows) <= 10
