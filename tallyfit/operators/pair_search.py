@@ -127,10 +127,13 @@ def _search(
     The pairs among the most promising items set a count that a winner must reach. Every item
     whose ceiling reaches it is then taken into account, if need be by counting all pairs.
     """
-    leaders = _total_ceilings(ceilings).orderBy(F.desc("ceiling")).take(_MAX_CONTENDERS + 1)
+    totals = _total_ceilings(ceilings)
+    leaders = totals.orderBy(F.desc("ceiling")).take(_FIRST_CONTENDERS + 1)
     provisional = _best(occurrences([row.item for row in leaders[:_FIRST_CONTENDERS]]), k).toArrow()
     needed = min(provisional["n"].to_pylist()) if len(provisional) == k else 1
-    contenders = [row.item for row in leaders if row.ceiling >= needed]
-    if len(contenders) <= _FIRST_CONTENDERS:
+    if len(leaders) <= _FIRST_CONTENDERS or leaders[-1].ceiling < needed:
         return ceilings.sparkSession.createDataFrame(provisional)
+
+    in_the_running = totals.where(F.col("ceiling") >= needed)
+    contenders = [row.item for row in in_the_running.take(_MAX_CONTENDERS + 1)]
     return _best(occurrences(contenders if len(contenders) <= _MAX_CONTENDERS else None), k)

@@ -83,8 +83,10 @@ def slice_counts(rows: DataFrame, by: Sequence[str]) -> Column | None:
     group = F.xxhash64(F.lit(0), *by)
     sizes = rows.select(group.alias("group")).sample(rate, seed=0).rollup("group").count()
     largest = sizes.where(F.col("count") > min_rows * rate).orderBy(F.desc("count"))
-    size_of = dict(largest.take(_MAX_HOT_GROUPS + 1))
+    fetched = largest.limit(_MAX_HOT_GROUPS + 1).toArrow().to_pydict()
+    size_of = dict(zip(fetched["group"], fetched["count"]))
 
+    # The rollup's grand total is the row without a group.
     total = size_of.pop(None, 0)
     slice_size = max(min_rows * rate, total / (task_count(spark) * _SLICES_PER_TASK))
     groups_by_slices = defaultdict(list)
