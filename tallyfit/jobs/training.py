@@ -24,7 +24,12 @@ def train_batch_perceptron(
     if not files.exists(output):
         files.create_folder(output)
     stored = [name for name in files.names(output) if name.startswith("epoch-")]
-    last = Epoch(*reader.json(join(output, stored[-1])).first()) if stored else None
+    last = None
+    if stored:
+        first, last = (Epoch(*reader.json(join(output, stored[at])).first()) for at in (0, -1))
+        # The first epoch finds every example wrong, so it records how many there were.
+        if first.n_wrong != examples.count():
+            raise ValueError(f"the epochs in {output} were trained on other examples")
     for epoch in train_epochs(examples, design, max_epochs, last):
         files.write_text(join(output, f"epoch-{epoch.epoch:06d}.json"), json.dumps(epoch._asdict()))
     return reader.json(output, pathGlobFilter="epoch-*.json")

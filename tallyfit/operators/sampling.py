@@ -20,6 +20,8 @@ def holdout_split(
     rows: DataFrame, row_id: str, train_share: float = 0.7, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``new_phase``, 'train' or 'test'. A row keeps its side as the table grows."""
+    if not 0 <= train_share <= 1:
+        raise ValueError(f"train_share must be between 0 and 1, not {train_share}")
     is_train = unit_interval(random_key(seed, "holdout", row_id)) < train_share
     return rows.withColumn("new_phase", F.when(is_train, "train").otherwise("test"))
 
@@ -69,6 +71,7 @@ def flip_labels(
 
     Adds ``flipped`` and the new label, whose name is that of the old one with ``_noisy``.
     """
+    _check_percent(percent)
     placed = random_places(rows, by, row_id, "flip", seed)
     return flip_first_places(placed, F.lit(percent), label)
 
@@ -93,6 +96,7 @@ def sample_exact(
     The sample is the rows with the smallest random keys. A histogram of the keys shows which
     ranges are in it entirely; only the one range where it ends is shuffled and ranked.
     """
+    _check_percent(percent)
     ranges = [*by, "_range"]
     n_ranges = max(_MIN_KEY_RANGES, 4 * task_count(rows.sparkSession))
     keyed = rows.withColumn("_key", random_key(seed, "sample", *by, row_id))
@@ -118,6 +122,11 @@ def oversampling_share(sample_size: int, population: int) -> float:
     return min(1.0, expected / max(population, 1))
 
 
+def _check_percent(percent: int) -> None:
+    if percent not in range(101):
+        raise ValueError(f"percent must be a whole number from 0 to 100, not {percent}")
+
+
 def _percent_of(size: str, percent: Column) -> Column:
     """Rounded down in integers, because ``floor(100 * 0.29)`` is 28 in doubles."""
     return F.call_function("div", F.col(size) * percent, F.lit(100))

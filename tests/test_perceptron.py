@@ -192,6 +192,8 @@ def test_batch_perceptron_resumes_after_its_last_stored_epoch(spark, tmp_path):
         resumed = train_batch_perceptron(points, linear_design(), str(output))
         assert_identical(resumed, [(1, 4, [-2.0, 2.0, 2.0]), (2, 0, [-2.0, 2.0, 2.0])])
     assert (output / "epoch-000001.json").stat().st_mtime_ns == stored_at
+    with pytest.raises(ValueError, match="other examples"):
+        train_batch_perceptron(points.limit(3), linear_design(), str(output))
 
 
 def test_wide_separator_fit(result_of, data_dir):

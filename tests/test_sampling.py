@@ -66,6 +66,16 @@ def test_sample_and_noise_have_their_exact_size(spark, n, percent, size):
     assert sampling.flip_labels(rows, [], "id", percent).where("flipped").count() == size
 
 
+def test_a_share_given_in_the_wrong_unit_is_refused(spark):
+    rows = skewed_rows(spark)
+    with pytest.raises(ValueError, match="percent"):
+        sampling.sample_exact(rows, "id", percent=0.1)
+    with pytest.raises(ValueError, match="percent"):
+        sampling.flip_labels(rows, [], "id", percent=101)
+    with pytest.raises(ValueError, match="train_share"):
+        sampling.holdout_split(rows, "id", train_share=70)
+
+
 def test_each_stratum_is_sampled_exactly(spark):
     rows = spark.range(3_019).withColumn("stratum", F.when(F.col("id") >= 19, False))
     sizes = sampling.sample_exact(rows, "id", by=["stratum"]).groupBy("stratum").count()
