@@ -4,6 +4,7 @@ These helpers decide only how rows are laid out over tasks. No result depends on
 Throughout, a null key is a group like any other.
 """
 
+import json
 import math
 import re
 from collections import defaultdict
@@ -11,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tallyfit.sources.scratch import materialize
+from tallyfit.sources.scratch import materialize, shared_folder
 
 # Groups with fewer rows than this setting are never worth splitting.
 MIN_SLICE_ROWS_SETTING = "spark.tallyfit.minSliceRows"
@@ -27,6 +29,9 @@ _SAMPLED_ROWS_PER_SLICE = 200
 _MIN_SPLIT_BYTES = 4 << 20
 _MAX_SPLIT_BYTES = 128 << 20
 
+# In memory every value takes a slot of this size, besides any contents of varying length.
+_SLOT_BYTES = 8
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffled stage should have."""
@@ -50,10 +55,69 @@ def tasks_for(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    """Whether a table's files are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is within the broadcast threshold in memory too, as measured row by row.
+
+    File sizes alone prove nothing: millions of similar rows compress to almost nothing.
+    """
+    if not is_small(rows):
+        return False
+    in_memory = rows.agg(F.sum(_memory_bytes(F.struct("*"), rows.schema))).first()[0]
+    return (in_memory or 0) <= _broadcast_limit(rows.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    return estimated_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit)
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
+def _memory_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            size = slot + F.octet_length(value)
+        case ArrayType(elementType=element):
+            size = F.aggregate(value, slot, lambda total, x: total + _memory_bytes(x, element))
+        case MapType(keyType=key, valueType=item):
+            keys = _memory_bytes(F.map_keys(value), ArrayType(key))
+            size = keys + _memory_bytes(F.map_values(value), ArrayType(item))
+        case StructType():
+            size = sum((_memory_bytes(value[field.name], field.dataType) for field in kind), slot)
+        case _:
+            return slot
+    return F.coalesce(size, slot)
+
+
+def range_cuts(rows: DataFrame, key: str, n_ranges: int) -> list[int]:
+    """Values of an integer column that cut a stored table into ranges of similar size.
+
+    They come from a sample whose size depends only on the number of ranges.
+    """
+    rate = min(1.0, _SAMPLED_ROWS_PER_SLICE * n_ranges / max(rows.count(), 1))
+    sample = rows.select(key).dropna().sample(rate, seed=0).toArrow()[key].sort()
+    places = {len(sample) * index // n_ranges for index in range(n_ranges)} - {0}
+    return sorted({sample[place].as_py() for place in places})
+
+
+def range_index(key: Column, cuts: Sequence[int]) -> Column:
+    """The number of sorted ``cuts`` that are at most ``key``, found by binary search."""
+    steps = long_array([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(found: Column, step: Column) -> Column:
+        further = found + step.cast("int")
+        return F.when(F.get(long_array(cuts), further - 1) <= key, further).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def long_array(values: Sequence[int]) -> Column:
+    """A constant array of integers that costs the plan one node however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -109,22 +173,25 @@ def join_by_group(
 ) -> DataFrame:
     """Join a large table to one with a few rows per group, such as points to their models.
 
-    A lookup that is small, by estimate or once computed and measured, is broadcast, and the
-    rows are not shuffled. Otherwise the rows of each hot group are dealt out by a hash of the
-    column ``spread_by``, and only that group's lookup rows are copied to each slice.
+    A lookup that is measured to be small in memory is broadcast, and the rows are not shuffled.
+    Otherwise the rows of each hot group are dealt out by a hash of the column ``spread_by``, and
+    only that group's lookup rows are copied to each slice.
     """
+    # A missing setting must show on the first small input, not once the lookup has grown.
+    shared_folder(rows.sparkSession)
     if not is_small(lookup):
         lookup = materialize(lookup)
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), by, how)
+    # The merge hint keeps Spark from broadcasting by file size after all.
     slices = slice_counts(rows, by)
     if slices is None:
-        return join_on(rows, lookup, by, how)
+        return join_on(rows, lookup.hint("merge"), by, how)
     # Hot groups are known by their hash, which depends on the type of the key.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in by})
     dealt = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
     copies = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return join_on(dealt, copies, [*by, "_slice"], how).drop("_slice")
+    return join_on(dealt, copies.hint("merge"), [*by, "_slice"], how).drop("_slice")
 
 
 def split_by_size(

@@ -27,8 +27,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on a single machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together[T](

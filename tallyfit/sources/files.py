@@ -28,6 +28,10 @@ class Files:
         """The path from the file system's root, without scheme or host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """The full, percent-encoded address of a path, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
