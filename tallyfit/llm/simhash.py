@@ -84,9 +84,10 @@ def spanning_links(
 ) -> DataFrame:
     """Edges that connect distinct values of ``fingerprint`` exactly as all their links would.
 
-    The fingerprints of a signature are gathered in tiles, and tiles are joined on the signature,
-    so a crowded signature is compared by many tasks. A task emits a spanning forest of the links
-    that it verifies, never all pairs of a group.
+    The index is joined with itself on the signature without ever storing a pair: fingerprints with
+    an equal signature are gathered in a tile and verified there. A crowded signature has several
+    tiles, which are joined with each other by many tasks. A task emits a spanning forest of the
+    links that it verifies, never all pairs of a group.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
@@ -97,35 +98,44 @@ def spanning_links(
     sampled = _signatures(fingerprints.sample(rate, seed=0), max_distance)
     n_tiles = F.ceil(F.count("*") / (rate * tile_size)).cast("int").alias("n_tiles")
     crowded = materialize(sampled.groupBy(*key).agg(n_tiles).where("n_tiles > 1"))
+    index = _signatures(fingerprints.repartition(n_tasks, "fingerprint"), max_distance)
 
-    signatures = _signatures(fingerprints.repartition(n_tasks, "fingerprint"), max_distance)
-    tiles = (
-        join_by_group(signatures, crowded, key, "fingerprint", "left")
-        .fillna({"n_tiles": 1})
-        .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "n_tiles").cast("int"))
-        .repartition(n_tasks, *key, "tile")
-        .groupBy(*key, "tile", "n_tiles")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where((F.array_size("members") > 1) | (F.col("n_tiles") > 1))
-    )
-    tiles = materialize(tiles)
-    later_tiles = F.explode(F.sequence("tile", F.col("n_tiles") - 1)).alias("tile")
-    left = tiles.select(*key, later_tiles, F.col("members").alias("left"))
-    right = tiles.select(*key, "tile", F.col("members").alias("right"))
-    candidates = left.join(right.hint("merge"), [*key, "tile"]).select("left", "right")
-    return candidates.mapInArrow(partial(_verify, max_distance=max_distance), EDGES)
+    def gather(entries: DataFrame, *tile: str) -> DataFrame:
+        members = F.collect_list("fingerprint").alias("left")
+        return entries.repartition(n_tasks, *key, *tile).groupBy(*key, *tile).agg(members)
+
+    whole = gather(join_by_group(index, crowded, key, "fingerprint", "left_anti"))
+    within = whole.where(F.array_size("left") > 1).select("left", F.col("left").alias("right"))
+
+    own_tile = F.pmod(F.xxhash64("fingerprint"), "n_tiles").cast("int")
+    dealt = join_by_group(index, crowded, key, "fingerprint").withColumn("tile", own_tile)
+    tiles = materialize(gather(dealt, "tile", "n_tiles"))
+    with_later = tiles.withColumn("tile", F.explode(F.sequence("tile", F.col("n_tiles") - 1)))
+    others = tiles.select(*key, "tile", F.col("left").alias("right")).hint("merge")
+    across = with_later.join(others, [*key, "tile"]).select("left", "right")
+    return within.union(across).mapInArrow(partial(_verify, max_distance=max_distance), EDGES)
 
 
 def variant_masks(max_distance: int) -> list[int]:
-    """For each bit, the signed mask that keeps all other bits of its segment."""
-    n_segments = max_distance // 2 + 1
-    borders = [_BITS * index // n_segments for index in range(n_segments + 1)]
-    masks = [
-        (1 << end) - (1 << start) - (1 << wildcard)
-        for start, end in pairwise(borders)
-        for wildcard in range(start, end)
-    ]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    """Signed masks that each keep one segment except for one wildcard bit.
+
+    An even distance leaves one segment that needs no wildcard, because it must be equal if all
+    others differ by two bits. It gets the width that makes chance collisions rarest.
+    """
+    n_varied = (max_distance + 1) // 2
+
+    def masks(n_varied_bits: int) -> list[int]:
+        borders = [n_varied_bits * index // max(n_varied, 1) for index in range(n_varied + 1)]
+        varied = [
+            (1 << end) - (1 << start) - (1 << wildcard)
+            for start, end in pairwise(borders)
+            for wildcard in range(start, end)
+        ]
+        return varied if max_distance % 2 else [*varied, (1 << _BITS) - (1 << n_varied_bits)]
+
+    choices = map(masks, range(n_varied, _BITS + 1))
+    best = min(choices, key=lambda choice: sum(0.5 ** mask.bit_count() for mask in choice))
+    return np.array(best, np.uint64).view(np.int64).tolist()
 
 
 def _signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:

@@ -59,7 +59,7 @@ def test_odd_rows_have_defined_groups(spark, as_if_large):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
-@pytest.mark.parametrize("max_distance", [0, 1, 3, 4, 7])
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3, 4, 7, 8])
 def test_some_variant_survives_any_flips_within_the_distance(max_distance):
     rng, masks = random.Random(0), simhash.variant_masks(max_distance)
     for _ in range(5000):
