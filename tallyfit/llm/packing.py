@@ -15,20 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm import hilbert
-from tallyfit.llm.batches import (
-    CHUNK_BYTES,
-    chunks,
-    list_array,
-    map_texts,
-    offsets_of,
-    ragged_range,
-)
+from tallyfit.llm.batches import CHUNK_BYTES, chunks, map_texts, offsets_of, ragged_range
 from tallyfit.llm.token_ids import Encoder, id_type
 from tallyfit.llm.vocabulary import read_tokenizer
 from tallyfit.operators.skew import long_array, range_cuts, range_index, task_count
 from tallyfit.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
+# Token ids are handed on as bytes; ``np.frombuffer(ids, ID_TYPE)`` reads them without a copy.
+ID_TYPE = np.dtype("<u4")
 
 _TIE_BITS = 63 - hilbert.DIMENSIONS * hilbert.BITS_PER_DIMENSION
 _PIECE_COLUMNS = ["start", "length", "doc_tokens", "sequence_id", "offset", "curve_key"]
@@ -45,7 +40,7 @@ def pack_documents(
 
     Returns one row per piece of a document in a sequence: ``doc_id``, its ``start`` in the
     document, its ``length``, the document's ``doc_tokens``, the ``sequence_id`` (dense from 0),
-    its ``offset`` there, the document's ``curve_key``, and the token ``ids``.
+    its ``offset`` there, the document's ``curve_key``, and the token ``ids`` in ``ID_TYPE``.
 
     A null or empty text is its end id alone. Null ids and repeated rows are packed like any
     others. Equal curve keys are ordered by a hash of the id, so the result does not depend on
@@ -81,7 +76,7 @@ def pack_documents(
         .select("doc_id", "curve_key", "range_start", "packed")
     )
     numbers = ", ".join(f"{name} bigint" for name in _PIECE_COLUMNS)
-    schema = f"doc_id {dict(ordered.dtypes)['doc_id']}, {numbers}, ids array<int>"
+    schema = f"doc_id {dict(ordered.dtypes)['doc_id']}, {numbers}, ids binary"
     return ordered.mapInArrow(partial(_cut, dtype=dtype, length=sequence_length), schema)
 
 
@@ -95,13 +90,14 @@ def assemble_sequences(
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     gathered = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order)
-    padding = F.array_repeat(F.lit(pad_id), (sequence_length - F.col("n_tokens")).cast("int"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     return gathered.select(
         "sequence_id",
         "n_tokens",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
-        F.concat(F.flatten("pieces.ids"), padding).alias("ids"),
+        F.rpad(joined, sequence_length * ID_TYPE.itemsize, padding).alias("ids"),
     )
 
 
@@ -133,17 +129,16 @@ def _cut(
             doc = np.repeat(np.arange(len(sizes)), n_pieces)
             sequence = ragged_range(first_sequence, n_pieces)
             begin = np.maximum(borders[doc], sequence * length)
-            n_ids = np.diff(begin, append=position)
-            ids = np.frombuffer(b"".join(docs["packed"].to_pylist()), dtype).astype(np.int32)
+            ids = np.frombuffer(b"".join(docs["packed"].to_pylist()), dtype).astype(ID_TYPE)
             yield pa.record_batch(
                 {
                     "doc_id": docs["doc_id"].take(doc),
                     "start": begin - borders[doc],
-                    "length": n_ids,
+                    "length": np.diff(begin, append=position),
                     "doc_tokens": sizes[doc],
                     "sequence_id": sequence,
                     "offset": begin - sequence * length,
                     "curve_key": docs["curve_key"].take(doc),
-                    "ids": list_array(ids, n_ids),
+                    "ids": [piece.tobytes() for piece in np.split(ids, begin[1:] - begin[0])],
                 }
             )

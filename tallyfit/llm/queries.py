@@ -1,14 +1,9 @@
 """Ready-made queries over the corpus tables of a data folder, each of ``(spark, data_dir)``."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.llm import decontamination, language, licenses, packing, quality, simhash
-from tallyfit.llm.batches import list_parts, offsets_of
 from tallyfit.llm.tables import read_table
 from tallyfit.llm.token_counts import token_count
 from tallyfit.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
@@ -42,7 +37,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     docs, tokenizer = _documents(spark, data_dir), tokenizer_path(PACKING_TOKENIZER)
     pieces = packing.pack_documents(docs, tokenizer, END_OF_DOCUMENT)
-    checksum = ids_checksum("ids").alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key"
     )
@@ -120,16 +115,5 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", predicted, "found.score")
 
 
-def ids_checksum(ids: Column | str) -> Column:
-    """The CRC-32 of an array of token ids, written as little-endian unsigned 32-bit integers."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        values, sizes = list_parts(lists)
-        pieces = np.split(values.astype("<u4"), offsets_of(sizes)[1:])[:-1]
-        return pa.array([zlib.crc32(piece) for piece in pieces], pa.int64())
-
-    return F.arrow_udf(checksums, "bigint")(ids)
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))

@@ -8,6 +8,7 @@ import codecs
 import os
 from collections.abc import Callable
 from posixpath import join
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -58,14 +59,15 @@ def spell_bytes(data: bytes) -> str:
 
 
 class Memo(dict):
-    """The results of a function of short byte strings, forgotten whenever they grow too many."""
+    """The results of a method for short byte strings, forgotten whenever they grow too many."""
 
-    def __init__(self, compute: Callable[[bytes], object]) -> None:
+    def __init__(self, method: Callable[[bytes], object]) -> None:
         super().__init__()
-        self._compute = compute
+        # A cycle through its owner would keep the memo in a reused worker after its task ends.
+        self._method = WeakMethod(method)
 
     def __missing__(self, key: bytes) -> object:
-        value = self._compute(key)
+        value = self._method()(key)
         if len(key) <= _MAX_REMEMBERED_BYTES:
             if len(self) >= _MAX_REMEMBERED:
                 self.clear()

@@ -22,6 +22,10 @@ def library_ids(path, texts, end_id=1):
     return [(*encoding.ids, end_id) for encoding in encodings]
 
 
+def ids_in(rows):
+    return np.frombuffer(b"".join(row.ids for row in rows), "<u4").tolist()
+
+
 def in_stream_order(pieces, length):
     """Sort pieces, checking that they fill their sequences without gaps or overlaps."""
     pieces, position = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)), 0
@@ -54,7 +58,7 @@ def test_odd_rows_come_back_from_their_pieces(spark, request, kind, end_id):
     for piece in in_stream_order(pieces.collect(), 500):
         if piece.start == 0:
             unpacked.append((piece.doc_id, []))
-        unpacked[-1][1].extend(piece.ids)
+        unpacked[-1][1].extend(ids_in([piece]))
     doc_ids, texts = zip(*rows)
     expected = Counter(zip(doc_ids, library_ids(path, texts, end_id)))
     assert Counter((doc_id, tuple(ids)) for doc_id, ids in unpacked) == expected
@@ -86,9 +90,9 @@ def test_a_large_group_of_copies_is_spread_over_tasks(spark, word_tokenizer):
 
 def test_sequences_are_padded_only_at_the_very_end(spark, word_tokenizer):
     pieces = pack_documents(documents(spark, enumerate(ODD_TEXTS)), word_tokenizer, 1, 64)
-    stream = [value for piece in in_stream_order(pieces.collect(), 64) for value in piece.ids]
-    sequences = sorted(assemble_sequences(pieces, -1, 64).collect())
-    assert [value for row in sequences for value in row.ids] == stream + [-1] * (-len(stream) % 64)
+    stream = ids_in(in_stream_order(pieces.collect(), 64))
+    sequences = sorted(assemble_sequences(pieces, 70_001, 64).collect())
+    assert len(stream) % 64 and ids_in(sequences) == stream + [70_001] * (-len(stream) % 64)
     assert sum(row.n_tokens for row in sequences) == len(stream)
 
 
