@@ -11,6 +11,7 @@ An empty table passes through all stages and gives no pieces.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfit.llm import decontamination, language, packing, quality, queries, simhash
 from tallyfit.llm.tables import read_table
@@ -56,7 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Cut the token ids of all rows into the pieces of training sequences, each with a checksum."""
     tokenizer = tokenizer_path(queries.PACKING_TOKENIZER)
     pieces = packing.pack_documents(docs, tokenizer, queries.END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", queries.ids_checksum("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
