@@ -23,6 +23,7 @@ _DEFAULT_MIN_SLICE_ROWS = 50_000
 _SLICES_PER_TASK = 4
 _MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_SLICE = 200
+_SAMPLED_ROWS_AT_LIMIT = 32
 
 # Spark cuts a file no finer than the first size, and a Parquet row group, which cannot be cut
 # at all, is seldom larger than the second.
@@ -50,7 +51,7 @@ def tasks_for(rows: DataFrame) -> int:
     Adaptive execution goes by bytes alone and would merge such work into too few tasks.
     """
     spark = rows.sparkSession
-    by_size = 0 if rows.isStreaming else estimated_bytes(rows) // _MIN_SPLIT_BYTES
+    by_size = estimated_bytes(rows) // _MIN_SPLIT_BYTES
     return max(min(by_size, task_count(spark)), spark.sparkContext.defaultParallelism)
 
 
@@ -66,10 +67,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     if not is_small(rows):
         return False
-    in_memory = rows.agg(F.sum(_memory_bytes(F.struct("*"), rows.schema))).first()[0]
+    in_memory = rows.coalesce(1).agg(F.sum(_memory_bytes(F.struct("*"), rows.schema))).first()[0]
     return (in_memory or 0) <= _broadcast_limit(rows.sparkSession)
 
 
+def _is_plain_table(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().analyzed().children().isEmpty()
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
@@ -98,6 +103,8 @@ def range_cuts(rows: DataFrame, key: str, n_ranges: int) -> list[int]:
 
     They come from a sample whose size depends only on the number of ranges.
     """
+    if n_ranges < 2:
+        return []
     rate = min(1.0, _SAMPLED_ROWS_PER_SLICE * n_ranges / max(rows.count(), 1))
     sample = rows.select(key).dropna().sample(rate, seed=0).toArrow()[key].sort()
     places = {len(sample) * index // n_ranges for index in range(n_ranges)} - {0}
@@ -179,7 +186,7 @@ def join_by_group(
     """
     # A missing setting must show on the first small input, not once the lookup has grown.
     shared_folder(rows.sparkSession)
-    if not is_small(lookup):
+    if not _is_plain_table(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), by, how)
@@ -199,8 +206,15 @@ def split_by_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``max_rows`` rows, and all others or None if there are none.
 
-    Sizes are counted exactly, so each group of the first table may be gathered in one task.
+    Each group of the first table may be gathered in one task. Sizes are counted exactly, unless
+    a thin sample shows that no group comes near the limit.
     """
+    shared_folder(rows.sparkSession)
+    if max_rows > _SAMPLED_ROWS_AT_LIMIT:
+        sample = rows.select(*by).sample(_SAMPLED_ROWS_AT_LIMIT / max_rows, seed=0)
+        sampled = sample.groupBy(*by).agg(F.count("*").alias("_size"))
+        if sampled.where(F.col("_size") > _SAMPLED_ROWS_AT_LIMIT / 4).isEmpty():
+            return rows, None
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
     large = sizes.where(F.col("_size") > max_rows).drop("_size")
     if large.isEmpty():

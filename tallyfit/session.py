@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,8 +28,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs in a single process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def run_together[T](
@@ -36,8 +37,9 @@ def run_together[T](
 ) -> list[T]:
     """Run independent steps at the same time, so that small jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(at_most or len(steps)) as pool:
-        # Each step gets its own copy of the caller's job group and other local properties.
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        # Each step gets its own copy of the caller's job group, local properties and scratch scope.
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        started = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in started]
 
 

@@ -1,7 +1,8 @@
 """File operations on any store that Spark can reach, through Hadoop's file system API."""
 
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from posixpath import dirname, join
 
@@ -39,6 +40,25 @@ class Files:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def hidden_below(self, folder: str) -> Iterator[str]:
+        """The paths of the folders and non-empty files below a folder that Spark passes over."""
+        level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        while self._fs.globStatus(self._path(join(level, "*"))):
+            entries = self._fs.globStatus(self._path(join(level, "{.*,_*,*._COPYING_}")))
+            for entry in (entries[index] for index in range(len(entries))):
+                is_partition = re.match("_.*=", entry.getPath().getName())
+                if not is_partition and (entry.isDirectory() or entry.getLen()):
+                    yield entry.getPath().toUri().getPath()
+            level = join(level, "*")
+
+    def total_bytes(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str) -> str:
+        """The contents of a small file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def create_folder(self, path: str) -> "OwnFolder":
         """Create a folder that must be new, and return the only handle that can remove it."""
         if self.exists(path):

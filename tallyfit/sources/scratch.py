@@ -1,8 +1,10 @@
 """Intermediate results that survive the loss of executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from posixpath import join
@@ -20,7 +22,8 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine falls back to a temporary folder.
+    Only a session that runs on a single machine falls back to a temporary folder, which lasts until
+    the application ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -28,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfit-"))
+    temporary = tempfile.mkdtemp(prefix="tallyfit-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -51,20 +56,26 @@ def new_scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders created inside a block at its end, as an endless job must."""
+    """Remove the scratch folders created inside a block, or a decorated job, at its end."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once into a scratch folder and return them read back.
 
-    This cuts the lineage like a checkpoint, and also tells the optimizer the true size.
+    This cuts the lineage like a checkpoint, and also tells the optimizer the true size. A filter
+    on the columns ``partition_by`` opens only the files that it needs.
     """
-    folder = new_scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, new_scratch_folder(rows.sparkSession), *partition_by)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what one step of a loop returns, and remove the scratch tables that led to it."""
+    folder = new_scratch_folder(spark)
+    with scratch_scope():
+        return _store(step(), folder)
 
 
 @contextmanager
@@ -75,3 +86,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

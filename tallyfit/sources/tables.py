@@ -1,9 +1,11 @@
 """The input tables and their declared schemas, so that no job pays for schema inference."""
 
+import json
 from collections.abc import Sequence
 from posixpath import join, split
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfit.sources.files import Files
 
@@ -56,6 +58,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, name, table_path(data_dir, name))
 
 
+def describe_files(spark: SparkSession, paths: Paths) -> str:
+    """The paths, and a fingerprint that changes with the name, size or time of any file in them."""
+    files = spark.read.format("binaryFile").load(as_list(paths), recursiveFileLookup=True)
+    fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    n_files, value = files.agg(F.count("*"), F.hex(fingerprint)).first()
+    addresses = [Files(spark, path).uri(path) for path in as_list(paths)]
+    return json.dumps({"paths": addresses, "n_files": n_files, "fingerprint": value})
+
+
 def stream_files(
     spark: SparkSession, name: str, path: str, bytes_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -75,3 +76,18 @@ def assert_matches_sql(result, sql, data_dir):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_read(spark, action):
+    """Run an action, and return its result and how many input rows its tasks read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counting rows")
+    try:
+        result = action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return result, sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
