@@ -50,9 +50,6 @@ def pair_occurrences(
     baskets: DataFrame, keep: Sequence[str] = (), tile_width: int = TILE_WIDTH
 ) -> DataFrame:
     """Rows of ``keep``, ``item_a``, ``item_b`` and ``n`` that add up to each pair's occurrences."""
-    if baskets.isStreaming:
-        # Two branches would each need their own copy of any state kept further upstream.
-        return _tiled_pairs(baskets, keep, tile_width)
     return _routed_pairs(baskets, keep, tile_width, F.size("items") > _NARROW_ITEMS)
 
 

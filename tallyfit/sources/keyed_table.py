@@ -2,23 +2,41 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from posixpath import join
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfit.sources.versions import Version, VersionedFolder
+from tallyfit.operators.skew import join_by_group
+from tallyfit.sources.scratch import materialize
+from tallyfit.sources.versions import VersionedFolder
 
 _CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_MERGED_SINCE = "since-"
+
+_PAGE_ROWS = 2_000
+# A lookup of more groups than this would touch most pages, so it scans instead of seeking.
+_MAX_SOUGHT = 1_000
+
+
+class _Layer(NamedTuple):
+    """The newest rows of all keys that changed in the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
 
 
 class KeyedTable:
     """The stored result of a stream or of an incremental load.
 
-    A version holds only the rows that changed, so an update costs what it changes. Every
-    ``snapshot_every`` versions the whole table is written out, which bounds what a reader merges.
+    An update costs what it changes. A version holds only the changed rows. Files are sorted by a
+    hash of the key columns ``seek_by``, by default all, so a lookup skips the Parquet pages of
+    other keys. Whenever a reader would have to merge more than ``max_layers``, the newest layers
+    are merged, and an older one joins them only once they have reached half its size.
     """
 
     def __init__(
@@ -27,12 +45,15 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        snapshot_every: int = 16,
+        seek_by: Sequence[str] | None = None,
+        max_layers: int = 16,
     ) -> None:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
+        self._stored_schema = f"{schema}, _hash int"
         self._key = list(key)
-        self._snapshot_every = snapshot_every
+        self._seek_by = list(seek_by or key)
+        self._max_layers = max_layers
         self._versions = VersionedFolder(spark, path)
 
     def next_version(self) -> int:
@@ -40,49 +61,79 @@ class KeyedTable:
         return self._versions.next_number()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns agree with a row of ``matching``."""
+        """The current rows, or only those whose key columns agree with a row of ``matching``.
+
+        ``matching`` must have at least the columns ``seek_by``.
+        """
         return self._merge(self._layers(), matching)
 
+    def newest_changes(self) -> DataFrame:
+        """The rows that the newest version inserted or replaced."""
+        number, folder = self._versions.current()
+        return self._merge([_Layer(number, number, join(folder, _CHANGES))])
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, at most one per key, as one new version."""
-        layers = self._layers()
+        earlier = self._layers()
         version = self.next_version() if version is None else version
-        compact = len(layers) >= self._snapshot_every
+        compact = len(earlier) >= self._max_layers
         with self._versions.publish(version) as folder:
-            changes = Version(version, join(folder, _CHANGES))
-            rows.select(self._typed_columns()).write.parquet(changes.path)
+            changes = _Layer(version, version, join(folder, _CHANGES))
+            self._write(rows, changes.path)
             if compact:
-                self._merge([changes, *layers]).write.parquet(join(folder, _SNAPSHOT))
+                due = self._due_for_merging([changes, *earlier])
+                self._write(self._merge(due), join(folder, f"{_MERGED_SINCE}{due[-1].first}"))
         if compact:
             # The layers just merged stay for one more period, for readers that are under way.
-            self._versions.discard_before(layers[-1].number)
+            self._versions.discard_except({version, *(layer.last for layer in earlier)})
+
+    def _typed(self, names: Sequence[str]) -> list[Column]:
+        return [F.col(name).cast(self._schema[name].dataType) for name in names]
 
-    def _typed_columns(self) -> list:
-        return [F.col(field.name).cast(field.dataType) for field in self._schema]
+    def _write(self, rows: DataFrame, path: str) -> None:
+        typed = rows.select(self._typed(self._schema.names))
+        ordered = typed.withColumn("_hash", F.hash(*self._seek_by)).sortWithinPartitions("_hash")
+        ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
-    def _layers(self) -> list[Version]:
-        """The changes since the latest snapshot, newest first, and then that snapshot."""
+    def _layers(self) -> list[_Layer]:
+        """The fewest layers that cover all versions, newest first."""
         layers = []
         for number, folder in self._versions.newest_first():
-            if self._versions.files.exists(join(folder, _SNAPSHOT)):
-                return [*layers, Version(number, join(folder, _SNAPSHOT))]
-            layers.append(Version(number, join(folder, _CHANGES)))
+            if layers and number >= layers[-1].first:
+                continue
+            names = self._versions.files.names(folder)
+            merged = next((name for name in names if name.startswith(_MERGED_SINCE)), None)
+            first = int(merged.removeprefix(_MERGED_SINCE)) if merged else number
+            layers.append(_Layer(first, number, join(folder, merged or _CHANGES)))
         return layers
 
-    def _merge(self, layers: list[Version], matching: DataFrame | None = None) -> DataFrame:
+    def _due_for_merging(self, layers: list[_Layer]) -> list[_Layer]:
+        sizes = [self._versions.files.total_bytes(layer.path) for layer in layers]
+        newer = list(accumulate(sizes, initial=0))
+        caught_up = [index for index, size in enumerate(sizes) if size <= 2 * newer[index]]
+        return layers[: max([1, *caught_up]) + 1]
+
+    def _merge(self, layers: list[_Layer], matching: DataFrame | None = None) -> DataFrame:
         if not layers:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(0).select(nulls).limit(0)
-        reader = self._spark.read.schema(self._schema)
+        reader = self._spark.read.schema(self._stored_schema)
         rows = reduce(
             DataFrame.union,
-            (reader.parquet(path).withColumn("_version", F.lit(number)) for number, path in layers),
+            (reader.parquet(path).withColumn("_version", F.lit(last)) for _, last, path in layers),
         )
         if matching is not None:
-            shared = [name for name in self._key if name in matching.columns]
-            wanted = matching.select(shared).distinct()
-            rows = rows.join(wanted, [rows[k].eqNullSafe(wanted[k]) for k in shared], "left_semi")
+            rows = self._matching(rows, matching)
         if len(layers) == 1:
-            return rows.drop("_version")
+            return rows.select(self._schema.names)
         newest = F.max_by(F.struct(*self._schema.names), "_version").alias("_row")
         return rows.groupBy(self._key).agg(newest).select("_row.*")
+
+    def _matching(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        shared = [name for name in self._key if name in matching.columns]
+        wanted = materialize(matching.select(self._typed(shared)).distinct())
+        hashes = wanted.select(F.hash(*self._seek_by)).distinct().take(_MAX_SOUGHT + 1)
+        if len(hashes) <= _MAX_SOUGHT:
+            listed = ", ".join(str(value) for (value,) in hashes)
+            rows = rows.where(f"_hash IN ({listed or 'NULL'})")
+        return join_by_group(rows, wanted, shared, self._key[-1], "left_semi")

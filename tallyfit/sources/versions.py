@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from tallyfit.sources.files import Files, OwnFolder
 
 _MARKER = "_FINISHED"
+_INPUTS = "inputs.json"
 _VERSION_NAME = re.compile(r"v(\d+)(-retry\d+)?")
 
 
@@ -60,9 +61,9 @@ class VersionedFolder:
         self.files.touch(join(folder.path, _MARKER))
         self._written[number] = folder
 
-    def discard_before(self, number: int) -> None:
-        """Remove the older versions that this object wrote. Those of earlier runs stay."""
-        for old in [written for written in self._written if written < number]:
+    def discard_except(self, numbers: set[int]) -> None:
+        """Remove the other versions that this object wrote. Those of earlier runs stay."""
+        for old in self._written.keys() - numbers:
             self._written.pop(old).remove()
 
 
@@ -76,6 +77,22 @@ def new_output(spark: SparkSession, output: str, replace: bool = False) -> Itera
         yield folder
 
 
+def resumable_folder(spark: SparkSession, root: str, inputs: str, replace: bool = False) -> str:
+    """The folder with the work done so far on the described ``inputs``.
+
+    Work on other inputs is refused. With ``replace`` a new, empty folder takes its place.
+    """
+    attempts = VersionedFolder(spark, root)
+    current = attempts.current()
+    if current is None or replace:
+        with attempts.publish() as folder:
+            attempts.files.write_text(join(folder, _INPUTS), inputs)
+        return folder
+    if attempts.files.read_text(join(current.path, _INPUTS)) != inputs:
+        raise FileExistsError(f"{root} holds work on other input; replace it or name a new folder")
+    return current.path
+
+
 def current_output(spark: SparkSession, output: str) -> str:
     """The folder with the latest finished result of a job."""
     current = VersionedFolder(spark, output).current()

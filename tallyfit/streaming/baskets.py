@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyfit.operators import pairs, transactions
 from tallyfit.operators.pair_search import pair_order
 from tallyfit.operators.ranking import top_per_group
+from tallyfit.sources.keyed_table import KeyedTable
+from tallyfit.sources.scratch import materialize
 from tallyfit.streaming.deliveries import drop_redeliveries
 from tallyfit.streaming.job import StreamJob, keep_current, result_table
 
@@ -43,16 +45,24 @@ def ingest_transactions(lines: DataFrame, folder: str) -> StreamJob:
 
 
 def daily_top_pair(lines: DataFrame, folder: str) -> StreamJob:
-    """Keep each day's most frequent pair. Lines without a time are skipped."""
+    """Keep each day's most frequent pair. Lines without a time are skipped.
+
+    The job also stores every day's pair counts, of which a batch reads only those of its own days.
+    """
     schema = "log_date date, item_a string, item_b string, n bigint"
-    table = result_table(lines, folder, schema, key=["log_date"])
-    dated = lines.select("line_id", F.to_date("logged_at").alias("log_date"), "line")
-    new_lines = drop_redeliveries(dated.dropna(subset="log_date"), "line_id")
-    counts = pairs.count_pairs(transactions.parse_transactions(new_lines), ["log_date"])
+    day, pair = ["log_date"], ["log_date", "item_a", "item_b"]
+    table = result_table(lines, folder, schema, key=day)
+    totals = KeyedTable(lines.sparkSession, join(folder, "pairs"), schema, pair, seek_by=day)
 
-    def winners(changed_counts: DataFrame, number: int) -> DataFrame:
+    def winners(batch: DataFrame, number: int) -> DataFrame:
+        baskets = materialize(transactions.parse_transactions(batch).select("log_date", "items"))
+        if number >= totals.next_version():
+            added = pairs.count_pairs(baskets, day)
+            totals.upsert(pairs.add_up(added.unionByName(totals.read(matching=added)), day), number)
         # Counts only rise, so a day's winner is the stored one or a pair that has just changed.
-        contenders = changed_counts.unionByName(table.read())
-        return top_per_group(contenders, ["log_date"], pair_order(), 1)
+        contenders = totals.newest_changes().unionByName(table.read(matching=baskets))
+        return top_per_group(contenders, day, pair_order(), 1)
 
-    return keep_current(counts, folder, table, winners)
+    dated = lines.select("line_id", F.to_date("logged_at").alias("log_date"), "line")
+    new_lines = drop_redeliveries(dated.dropna(subset="log_date"), "line_id")
+    return keep_current(new_lines, folder, table, winners)

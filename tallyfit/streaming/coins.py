@@ -22,8 +22,8 @@ def selection_rates(tosses: DataFrame, folder: str) -> StreamJob:
     A lowest rate can rise again, so the job also stores each coin's rate, and works out every
     series with a new toss afresh from its coins.
     """
-    coin_key = ["series_id", "coin_id"]
-    coin_table = KeyedTable(tosses.sparkSession, join(folder, "coins"), _COIN_SCHEMA, coin_key)
+    spark, coin_key = tosses.sparkSession, ["series_id", "coin_id"]
+    coin_table = KeyedTable(spark, join(folder, "coins"), _COIN_SCHEMA, coin_key, ["series_id"])
 
     def changed_series(batch: DataFrame, number: int) -> DataFrame:
         changed_coins = materialize(batch)

@@ -10,7 +10,7 @@ from tallyfit.sources import scratch
 from tallyfit.sources.count_files import merge_parts, read_counts, write_counts
 from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.versions import current_output, new_output
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_read
 
 COUNTS = "key string, n bigint"
 
@@ -39,9 +39,9 @@ def test_a_failed_replacement_leaves_the_previous_result_current(spark, tmp_path
     assert current_output(spark, output) == second != failed
 
 
-def test_keyed_table_keeps_the_newest_row_per_key_across_snapshots(spark, tmp_path):
+def test_keyed_table_keeps_the_newest_row_per_key_across_merges(spark, tmp_path):
     def opened():
-        return KeyedTable(spark, str(tmp_path), COUNTS, ["key"], snapshot_every=2)
+        return KeyedTable(spark, str(tmp_path), COUNTS, ["key"], max_layers=2)
 
     assert opened().read().collect() == []
     opened().upsert(frame(spark, [("old", 0)], COUNTS))
@@ -58,6 +58,19 @@ def test_keyed_table_keeps_the_newest_row_per_key_across_snapshots(spark, tmp_pa
     assert sorted(int(path.name[1:]) for path in tmp_path.iterdir()) == [0, 4, 5, 6, 7]
 
 
+def test_a_small_update_neither_reads_nor_rewrites_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], max_layers=2)
+    table.upsert(spark.range(1_000_000).selectExpr("string(id) AS key", "id AS n"))
+
+    def count_up():
+        for _ in range(3):
+            known = table.read(matching=frame(spark, [("77",)], "key string"))
+            table.upsert(known.selectExpr("key", "n + 1 AS n"))
+
+    assert 0 < rows_read(spark, count_up)[1] < 100_000
+    assert_same_rows(table.read().where("key IN ('77', '78')"), [("77", 80), ("78", 78)])
+
+
 def test_any_key_survives_a_count_file(spark, tmp_path):
     keys = ["", " ", '"', '"a"', "\\", "\\n", "[x]", "a\tb", "a\r\nb", "\x00\x7f", "é😀"]
     keys += ["\N{LINE SEPARATOR}", "\N{BYTE ORDER MARK}"]
