@@ -24,7 +24,7 @@ def is_finite(*names: str) -> Column:
     return reduce(operator.and_, (F.abs(name) < math.inf for name in names))
 
 
-def is_finite_vector(vector: Column | str, length: int) -> Column:
+def is_finite_vector(vector: Column | str, length: Column | int) -> Column:
     """True where an array is exactly ``length`` finite numbers; a null element gives null."""
     tests = (~F.array_contains(vector, value) for value in (math.nan, math.inf, -math.inf))
     return reduce(operator.and_, tests, F.size(vector) == length)

@@ -17,6 +17,8 @@ Vector = Sequence[float]
 
 # Below this many groups, a plain loop over each beats one array operation over all of them.
 _MIN_GROUPS_ABREAST = 24
+# A plain loop over this many examples takes about as long as one search with NumPy.
+_LOOP_STEPS = 128
 
 PROGRESS_TYPE = (
     "struct<weights: array<double>, n_updates: bigint, n_epochs: int, converged: boolean,"
@@ -52,8 +54,22 @@ def visiting_keys(ids: np.ndarray, epoch: np.ndarray | int, seed: int | None) ->
     return (keys ^ keys >> 31).view(np.int64)
 
 
-def corrections(weights: Vector, steps: Iterable[Vector]) -> Iterator[tuple[int, Vector]]:
-    """Visit the steps once; at each mistake, yield its position and the corrected weights."""
+def corrections(weights: Vector, steps: np.ndarray) -> Iterator[tuple[int, Vector]]:
+    """Visit the steps once; at each mistake, yield its position and the corrected weights.
+
+    A plain loop runs while mistakes are frequent. Once it finds none, NumPy seeks the next one.
+    """
+    start = 0
+    while start < steps.shape[1]:
+        before, some = weights, zip(*steps[:, start : start + _LOOP_STEPS].tolist())
+        for position, weights in _loop(weights, some):
+            yield start + position, weights
+        start += _LOOP_STEPS
+        if weights is before:
+            start = _next_mistake(weights, steps, start)
+
+
+def _loop(weights: Vector, steps: Iterable[Vector]) -> Iterator[tuple[int, Vector]]:
     if len(weights) == 3:
         # Points in the plane are the usual case, and run several times faster spelled out.
         w0, w1, w2 = weights
@@ -68,6 +84,18 @@ def corrections(weights: Vector, steps: Iterable[Vector]) -> Iterator[tuple[int,
             yield position, weights
 
 
+def _next_mistake(weights: Vector, steps: np.ndarray, start: int) -> int:
+    """Search ever larger blocks, adding up from left to right exactly as the loop does."""
+    size = 8 * _LOOP_STEPS
+    while start < steps.shape[1]:
+        block = steps[:, start : start + size]
+        is_right = reduce(operator.add, map(operator.mul, weights, block)) > 0.0
+        if not is_right.all():
+            return start + int(is_right.argmin())
+        start, size = start + size, 2 * size
+    return start
+
+
 def advance(
     progress: Progress,
     ids: np.ndarray,
@@ -92,8 +120,8 @@ def advance(
             order = keys.argsort()
             if cursor is not None:
                 order = order[keys[order] > cursor]
-            features = [memoryview(feature) for feature in steps.take(order, axis=1)]
-        for position, weights in corrections(weights, zip(*features)):
+            in_order = steps.take(order, axis=1)
+        for position, weights in corrections(weights, in_order):
             n_updates, corrected = n_updates + 1, True
             if max_turn and not _angle(origin, weights) < max_turn:
                 reached = int(keys[order[position]])

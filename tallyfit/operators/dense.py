@@ -1,159 +1,111 @@
-"""Whole-table classifiers for examples whose features are one array column.
+"""Whole-table least-squares classifiers for examples whose ``features`` are one array column.
 
-Each pass multiplies blocks of rows with NumPy inside the tasks and lets Spark add up the
-results. What comes back is a few matrices of the size of the model, however large the table.
-All weight vectors begin with the bias, which the feature arrays do not hold.
+Each pass works on blocks of rows with NumPy inside the tasks and lets Spark merge the results.
+What comes back is of the size of the model, however large the table. All weight vectors begin with
+the bias, which the feature arrays do not hold.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.linear import FIT_TOLERANCE
-from tallyfit.functions.normal_equations import as_matrix, matrix_times, pseudo_inverse
-from tallyfit.sources.scratch import cached
+from tallyfit.functions import factors
+from tallyfit.functions.linear import FIT_TOLERANCE, with_bias
+from tallyfit.operators.least_squares import combine_factors, merge_factors
+from tallyfit.sources.scratch import materialize
 
-# The multiples of a correction that one pass of the separator tries out.
-_STEP_SIZES = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
+# Classifying holds about this many weights, and this many scores, in a task at a time.
+_VALUES_AT_ONCE = 4_000_000
 
-# The half-widths of the bands around a boundary that one pass of the refinement tries out.
-_BAND_WIDTHS = (0.04, 0.12, 0.35, 1.0)
 
-
-class Band(NamedTuple):
-    """The examples whose margin ``y * score`` under ``weights`` lies between two limits."""
-
-    weights: np.ndarray
-    low: float = -math.inf
-    high: float = math.inf
-
-
-class BandSums(NamedTuple):
-    """The mistakes of a band's weights on all examples, and the sums over those in the band."""
-
-    weights: np.ndarray
-    n_wrong: int
-    n: int
-    target: np.ndarray
-    gram: np.ndarray
-
-    def squared_error(self) -> float:
-        """The sum of ``(score - y)^2`` over the band."""
-        return self.n + self.weights @ (self.gram @ self.weights - 2 * self.target)
-
-    def correction(self) -> np.ndarray:
-        """The shortest change that turns the weights into a least-squares fit of the band."""
-        return pseudo_inverse(self.gram, self.n) @ (self.target - self.gram @ self.weights)
-
-
-def sum_bands(examples: DataFrame, bands: Sequence[Band], tolerance: float = 0.0) -> list[BandSums]:
-    """Measure several bands of a table of ``features`` and ``y`` in one pass."""
-    width = len(bands[0].weights)
-    shape = (len(bands), 2 + width + width * width)
-    limits = [tuple(band) for band in bands]
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            y = batch["y"].to_numpy()[:, None]
-            signed = np.hstack([y, y * as_matrix(batch["features"], width - 1)])
-            for cells, (weights, low, high) in zip(sums, limits):
-                margins = signed @ weights
-                inside = signed[(low < margins) & (margins < high)]
-                counts = [np.count_nonzero(~(margins > tolerance)), len(inside)]
-                cells += np.concatenate([counts, inside.sum(axis=0), (inside.T @ inside).ravel()])
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
-
-    partial = examples.select("features", "y").mapInArrow(sum_partition, "cell long, value double")
-    totals = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    return [
-        BandSums(band.weights, int(row[0]), int(row[1]), *_vector_and_matrix(row[2:], width))
-        for band, row in zip(bands, totals["value"].to_numpy().reshape(shape))
-    ]
+def commonest_length(vectors: DataFrame) -> int:
+    """The length that most ``features`` have, the smallest of equally common ones; 0 if none."""
+    lengths = vectors.groupBy(F.size("features").alias("length")).count()
+    commonest = lengths.orderBy(F.desc("count"), "length").first()
+    return commonest.length if commonest else 0
 
 
 def fit_least_squares(examples: DataFrame, length: int) -> tuple[np.ndarray, int]:
     """The shortest least-squares weights for ``length`` features, and the number of examples."""
-    (everything,) = sum_bands(examples, [Band(np.zeros(length + 1))])
-    return everything.correction(), everything.n
+    factor, n_train = _factor(examples, length, F.col("y"))
+    return factors.shortest_solution(factor[:, :-1], factor[:, -1]), n_train
+
+
+def score(weights: np.ndarray) -> Column:
+    """The score of a row's ``features`` under one weight vector of any length."""
+    return factors.matrix_times(np.atleast_2d(weights), _design())[0]
 
 
 def fit_one_vs_rest(examples: DataFrame, length: int, label: str = "label") -> DataFrame:
     """Per class: ``n_class`` and the least-squares ``weights`` that tell it from all others.
 
-    All classes share one matrix X'X, and a class's right-hand side is twice the sum of its own
+    In coordinates that make the features orthonormal, a class's fit is twice the sum of its own
     rows less the sum of all rows. So the work does not multiply with the number of classes.
     """
-    (everything,) = sum_bands(examples.withColumn("y", F.lit(1.0)), [Band(np.zeros(length + 1))])
-    feature_sums = ", ".join(f"sum(double(features[{index}]))" for index in range(length))
-    classes = examples.groupBy(label).agg(
-        F.count("*").alias("n_class"), F.expr(f"array(count(*), {feature_sums})").alias("own")
-    )
-    target = F.zip_with("own", F.lit(everything.target), lambda own, total: 2 * own - total)
-    weights = matrix_times(pseudo_inverse(everything.gram, everything.n), target)
-    return classes.select(label, "n_class", weights.alias("weights"))
-
-
-def fit_separator(
-    examples: DataFrame, length: int, target_error: float = 0.002, max_passes: int = 100
-) -> np.ndarray:
-    """Weights that get at most ``target_error`` of separable examples wrong.
-
-    Every pass corrects the weights by a least-squares fit to the examples that are wrong or
-    barely right. This is Newton's method on the squared hinge loss (Keerthi and DeCoste, 2005).
-    Unlike the perceptron it needs few passes however narrow the gap between the classes. On
-    inseparable data it stops once the loss settles, with the weights that made fewest mistakes.
-    """
-    with cached(examples.select("features", "y")) as rows:
-        (current,) = sum_bands(rows, [Band(np.zeros(length + 1), high=1.0)])
-        best, allowed, scale = current, target_error * current.n, 1.0
-        for _ in range(max_passes):
-            correction = current.correction()
-            expected_gain = correction @ current.gram @ correction * scale
-            if best.n_wrong <= allowed or not expected_gain > 1e-6 * current.squared_error():
-                break
-            steps = (current.weights + scale * size * correction for size in _STEP_SIZES)
-            trials = sum_bands(rows, [Band(weights, high=1.0) for weights in steps])
-            best = min(best, *trials, key=_mistakes)
-            successor = min(current, *trials, key=BandSums.squared_error)
-            scale = scale * min(_STEP_SIZES) / max(_STEP_SIZES) if successor is current else 1.0
-            current = successor
-    return best.weights
-
-
-def refine_boundary(
-    examples: DataFrame, start: np.ndarray, min_gain: float = 1e-3, max_passes: int = 20
-) -> np.ndarray:
-    """Lower the mistakes of least-squares weights on noisy labels; never worse than ``start``.
-
-    Mistakes far from the boundary are mostly noise, and correcting them does harm. So every pass
-    refits only the examples in a band around the boundary. The best weights seen are kept, and
-    the search ends once two passes have together lowered the error by ``min_gain`` or less.
+    factor, _ = _factor(examples, length, F.lit(1.0))
+    columns, weights = factors.decompose(factor[:, :-1])
+    orthonormal = F.posexplode(factors.matrix_times(weights.T, _design())).alias("pos", "value")
+    sums = examples.select(label, orthonormal).groupBy(label, "pos")
+    sums = sums.agg(F.count("*").alias("n"), F.sum("value").alias("value"))
+    own = F.sort_array(F.collect_list(F.struct("pos", "value")))["value"]
+    classes = sums.groupBy(label).agg(F.max("n").alias("n_class"), own.alias("own"))
+    fit = F.zip_with("own", F.lit(columns.T @ factor[:, -1]), lambda own, total: 2 * own - total)
+    return classes.select(label, "n_class", factors.matrix_times(weights, fit).alias("weights"))
+
+
+def classify(
+    vectors: DataFrame, models: DataFrame, length: int, values_at_once: int = _VALUES_AT_ONCE
+) -> DataFrame:
+    """Add the ``best_score`` under models of ``label, weights``, and the ``predicted`` label.
+
+    That is the smallest label that scores within ``FIT_TOLERANCE`` of the best. The vectors are not
+    shuffled. Models go to the tasks in blocks of bounded size, with one pass per block.
     """
-    candidates, pocket = [start], []
-    with cached(examples.select("features", "y")) as rows:
-        worthwhile = min_gain * rows.count()
-        for _ in range(max_passes):
-            bands = [Band(weights, -half, half) for weights in candidates for half in _BAND_WIDTHS]
-            trials = sum_bands(rows, bands, FIT_TOLERANCE)
-            leader = min(trials, key=_mistakes)
-            pocket.append(min([*pocket[-1:], leader], key=_mistakes))
-            stalled = len(pocket) > 2 and pocket[-3].n_wrong - pocket[-1].n_wrong <= worthwhile
-            around = [band for band in trials if band.weights is leader.weights and band.n]
-            if stalled or not around:
-                break
-            candidates = [band.weights + band.correction() for band in around]
-    return pocket[-1].weights
-
-
-def _mistakes(sums: BandSums) -> int:
-    return sums.n_wrong
-
-
-def _vector_and_matrix(cells: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return cells[:width], cells[width:].reshape(width, width)
+    n_blocks = max(math.ceil(models.count() * (length + 1) / values_at_once), 1)
+    leaders_type = f"array<struct<score: double, label: {dict(models.dtypes)['label']}>>"
+    rows = vectors.withColumn("_leaders", F.array().cast(leaders_type))
+    for number in range(n_blocks):
+        block = models.where(F.pmod(F.xxhash64("label"), F.lit(n_blocks)) == number).toArrow()
+        if len(block):
+            leaders = F.concat("_leaders", _leaders(block, length, leaders_type))
+            rows = (materialize(rows) if number else rows).withColumn("_leaders", leaders)
+    close = F.filter("_leaders", lambda leader: leader.score >= F.col("best_score") - FIT_TOLERANCE)
+    scored = rows.withColumn("best_score", F.array_max("_leaders.score"))
+    return scored.withColumn("predicted", F.array_min(close["label"])).drop("_leaders")
+
+
+def _design() -> Column:
+    return with_bias(F.col("features").cast("array<double>"))
+
+
+def _factor(examples: DataFrame, length: int, label: Column) -> tuple[np.ndarray, int]:
+    row = F.array_append(_design(), label).alias("factor")
+    rows = examples.select(F.lit(1).cast("bigint").alias("n_train"), row)
+    merged = merge_factors(combine_factors(rows, length + 1, []), length + 1, []).toArrow()
+    factor = factors.as_matrix(merged["factor"].combine_chunks(), length + 2)
+    (square,) = factors.as_squares(factor, np.array([len(factor)]))
+    return square, sum(merged["n_train"].to_pylist())
+
+
+def _leaders(models: pa.Table, length: int, leaders_type: str) -> Column:
+    """Per row, the scores and labels of the models that are best or as good as best."""
+    labels = models["label"].combine_chunks()
+    weights = factors.as_matrix(models["weights"].combine_chunks(), length + 1)
+    step = max(_VALUES_AT_ONCE // len(labels), 1)
+
+    def of_some(vectors: pa.Array) -> pa.Array:
+        scores = factors.limited(factors.as_matrix(vectors, length + 1)) @ weights.T
+        is_close = scores >= scores.max(axis=1, keepdims=True) - FIT_TOLERANCE
+        fields = [pa.array(scores[is_close]), labels.take(np.nonzero(is_close)[1])]
+        offsets = np.append(0, is_close.sum(axis=1).cumsum()).astype(np.int32)
+        leaders = pa.StructArray.from_arrays(fields, ["score", "label"])
+        return pa.ListArray.from_arrays(offsets, leaders)
+
+    def of_all(vectors: pa.Array) -> pa.Array:
+        starts = range(0, len(vectors), step)
+        return pa.concat_arrays([of_some(vectors.slice(start, step)) for start in starts])
+
+    return F.arrow_udf(of_all, leaders_type)(_design())

@@ -1,59 +1,67 @@
-"""Least-squares classifiers with few features, for a whole table or for each of many groups.
+"""Least-squares classifiers, for a whole table or for each of many groups.
 
-A fit needs only sums of products of the features and the label. Spark adds those up before the
-shuffle, so a group's size does not matter, and Python sees one small row per group.
+A fit needs only a small square factor of its rows (see ``tallyfit.functions.factors``). Like a sum,
+a factor is reduced in every task before the shuffle and merged after it, so a large group
+contributes one small row per task and is never gathered anywhere.
 """
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions import linear
-from tallyfit.functions.normal_equations import shortest_solution
+from tallyfit.functions.factors import as_matrix, as_vectors, shrink, solve_factor
 
+# A task merges its rows whenever they fill this much, and keeps up to a quarter for the next time.
+_BUFFER_BYTES = 8 << 20
 
-def sum_products(
+
+def factorise(
     examples: DataFrame, design: Sequence[Column], by: Sequence[str] = (), label: str = "y"
 ) -> DataFrame:
-    """Per group, ``n_train`` and the sums that determine its fit. Also works on a stream."""
-    width = len(design)
-    features = (feature.alias(f"_x{index}") for index, feature in enumerate(design))
-    terms = examples.select(*by, *features, F.col(label).alias("_y"))
-    sums = [F.expr(f"sum({a} * {b}) AS {a}{b}") for a, b in _gram(width) + _target(width)]
-    return terms.groupBy(*by).agg(F.count("*").alias("n_train"), *sums)
+    """Per group that has rows, ``n_train`` and the flattened ``factor`` that determines its fit."""
+    row = F.array(*design, label).cast("array<double>").alias("factor")
+    rows = examples.select(*by, F.lit(1).cast("bigint").alias("n_train"), row)
+    return merge_factors(combine_factors(rows, len(design), by), len(design), by)
+
+
+def combine_factors(factors: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
+    """Merge the factors of a group that meet within a task, without a shuffle."""
+    return factors.mapInArrow(partial(_merge_batches, width, by, False), factors.schema)
 
 
-def add_sums(sums: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
-    """Pool the ``sum_products`` of several sets of rows into those of their union."""
-    names = ["n_train", *(a + b for a, b in _gram(width) + _target(width))]
-    return sums.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
+def merge_factors(factors: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
+    """Pool factors of ``width`` features to one per group. All other columns are added up."""
+    together = factors.repartition(*by).sortWithinPartitions(*by) if by else factors.repartition(1)
+    return together.mapInArrow(partial(_merge_batches, width, by, True), factors.schema)
 
 
-def fitted_weights(width: int, prefix: str = "w") -> list[Column]:
-    """Weight columns for a row of ``sum_products``, using only its first ``width`` features.
+def fitted_weights(width: int, n_used: int | None = None, prefix: str = "w") -> list[Column]:
+    """Weight columns for a row of ``factorise``, optionally using only its first features.
 
     Where several weight vectors fit equally well, as with dependent features or too few rows,
     this is the shortest of them.
     """
-    gram = F.array([a + b for a, b in _gram(width)])
-    target = F.array([a + b for a, b in _target(width)])
-    solution = shortest_solution(gram, target, F.col("n_train"), width)
-    names = linear.weight_names(width, prefix)
+    names = linear.weight_names(n_used or width, prefix)
+    solution = solve_factor(F.col("factor"), width, len(names))
     return [solution[index].alias(name) for index, name in enumerate(names)]
 
 
-def solve(sums: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
-    """Turn ``sum_products`` into models: ``by``, ``n_train`` and the weight columns."""
-    return sums.where(F.col("n_train") > 0).select(*by, "n_train", *fitted_weights(width))
+def solve(factors: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
+    """Turn factors into models: ``by``, ``n_train`` and the weight columns."""
+    return factors.select(*by, "n_train", *fitted_weights(width))
 
 
 def fit_least_squares(
     examples: DataFrame, design: Sequence[Column], by: Sequence[str] = (), label: str = "y"
 ) -> DataFrame:
     """One model per group that minimises the squared differences of scores and labels."""
-    return solve(sum_products(examples, design, by, label), len(design), by)
+    return solve(factorise(examples, design, by, label), len(design), by)
 
 
 def denoise_weights(models: DataFrame, width: int) -> DataFrame:
@@ -62,9 +70,42 @@ def denoise_weights(models: DataFrame, width: int) -> DataFrame:
     return models.withColumns({name: linear.denoise(F.col(name)) for name in names})
 
 
-def _gram(width: int) -> list[tuple[str, str]]:
-    return list(combinations_with_replacement([f"_x{index}" for index in range(width)], 2))
+def _merge_batches(
+    width: int, by: Sequence[str], is_sorted: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge in bounded memory, holding back the groups that are likely to go on.
 
-
-def _target(width: int) -> list[tuple[str, str]]:
-    return [(f"_x{index}", "_y") for index in range(width)]
+    In sorted rows that is the last group, so each comes out once. Otherwise it is the largest.
+    """
+    n_held = 1 if is_sorted else max(_BUFFER_BYTES // (32 * (width + 1) ** 2), 1)
+    pending, n_bytes = [], 0
+    for batch in batches:
+        pending.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes > _BUFFER_BYTES:
+            merged = _merge(pa.concat_batches(pending), width, by)
+            merged = merged if is_sorted else merged.sort_by("n_train")
+            yield merged[:-n_held]
+            pending, n_bytes = [merged[-n_held:]], 0
+    if pending:
+        yield _merge(pa.concat_batches(pending), width, by)
+
+
+def _merge(rows: pa.RecordBatch, width: int, by: Sequence[str]) -> pa.RecordBatch:
+    """One row per group, in the order in which the groups first occur."""
+    group = np.zeros(len(rows), np.int64)
+    for name in by:
+        group = _codes(pa.array(group * len(rows) + _codes(rows[name])))
+    order = np.argsort(group, kind="stable")
+    rows, starts = rows.take(order), np.flatnonzero(np.diff(group[order], prepend=-1))
+
+    heights = np.add.reduceat(rows["factor"].value_lengths().to_numpy() // (width + 1), starts)
+    merged = {name: rows[name].take(starts) for name in by}
+    merged["factor"] = as_vectors(*shrink(as_matrix(rows["factor"], width + 1), heights))
+    for name in set(rows.column_names) - set(merged):
+        merged[name] = np.add.reduceat(rows[name].to_numpy(), starts)
+    return pa.record_batch({name: merged[name] for name in rows.column_names}).cast(rows.schema)
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return pc.dictionary_encode(values, null_encoding="encode").indices.to_numpy().astype(np.int64)

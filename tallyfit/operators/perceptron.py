@@ -5,25 +5,34 @@ instead. For each stretch the whole cluster screens out the examples that lie so
 side that they stay right while the weights turn by a small angle, and one task replays a bounded
 number of the remaining, doubtful ones. The skipped examples would have changed nothing, so the
 weights are the same to the last bit. When a line nearly separates the group, its doubtful
-examples soon fit in one task and a single stretch covers many epochs.
+examples soon fit in one task and a single stretch covers many epochs. When they do not, the rest of
+the epoch is stored in visiting order and each stretch reads only its own part, so an epoch costs a
+constant number of passes however large the group.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions import linear
 from tallyfit.functions import perceptron_rule as rule
-from tallyfit.functions.normal_equations import as_matrix
+from tallyfit.functions.factors import as_matrix
 from tallyfit.functions.randomness import random_key, unit_interval
 from tallyfit.operators.ranking import top_per_group
-from tallyfit.operators.skew import join_by_group, join_on, split_by_size, tasks_for
-from tallyfit.sources.scratch import materialize
+from tallyfit.operators.skew import (
+    join_by_group,
+    join_on,
+    range_cuts,
+    range_index,
+    split_by_size,
+    tasks_for,
+)
+from tallyfit.sources.scratch import materialize, materialize_step
 
 MAX_EPOCHS = 200
 
@@ -42,6 +51,9 @@ _MIN_LEEWAY = 3.0
 # The end of a stretch is placed by this many sampled examples, which sizes it within about 5%.
 _MARKERS_PER_STRETCH = 400
 
+# Segments are put together from at most this many ranges of visiting keys.
+_MAX_RANGES = 50_000
+
 
 def fit_perceptrons(
     examples: DataFrame,
@@ -90,6 +102,14 @@ class _Trainer:
     def step_names(self) -> list[str]:
         return linear.weight_names(self.width, "s")
 
+    @property
+    def full_capacity(self) -> int:
+        return _MAX_GROWTH * self.task_rows
+
+    @property
+    def unfinished(self) -> Column:
+        return ~F.col("progress.converged") & (F.col("progress.n_epochs") < self.max_epochs)
+
     def current_weights(self) -> dict[str, Column]:
         return linear.named_weights([F.col("progress.weights")[i] for i in range(self.width)])
 
@@ -121,14 +141,71 @@ class _Trainer:
             F.count("*").alias("n_train"),
             F.avg("length").alias("stride"),
             F.lit(_MIN_LEEWAY).alias("leeway"),
+            F.lit(False).alias("overflows"),
         )
         states, capacity = materialize(self._begin(groups, start)), self.task_rows
-        unfinished = ~F.col("progress.converged") & (F.col("progress.n_epochs") < self.max_epochs)
-        while not (active := states.where(unfinished)).isEmpty():
-            advanced = self._stretch(steps, active, capacity)
-            states = materialize(states.where(~unfinished).union(advanced))
-            capacity = min(2 * capacity, _MAX_GROWTH * self.task_rows)
-        return states.drop("stride", "leeway")
+        spark, n_stored = steps.sparkSession, steps.count()
+        while n_active := states.where(self.unfinished).agg(F.sum("n_train")).first()[0]:
+            if 2 * n_active <= n_stored:
+                active = states.where(self.unfinished).select(self.by)
+                steps = materialize(join_by_group(steps, active, self.by, "id", "left_semi"))
+                n_stored = n_active
+            states = materialize_step(spark, partial(self._advance, steps, states, capacity))
+            capacity = min(2 * capacity, self.full_capacity)
+        return states.drop("stride", "leeway", "overflows")
+
+    def _advance(self, steps: DataFrame, states: DataFrame, capacity: int) -> DataFrame:
+        """One stretch over all rows. A group that overflows at full capacity ends its epoch too."""
+        advanced = self._stretch(steps, states.where(self.unfinished), capacity)
+        if capacity == self.full_capacity:
+            advanced = materialize(advanced)
+            lags = F.col("overflows") & F.col("progress.cursor").isNotNull()
+            if not advanced.where(lags).isEmpty():
+                caught_up = self._finish_epoch(steps, advanced.where(lags))
+                advanced = advanced.where(~lags).union(caught_up)
+        return states.where(~self.unfinished).union(advanced)
+
+    def _finish_epoch(self, steps: DataFrame, states: DataFrame) -> DataFrame:
+        """Visit the rest of the open epoch, reading only a window of its segments per stretch.
+
+        The window doubles when all groups get through it, and otherwise halves. So rows are read a
+        constant number of times on average, and a clean part of the epoch takes few stretches.
+        """
+        segments, n_segments = self._segments(steps, states)
+        first, span = 0, 1
+        while first < n_segments:
+            window = segments.where(F.col("segment").between(first, first + span - 1))
+            stretch = partial(self._stretch, window, states, self.full_capacity, screen=span > 1)
+            states = materialize_step(steps.sparkSession, stretch)
+            if states.where(F.col("overflows") | F.col("progress.strayed")).isEmpty():
+                first, span = first + span, 2 * span
+            else:
+                span = max(span // 2, 1)
+        ended = (
+            F.col("progress")
+            .withField("n_epochs", F.col("progress.n_epochs") + 1)
+            .withField("converged", ~F.col("progress.corrected"))
+            .withField("cursor", F.lit(None).cast("bigint"))
+            .withField("corrected", F.lit(False))
+        )
+        return states.withColumn("progress", ended)
+
+    def _segments(self, steps: DataFrame, states: DataFrame) -> tuple[DataFrame, int]:
+        """Store the steps ahead by ``segment``: consecutive visits of a group that fit a task."""
+        places = states.select(*self.by, "progress.n_epochs", "progress.cursor")
+        keyed = join_by_group(steps, places, self.by, "id").withColumn("key", self._visiting_key())
+        ahead = materialize(keyed.where(F.col("key") > F.col("cursor")).drop("n_epochs", "cursor"))
+        n_ranges = min(8 * ahead.count() // self.full_capacity, _MAX_RANGES)
+        cuts = range_cuts(ahead, "key", n_ranges)
+        ranged = ahead.withColumn("range", range_index(F.col("key"), cuts))
+
+        before = F.sum("count").over(Window.partitionBy(self.by).orderBy("range")) - F.col("count")
+        segment = (before / (0.75 * self.full_capacity)).cast("int").alias("segment")
+        cell = [*self.by, "range"]
+        cells = materialize(ranged.groupBy(cell).count().select(*cell, segment))
+        placed = join_by_group(ranged, cells, cell, "id").drop("range")
+        stored = materialize(placed.hint("rebalance", "segment"), "segment")
+        return stored, cells.agg(F.max("segment") + 1).first()[0] or 0
 
     def _begin(self, groups: DataFrame, start: DataFrame | None) -> DataFrame:
         """Add each group's ``progress`` before any training."""
@@ -140,25 +217,33 @@ class _Trainer:
         untrained = F.struct(*map(F.lit, rule.Progress(weights=F.array(names))))
         return groups.withColumn("progress", untrained.cast(rule.PROGRESS_TYPE)).drop(*names)
 
-    def _stretch(self, steps: DataFrame, states: DataFrame, capacity: int) -> DataFrame:
-        """Advance every group by about ``capacity`` doubtful examples at most."""
-        leeway = F.col("leeway")
+    def _stretch(
+        self, steps: DataFrame, states: DataFrame, capacity: int, screen: bool = True
+    ) -> DataFrame:
+        """Advance every group by about ``capacity`` doubtful examples at most.
+
+        Steps that have a ``segment`` are only a window of the open epoch, which then stays open.
+        """
+        leeway, is_window = F.col("leeway"), "segment" in steps.columns
         turn = F.try_divide(leeway * F.col("stride"), _length(self.current_weights().values()))
-        aimed = states.withColumn("max_turn", F.when((turn > 0) & (turn < 1), turn))
+        max_turn = F.when(F.lit(screen) & (turn > 0) & (turn < 1), turn)
+        aimed = states.drop("overflows").withColumn("max_turn", max_turn)
 
-        doubtful = self._doubtful(steps, aimed)
+        doubtful = self._doubtful(steps, aimed, F.col("key") if is_window else self._visiting_key())
+        doubtful = doubtful.where("ahead") if is_window else doubtful
         overflows = materialize(self._overflows(doubtful, capacity))
         in_reach = F.col("ahead") & F.coalesce(F.col("key") <= F.col("last_key"), F.lit(True))
         limited = join_by_group(doubtful, overflows, self.by, "id", "left")
         chosen = limited.where(F.col("overflows").isNull() | in_reach)
 
-        ready = join_on(aimed, overflows, self.by, "left")
+        ready = join_on(aimed, overflows, self.by, "left").fillna({"overflows": False})
         next_leeway = F.when(F.col("progress.strayed"), 4 * leeway).otherwise(
             F.greatest(leeway / 2, F.lit(_MIN_LEEWAY))
         )
-        return self._replay(ready, chosen).withColumn("leeway", next_leeway).select(states.columns)
+        replayed = self._replay(ready, chosen, is_window)
+        return replayed.withColumn("leeway", next_leeway).select(states.columns)
 
-    def _doubtful(self, steps: DataFrame, states: DataFrame) -> DataFrame:
+    def _doubtful(self, steps: DataFrame, states: DataFrame, key: Column) -> DataFrame:
         """The steps that may be wrong within ``max_turn``, with their place in the open epoch."""
         weights = self.current_weights()
         safe_slope = (F.sin("max_turn") + 1e-12) * _length(weights.values())
@@ -169,7 +254,7 @@ class _Trainer:
         return (
             join_by_group(steps, bearings, self.by, spread_by="id")
             .where(F.col("slope").isNull() | (margin <= F.col("slope") * F.col("length")))
-            .withColumn("key", self._visiting_key())
+            .withColumn("key", key)
             .withColumn("ahead", F.col("cursor").isNull() | (F.col("key") > F.col("cursor")))
         )
 
@@ -195,7 +280,7 @@ class _Trainer:
         last = nearest.where(F.col("place") == n_markers)
         return last.select(*self.by, F.lit(True).alias("overflows"), last_key)
 
-    def _replay(self, states: DataFrame, steps: DataFrame) -> DataFrame:
+    def _replay(self, states: DataFrame, steps: DataFrame, is_window: bool) -> DataFrame:
         """Update each group's ``progress`` from the steps of its stretch."""
         seed, names, max_epochs = self.seed, self.step_names, self.max_epochs
         visits = _VISITS_PER_TASK_ROW * self.task_rows
@@ -207,7 +292,11 @@ class _Trainer:
             # Weights turn less as they grow, so it pays to screen afresh from time to time.
             n_epochs = max(1, 3 * before.n_epochs, visits // max(len(ids), 1))
             last_epoch = min(max_epochs, before.n_epochs + (1 if row["overflows"] else n_epochs))
-            limits = last_epoch, row["last_key"], row["max_turn"]
+            last_key = row["last_key"]
+            if is_window and last_key is None:
+                keys = rule.visiting_keys(ids, before.n_epochs, seed)
+                last_key = int(keys.max(initial=before.cursor))
+            limits = last_epoch, last_key, row["max_turn"]
             after = rule.advance(before, ids, np.stack(features), seed, *limits)
             return pa.Table.from_pylist([{**row, "progress": after._asdict()}], state.schema)
 

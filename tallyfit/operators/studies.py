@@ -17,7 +17,7 @@ from tallyfit.functions.linear import (
     weight_names,
 )
 from tallyfit.functions.randomness import DEFAULT_SEED
-from tallyfit.operators import dense, scoring
+from tallyfit.operators import boundaries, dense, scoring
 from tallyfit.operators.examples import TRAIN, in_phase
 from tallyfit.operators.least_squares import denoise_weights, fit_least_squares
 from tallyfit.operators.perceptron import fit_perceptrons
@@ -101,7 +101,7 @@ def refined_fit(points: DataFrame, design: scoring.Design) -> DataFrame:
     """
     training = points.where(in_phase(TRAIN)).withColumn("features", F.array(design[1:]))
     start, _ = dense.fit_least_squares(training, len(design) - 1)
-    weights = dense.refine_boundary(training, start)
+    weights = boundaries.refine_boundary(training, start)
 
     wrong_at_start = is_wrong(score(design, start), tolerance=FIT_TOLERANCE).cast("double")
     start_error = F.avg(F.when(in_phase(TRAIN), wrong_at_start)).alias("start_error")

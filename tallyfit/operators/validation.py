@@ -35,8 +35,8 @@ def learning_curve(
     training = examples.where(in_phase(TRAIN))
     earliest = materialize(earliest_per_group(training, by, "example_id", max(sizes)))
     prefixes = earliest.withColumn("size", F.explode(F.lit(list(sizes)))).where(place <= size)
-    sums = least_squares.sum_products(prefixes, design, [*by, "size"])
-    models = least_squares.solve(sums.where(F.col("n_train") == size), len(design), [*by, "size"])
+    fits = least_squares.fit_least_squares(prefixes, design, [*by, "size"])
+    models = fits.where(F.col("n_train") == size)
 
     rows = earliest.unionByName(examples.where(in_phase(TEST)), allowMissingColumns=True)
     scored = scoring.predict_by_group(rows, models, design, by)
@@ -65,16 +65,15 @@ def cross_validate(
 ) -> DataFrame:
     """Per group, each feature set's mistakes on held-out folds and the ``choice`` with fewest.
 
-    Ties go to the smaller feature set. The rows are summed once per fold, and each fold's model
-    is solved from the sums of the other folds; without any it is zero, so every row is wrong.
+    Ties go to the smaller feature set. Each fold is reduced to a factor once, and its model is
+    solved from those of the other folds; without any it is zero, so every row is wrong.
     """
     folded = examples.withColumn("fold", F.pmod("example_id", F.lit(n_folds)).cast("int"))
     others = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
-    sums = least_squares.sum_products(folded, design, [*by, "fold"])
-    # A group's few rows of sums are brought together first, so that their copies are not shuffled.
-    copies = sums.repartition(*by).withColumn("fold", F.explode(others))
-    training = least_squares.add_sums(copies, len(design), [*by, "fold"])
-    models = training.select(*by, "fold", *_weights_of_all(widths))
+    factors = least_squares.factorise(folded, design, [*by, "fold"])
+    copies = factors.withColumn("fold", F.explode(others))
+    training = least_squares.merge_factors(copies, len(design), [*by, "fold"])
+    models = training.select(*by, "fold", *_weights_of_all(len(design), widths))
 
     paired = join_by_group(folded, models, [*by, "fold"], "example_id", "left")
     mistakes = (
@@ -107,8 +106,8 @@ def label_noise_sweep(
     placed = materialize(random_places(both_phases, [*by, "phase"], "example_id", "flip", seed))
     copies = placed.withColumn("noise_pct", F.explode(F.lit(list(percents))))
     noisy = flip_first_places(copies, F.col("noise_pct"))
-    sums = least_squares.sum_products(noisy.where(in_phase(TRAIN)), design, level, "y_noisy")
-    models = sums.select(*level, *_weights_of_all(widths))
+    factors = least_squares.factorise(noisy.where(in_phase(TRAIN)), design, level, "y_noisy")
+    models = factors.select(*level, *_weights_of_all(len(design), widths))
     paired = join_by_group(noisy, models, level, spread_by="example_id")
 
     def errors_of(name: str, width: int) -> Column:
@@ -146,10 +145,13 @@ def label_noise_sweep(
     )
 
 
-def _weights_of_all(widths: Mapping[str, int]) -> list[Column]:
+def _weights_of_all(full_width: int, widths: Mapping[str, int]) -> list[Column]:
     """The fitted weights of every feature set, named after it."""
-    fits = (least_squares.fitted_weights(width, f"{name}_w") for name, width in widths.items())
-    return [weight for fit in fits for weight in fit]
+    return [
+        weight
+        for name, width in widths.items()
+        for weight in least_squares.fitted_weights(full_width, width, f"{name}_w")
+    ]
 
 
 def _is_wrong(design: Design, name: str, width: int, label: str) -> Column:

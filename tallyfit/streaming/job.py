@@ -1,16 +1,20 @@
 """Starting streams, and applying each of their micro-batches to a table exactly once."""
 
+import json
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyfit.operators.skew import range_cuts, range_index
 from tallyfit.session import is_local, temporary_settings
+from tallyfit.sources.files import Files
 from tallyfit.sources.keyed_table import KeyedTable
-from tallyfit.sources.scratch import scratch_scope
+from tallyfit.sources.scratch import materialize, scratch_scope
 
 # State without a watermark outgrows the heap, so by default it is kept on disk.
 _STATE_SETTINGS = {
@@ -84,11 +88,63 @@ def keep_current(
             # Spark commits a batch's state only when all of its rows have been consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"the table in {folder} does not belong to its checkpoint")
+            raise _foreign_table(folder)
 
+    return _job(stream, folder, table, apply_batch)
+
+
+def keep_current_in_order(
+    stream: DataFrame,
+    folder: str,
+    table: KeyedTable,
+    new_rows: Callable[[DataFrame], DataFrame],
+    row_id: str,
+    rows_per_commit: int,
+) -> StreamJob:
+    """Upsert ``new_rows`` of a stateless stream for one ascending range of ``row_id`` at a time.
+
+    A batch's ranges are noted before any is applied, and each becomes a version of the table. When
+    Spark offers the batch again after a stop, the ranges that have their version are passed over.
+    """
+    files = Files(stream.sparkSession, folder)
+
+    def note_of(number: int) -> str:
+        return join(folder, "ranges", f"{number:06d}.json")
+
+    def noted(number: int) -> tuple[range, list[int]]:
+        note = json.loads(files.read_text(note_of(number)))
+        return range(note["version"], note["version"] + len(note["cuts"]) + 1), note["cuts"]
+
+    @scratch_scope()
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        if not files.exists(note_of(number)):
+            cuts = range_cuts(batch, row_id, batch.count() // rows_per_commit + 1)
+            first = noted(number - 1)[0].stop if number else 0
+            files.write_text(note_of(number), json.dumps({"version": first, "cuts": cuts}))
+        versions, cuts = noted(number)
+        if not versions.start <= table.next_version() <= versions.stop:
+            raise _foreign_table(folder)
+        ranged = batch.withColumn("_version", versions.start + range_index(F.col(row_id), cuts))
+        if cuts:
+            ranged = materialize(ranged.hint("rebalance", "_version"), "_version")
+        for version in range(table.next_version(), versions.stop):
+            with scratch_scope():
+                part = ranged.where(F.col("_version") == version).drop("_version")
+                table.upsert(new_rows(part), version)
+
+    return _job(stream, folder, table, apply_batch)
+
+
+def _job(
+    stream: DataFrame, folder: str, table: KeyedTable, apply_batch: Callable[[DataFrame, int], None]
+) -> StreamJob:
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", join(folder, "checkpoint"))
         .foreachBatch(apply_batch)
     )
     return StreamJob(stream.sparkSession, [writer], table.read)
+
+
+def _foreign_table(folder: str) -> RuntimeError:
+    return RuntimeError(f"the table in {folder} does not belong to its checkpoint")

@@ -1,5 +1,7 @@
 """Streams of labelled points that test or train one model per run."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,12 @@ from tallyfit.functions.linear import weight_names
 from tallyfit.operators import least_squares, scoring
 from tallyfit.operators.perceptron import fit_perceptrons
 from tallyfit.operators.scoring import Design
-from tallyfit.operators.skew import join_on
+from tallyfit.operators.skew import join_on, task_count
 from tallyfit.sources.scratch import materialize
-from tallyfit.streaming.job import StreamJob, keep_current, result_table
+from tallyfit.streaming.job import StreamJob, keep_current, keep_current_in_order, result_table
 
 _RUN = ["run_id"]
+_COMMITTED_ROWS_PER_TASK = 2_000_000
 
 
 def daily_errors(points: DataFrame, models: DataFrame, design: Design, folder: str) -> StreamJob:
@@ -40,28 +43,37 @@ def daily_errors(points: DataFrame, models: DataFrame, design: Design, folder: s
 def least_squares_models(points: DataFrame, design: Design, folder: str) -> StreamJob:
     """Keep each run's least-squares fit to all of its points so far.
 
-    The state is a run's sums of products, so old points are neither kept nor read again.
+    Beside its weights the table holds the run's small factor, so old points are neither kept nor
+    read again.
     """
     width = len(design)
-    table = result_table(points, folder, f"run_id bigint, n_train bigint, {_weights(width)}", _RUN)
+    schema = f"run_id bigint, n_train bigint, {_weights(width)}, factor array<double>"
+    table = result_table(points, folder, schema, _RUN)
 
-    def changed_models(changed_sums: DataFrame, number: int) -> DataFrame:
-        return least_squares.denoise_weights(least_squares.solve(changed_sums, width, _RUN), width)
+    def changed_models(batch: DataFrame, number: int) -> DataFrame:
+        arrived = materialize(least_squares.factorise(batch, design, _RUN))
+        known = table.read(matching=arrived).select(arrived.columns)
+        factors = least_squares.merge_factors(arrived.union(known), width, _RUN)
+        models = factors.select("*", *least_squares.fitted_weights(width))
+        return least_squares.denoise_weights(models, width)
 
-    sums = least_squares.sum_products(points, design, _RUN)
-    return keep_current(sums, folder, table, changed_models)
+    job = keep_current(points, folder, table, changed_models)
+    return replace(job, read=lambda: table.read().drop("factor"))
 
 
-def online_perceptrons(points: DataFrame, design: Design, folder: str) -> StreamJob:
+def online_perceptrons(
+    points: DataFrame, design: Design, folder: str, rows_per_commit: int | None = None
+) -> StreamJob:
     """Let each run's perceptron predict every point once and learn from its mistakes.
 
-    Points are seen batch after batch, and within a batch by ascending ``example_id``.
+    Points are seen batch after batch, and within a batch by ascending ``example_id``. A large
+    batch is stored in ranges of about ``rows_per_commit``, so a stop repeats one range at most.
     """
     names = weight_names(len(design))
     totals = "run_id bigint, n bigint, n_updates bigint, online_error double"
     table = result_table(points, folder, f"{totals}, {_weights(len(design))}", _RUN)
 
-    def changed_models(batch: DataFrame, number: int) -> DataFrame:
+    def changed_models(batch: DataFrame) -> DataFrame:
         runs = batch.select(_RUN).distinct()
         known = table.read(matching=runs).withColumnRenamed("n_updates", "earlier_updates")
         start = join_on(runs, known, _RUN, "left").fillna(0, ["n", "earlier_updates", *names])
@@ -69,7 +81,8 @@ def online_perceptrons(points: DataFrame, design: Design, folder: str) -> Stream
         trained = fit_perceptrons(batch, design, _RUN, start, max_epochs=1)
         return trained.withColumns({"n": n, "n_updates": n_updates, "online_error": n_updates / n})
 
-    return keep_current(points, folder, table, changed_models)
+    limit = rows_per_commit or task_count(points.sparkSession) * _COMMITTED_ROWS_PER_TASK
+    return keep_current_in_order(points, folder, table, changed_models, "example_id", limit)
 
 
 def _weights(width: int) -> str:

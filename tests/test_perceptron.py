@@ -1,6 +1,7 @@
 """Perceptrons and the other mistake-driven fits, compared with a plain loop."""
 
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,12 +10,12 @@ from tallyfit.functions.linear import linear_design, quadratic_design
 from tallyfit.functions.perceptron_rule import train_groups, visiting_keys
 from tallyfit.functions.randomness import DEFAULT_SEED
 from tallyfit.jobs.training import train_batch_perceptron
-from tallyfit.operators import dense
+from tallyfit.operators import boundaries
 from tallyfit.operators.perceptron import fit_perceptrons
 from tallyfit.plans import fitting, streams, studies
 from tests import brute_force
 from tests.brute_force import mean, perceptron, trainable_runs
-from tests.support import assert_same_rows, frame, read_rows
+from tests.support import assert_same_rows, frame, read_rows, rows_read
 
 QUERIES = [
     fitting.perceptron_batch,
@@ -124,6 +125,26 @@ def test_large_noisy_groups_continue_from_given_models(spark, as_if_large, seed)
     assert_identical(models, expected)
 
 
+def test_noisy_groups_go_through_shuffled_epochs_segment_by_segment(spark):
+    rows = random_runs({1: (3_400, 0.2), None: (1_700, 0.2), 3: (300, 0.0)})
+    limits = {"shuffle_seed": 5, "max_epochs": 2, "task_rows": 150}
+    models = fit_perceptrons(frame(spark, rows, POINTS), linear_design(), ["run_id"], **limits)
+    samples = samples_of(rows).items()
+    expected = [(run, s.n, *perceptron(s, None, 2, shuffled(5))) for run, s in samples]
+    assert_identical(models, expected)
+
+
+def test_doubling_a_noisy_run_about_doubles_the_rows_read(spark):
+    n_read = []
+    for size in (40_000, 80_000):
+        rows = random_runs({1: (size, 0.05)})
+        fit = partial(fit_perceptrons, frame(spark, rows, POINTS), linear_design(), ["run_id"])
+        models, count = rows_read(spark, partial(fit, max_epochs=1, task_rows=1_000))
+        assert_identical(models, [(1, size, *perceptron(samples_of(rows)[1], max_epochs=1))])
+        n_read.append(count)
+    assert 1.5 < n_read[1] / n_read[0] < 2.4
+
+
 def test_perceptron_by_group(result_of, data_dir):
     runs = trainable_runs(data_dir, "line_examples", 3)
     expected = [(run, train.n, *perceptron(train)) for run, (train, _) in runs.items()]
@@ -192,8 +213,9 @@ def test_batch_perceptron_resumes_after_its_last_stored_epoch(spark, tmp_path):
         resumed = train_batch_perceptron(points, linear_design(), str(output))
         assert_identical(resumed, [(1, 4, [-2.0, 2.0, 2.0]), (2, 0, [-2.0, 2.0, 2.0])])
     assert (output / "epoch-000001.json").stat().st_mtime_ns == stored_at
-    with pytest.raises(ValueError, match="other examples"):
-        train_batch_perceptron(points.limit(3), linear_design(), str(output))
+    for others in (points.limit(3), points.withColumn("y", -points.y)):
+        with pytest.raises(ValueError, match="other examples"):
+            train_batch_perceptron(others, linear_design(), str(output))
 
 
 def test_wide_separator_fit(result_of, data_dir):
@@ -211,11 +233,34 @@ def test_separator_copes_with_skewed_features_and_ends_on_noise(spark, noise):
     x = rng.lognormal(sigma=2.5, size=(5_000, 4)) * [1.0, 1e4, 1e-4, 1.0]
     y = np.where((x @ [1.0, -1e-4, 3e4, -0.1] > 2) != (rng.random(5_000) < noise), 1.0, -1.0)
     examples = frame(spark, zip(x.tolist(), y.tolist()), "features array<double>, y double")
-    weights = dense.fit_separator(examples, 4)
+    weights = boundaries.fit_separator(examples, 4)
     error = np.mean(y * (weights[0] + x @ weights[1:]) <= 0)
     assert error <= (0.5 if noise else 0.002)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_separator_is_not_thrown_by_one_huge_row(spark, seed):
+    rng = np.random.default_rng(seed)
+    x = rng.uniform(-1, 1, (5_000, 16))
+    x[0] *= 1e9
+    y = np.sign(x @ rng.normal(size=16))
+    examples = frame(spark, zip(x.tolist(), y), "features array<double>, y double")
+    weights = boundaries.fit_separator(examples, 16)
+    assert np.mean(y * (weights[0] + x @ weights[1:]) <= 0) <= 0.002
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+@pytest.mark.parametrize(("reach", "stray", "noise"), [(3, 1, 0.1), (1, 100, 0.1), (3, 100, 0.4)])
+def test_refining_closes_the_gap_to_the_true_circle(spark, reach, stray, noise, seed):
+    rng, circle = np.random.default_rng(seed), [-0.6, 0, 0, 0, 1, 1]
+    u, v = rng.uniform(-reach, reach, (2, 10_000)) * np.where(np.arange(10_000) < 20, stray, 1)
+    x = np.column_stack([np.ones(10_000), u, v, u * v, u * u, v * v])
+    train = brute_force.Sample(None, x, np.sign(x @ circle) * np.sign(rng.random(10_000) - noise))
+    examples = frame(spark, zip(x[:, 1:].tolist(), train.y), "features array<double>, y double")
+    refined = boundaries.refine_boundary(examples, train.fit())
+    assert train.error(refined) <= (train.error(train.fit()) + train.error(circle)) / 2
+
+
 def test_refine_quadratic_fit(result_of, data_dir):
     train, test = brute_force.phases(brute_force.labelled_points(data_dir, "ring_examples"), 6)
     rows = result_of(fitting.refine_quadratic_fit).collect()

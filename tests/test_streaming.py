@@ -7,10 +7,12 @@ from itertools import batched
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyfit.functions.linear import linear_design
+from tallyfit.operators.examples import labelled_points
 from tallyfit.plans import streams
 from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.tables import stream_files, table_path
-from tallyfit.streaming import words
+from tallyfit.streaming import models, words
 from tests import awkward
 from tests.support import assert_same_rows, write_rows
 
@@ -77,6 +79,25 @@ def test_a_failure_between_two_tables_is_repaired(
     assert_same_rows(query(spark, data, output), query(spark, awkward_dir))
 
 
+def test_a_stopped_backlog_goes_on_with_its_next_range(spark, awkward_dir, tmp_path, monkeypatch):
+    stream = stream_files(spark, "line_examples", table_path(awkward_dir, "line_examples"))
+    job = models.online_perceptrons(labelled_points(stream), linear_design(), str(tmp_path), 150)
+    upsert, versions = KeyedTable.upsert, []
+
+    def unreliable(table, rows, version):
+        versions.append(version)
+        if versions == [0, 1]:
+            raise OSError("storage is away")
+        upsert(table, rows, version)
+
+    monkeypatch.setattr(KeyedTable, "upsert", unreliable)
+    with pytest.raises(StreamingQueryException, match="storage is away"):
+        job.catch_up()
+    result = job.catch_up()
+    assert versions == [0, 1, 1, 2]
+    assert_same_rows(result, streams.stream_perceptron(spark, awkward_dir), rel=0, tolerance=0)
+
+
 def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
     query, output = streams.stream_word_counts, tmp_path / "output"
     for _ in deliveries(str(tmp_path), query, n_parts=2):
