@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.jobs import counting, loading, report
+from tallyfit.jobs import classifying, counting, loading, report
 from tallyfit.jobs import studies as study_jobs
 from tallyfit.plans import baskets, fitting, models, points, statistics, streams, studies, text
 from tallyfit.session import build_session
 from tallyfit.sources.results import publish_table
+from tallyfit.sources.scratch import scratch_scope
 from tallyfit.sources.versions import VersionedFolder
 
 QUERIES = {
@@ -46,6 +47,11 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "noisy-linear-study": study_jobs.noisy_linear_study,
     "quadratic-fit": study_jobs.quadratic_fit,
     "quadratic-study": study_jobs.quadratic_study,
+    "fit-and-score": classifying.fit_and_score,
+    "apply-model": classifying.apply_model,
+    "classify-vectors": classifying.classify_vectors,
+    "refresh-models": classifying.refresh_models,
+    "partner-backtest": study_jobs.partner_backtest,
     "study-report": report.study_report,
     "query": run_query,
 }
@@ -93,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@scratch_scope()
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a parsed command, show the start of its result and return the exit status."""
     options = {k: v for k, v in vars(arguments).items() if k not in ("command", "master")}

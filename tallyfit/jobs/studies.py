@@ -6,14 +6,16 @@ Each input is one or more Parquet paths with the schema of the table it is named
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.randomness import DEFAULT_SEED
-from tallyfit.operators import agreement, coins, distributions, studies
+from tallyfit.operators import agreement, associations, coins, distributions, studies, transactions
 from tallyfit.operators.examples import labelled_points
 from tallyfit.operators.skew import join_by_group, spread
 from tallyfit.sources.results import write_all, write_report, write_table
+from tallyfit.sources.scratch import scratch_scope
 from tallyfit.sources.tables import Paths, read_files
 from tallyfit.sources.versions import new_output
 
 
+@scratch_scope()
 def score_hypotheses(
     spark: SparkSession,
     hypotheses: Paths,
@@ -35,6 +37,7 @@ def score_hypotheses(
     return levels.join(scores.select("hypothesis", "score"), "hypothesis")
 
 
+@scratch_scope()
 def selection_bias(
     spark: SparkSession, tosses: Paths, output: str, replace: bool = False, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -56,6 +59,7 @@ def selection_bias(
     return reports["summary"]
 
 
+@scratch_scope()
 def perceptron_study(
     spark: SparkSession,
     line_examples: Paths,
@@ -79,6 +83,7 @@ def perceptron_study(
     return beside_means.select(*results.columns, "avg_updates", "avg_test_error")
 
 
+@scratch_scope()
 def least_squares_study(
     spark: SparkSession, line_examples: Paths, line_runs: Paths, output: str, replace: bool = False
 ) -> DataFrame:
@@ -89,6 +94,7 @@ def least_squares_study(
         return write_report(studies.least_squares_study(points, runs), folder, "averages")
 
 
+@scratch_scope()
 def noisy_linear_study(
     spark: SparkSession, ring_examples: Paths, output: str, replace: bool = False
 ) -> DataFrame:
@@ -98,6 +104,7 @@ def noisy_linear_study(
         return write_report(studies.noisy_linear_study(points), folder, "averages")
 
 
+@scratch_scope()
 def quadratic_study(
     spark: SparkSession, ring_examples: Paths, output: str, replace: bool = False
 ) -> DataFrame:
@@ -107,6 +114,7 @@ def quadratic_study(
         return write_report(studies.quadratic_study(points), folder, "averages")
 
 
+@scratch_scope()
 def quadratic_fit(
     spark: SparkSession, ring_examples: Paths, output: str, replace: bool = False
 ) -> DataFrame:
@@ -114,3 +122,18 @@ def quadratic_fit(
     points = labelled_points(read_files(spark, "ring_examples", ring_examples))
     with new_output(spark, output, replace) as folder:
         return write_report(studies.pooled_quadratic_fit(points), folder, "weights")
+
+
+@scratch_scope()
+def partner_backtest(
+    spark: SparkSession, basket_lines: Paths, output: str, replace: bool = False
+) -> DataFrame:
+    """Pick each item's partner from earlier transactions, and test it on the latest week.
+
+    Lines without a time are left out, and a line that was delivered again counts once.
+    """
+    lines = read_files(spark, "basket_lines", basket_lines).dropna(subset="logged_at")
+    baskets = transactions.parse_transactions(transactions.first_deliveries(lines, "logged_at"))
+    with new_output(spark, output, replace) as folder:
+        partners = associations.backtest_partners(transactions.as_item_sets(baskets))
+        return write_table(partners, folder, "partners")

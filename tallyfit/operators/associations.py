@@ -24,6 +24,32 @@ def item_partners(baskets: DataFrame, k: int = 3) -> DataFrame:
     return top_per_group(directed, ["item"], [F.desc("n"), F.desc("partner")], k)
 
 
+def backtest_partners(item_sets: DataFrame, test_days: int = 7) -> DataFrame:
+    """Pick each item's commonest ``partner`` in earlier baskets, and test it on the latest days.
+
+    Baskets have a unique ``line_id``, a non-null ``logged_at``, and each item once. ``n_train`` and
+    ``n_test`` count those with the item, and ``rate_in`` and ``rate_out`` are the shares of them
+    that hold the partner too. Test baskets only look partners up, so they form no pairs.
+    """
+    baskets = materialize(item_sets.select("line_id", F.to_date("logged_at").alias("day"), "items"))
+    last_day = baskets.agg(F.max(F.unix_date("day"))).first()[0] or 0
+    is_test = F.unix_date("day") > last_day - test_days
+    partners = materialize(item_partners(baskets.where(~is_test), k=1).drop("place"))
+
+    held = baskets.select("line_id", "day", F.explode("items").alias("item"))
+    counts = held.groupBy("item").agg(
+        F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test")
+    )
+    tested = held.where(is_test).drop("day")
+    expected = join_by_group(tested, partners, ["item"], spread_by="line_id")
+    met = expected.join(tested.toDF("line_id", "partner"), ["line_id", "partner"], "left_semi")
+    n_met = met.groupBy("item").agg(F.count("*").alias("n_met"))
+    rate_in = (F.col("n") / F.col("n_train")).alias("rate_in")
+    rate_out = F.try_divide(F.zeroifnull("n_met"), "n_test").alias("rate_out")
+    together = partners.join(counts, "item").join(n_met, "item", "left")
+    return together.select("item", "partner", "n_train", "n_test", rate_in, rate_out)
+
+
 def pair_rules(item_sets: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Support, confidence and lift of "given one item, then another", in both directions.
 

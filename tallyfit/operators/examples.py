@@ -27,6 +27,11 @@ def labelled_points(examples: DataFrame) -> DataFrame:
     return finite_points(examples).where(linear.is_label())
 
 
+def finite_vectors(examples: DataFrame, vector: str = "features") -> DataFrame:
+    """The rows with a non-empty vector of finite numbers, of any length."""
+    return examples.where(linear.is_finite_vector(vector, F.nullif(F.size(vector), F.lit(0))))
+
+
 def labelled_vectors(examples: DataFrame, length: int, vector: str = "features") -> DataFrame:
     """The rows with a vector of exactly ``length`` finite numbers and a label of 1 or -1."""
     return examples.where(linear.is_label() & linear.is_finite_vector(vector, length))

@@ -6,7 +6,7 @@ are its valid or current models.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions import linear
@@ -14,9 +14,11 @@ from tallyfit.functions.probability import hoeffding_epsilon, hoeffding_sample_s
 from tallyfit.functions.randomness import DEFAULT_SEED, random_key, unit_interval
 from tallyfit.operators import scoring
 from tallyfit.operators.examples import TEST, TRAIN, in_phase
+from tallyfit.operators.least_squares import denoise_weights, fit_least_squares
 from tallyfit.operators.ranking import top_per_group
 from tallyfit.operators.sampling import oversampling_share
 from tallyfit.operators.skew import join_by_group, tasks_for
+from tallyfit.sources.scratch import materialize
 
 _RUN = ["run_id"]
 _WEIGHTS = linear.weight_names(3)
@@ -108,21 +110,100 @@ def model_selection_bias(points: DataFrame, models: DataFrame, risk: float = 0.0
     return chosen.withColumns({"epsilon": epsilon, "within_bound": within_bound})
 
 
-def model_agreement(points: DataFrame, models: DataFrame) -> DataFrame:
-    """For every two models of a run, the share of its points that they label alike."""
-    rival_weights = linear.weight_names(len(_WEIGHTS), "v")
-    models = models.select("run_id", "model_id", *_WEIGHTS)
-    # The pairs of a run with many models are made by many tasks.
-    firsts = models.withColumnRenamed("model_id", "model_a").repartition(tasks_for(models))
-    rivals = models.toDF("run_id", "model_b", *rival_weights)
-    pairs = join_by_group(firsts, rivals, _RUN, spread_by="model_a").where("model_a < model_b")
+def challenge_models(points: DataFrame, current: DataFrame) -> DataFrame:
+    """Let a least-squares refit of each run challenge its current model on the test points.
 
-    rival = linear.sign(linear.score(linear.linear_design(), [*map(F.col, rival_weights)]))
-    n, n_agree = F.count("*"), F.count_if(F.col("prediction") == rival)
+    One row per run with either model: ``n_test``, ``old_model_id``, both numbers of mistakes,
+    ``refit_won`` and the winner's weights. The refit wins if it is alone or makes fewer mistakes.
+    """
+    design, refit_weights = linear.linear_design(), linear.weight_names(len(_WEIGHTS), "r")
+    refits = fit_least_squares(points.where(in_phase(TRAIN)), design, _RUN).drop("n_train")
+    refits = denoise_weights(refits, len(design)).toDF("run_id", *refit_weights)
+    old = current.withColumnRenamed("model_id", "old_model_id")
+    rivals = materialize(old.join(refits, "run_id", "full"))
+    weights_of = {"wrong_old": _WEIGHTS, "wrong_refit": refit_weights}
+
+    def mistakes(name: str) -> Column:
+        score = linear.score(design, [*map(F.col, weights_of[name])])
+        return F.count_if(linear.is_wrong(score, tolerance=linear.FIT_TOLERANCE)).alias(name)
+
+    def if_model_exists(name: str) -> Column:
+        return F.when(F.col(weights_of[name][0]).isNotNull(), F.zeroifnull(name))
+
+    tested = join_by_group(points.where(in_phase(TEST)), rivals, _RUN, spread_by="example_id")
+    counts = tested.groupBy("run_id").agg(F.count("*").alias("n_test"), *map(mistakes, weights_of))
+    wrong_old, wrong_refit = map(if_model_exists, weights_of)
+    refit_won = F.coalesce(wrong_refit < wrong_old, wrong_old.isNull())
+    winner = (
+        F.when(refit_won, F.col(refit)).otherwise(F.col(name)).alias(name)
+        for name, refit in zip(_WEIGHTS, refit_weights)
+    )
+    return rivals.join(counts, "run_id", "left").select(
+        "run_id",
+        F.zeroifnull("n_test").alias("n_test"),
+        "old_model_id",
+        wrong_old.alias("wrong_old"),
+        wrong_refit.alias("wrong_refit"),
+        refit_won.alias("refit_won"),
+        *winner,
+    )
+
+
+def model_agreement(points: DataFrame, models: DataFrame, block_size: int = 256) -> DataFrame:
+    """For every two models of a run, the share of its points that they label alike.
+
+    Models with equal weights are one kind and are scored once. Points that a block of kinds labels
+    in the same way are counted together, and pairs are formed only from those counts.
+    """
+    kind = F.dense_rank().over(Window.partitionBy("run_id").orderBy(*_WEIGHTS)) - 1
+    models = materialize(models.select("run_id", "model_id", kind.alias("kind"), *_WEIGHTS))
+    pairs, n_tasks = _kind_agreement(points, models, block_size), tasks_for(points)
+
+    def with_models(kinds: DataFrame, side: str, spread_by: str) -> DataFrame:
+        members = models.select("run_id", F.col("kind").alias(side), "model_id")
+        joined = join_by_group(kinds, members, ["run_id", side], spread_by)
+        return joined.withColumn(side, F.col("model_id")).drop("model_id")
+
+    # The pairs of a kind with many models are made by many tasks.
+    firsts = with_models(pairs.withColumn("is_twin", F.col("a") == F.col("b")), "a", "b")
+    both = with_models(firsts.repartition(n_tasks), "b", "a").where("NOT is_twin OR a < b")
+    return both.select(
+        F.least("a", "b").alias("model_a"),
+        F.greatest("a", "b").alias("model_b"),
+        "run_id",
+        "n",
+        "n_agree",
+        (F.col("n_agree") / F.col("n")).alias("agreement"),
+    )
+
+
+def _kind_agreement(points: DataFrame, models: DataFrame, block_size: int) -> DataFrame:
+    """For every two kinds ``a <= b`` of a run, its ``n`` points and the ``n_agree`` among them."""
+    kinds = models.drop("model_id").distinct()
+    blocks = materialize(
+        kinds.groupBy("run_id", (F.col("kind") - F.col("kind") % block_size).alias("first")).agg(
+            F.sort_array(F.collect_list(F.struct("kind", *_WEIGHTS))).alias("kinds")
+        )
+    )
+    sides = (blocks.toDF("run_id", f"first_{side}", f"kinds_{side}") for side in "ab")
+    tiles = join_by_group(*sides, _RUN, spread_by="first_a").where("first_a <= first_b")
+
+    def prediction(model: Column) -> Column:
+        return linear.sign(linear.score(linear.linear_design(), [model[w] for w in _WEIGHTS]))
+
+    signs_a = F.transform("kinds_a", prediction).alias("signs_a")
+    signs_b = F.when(F.col("first_a") < F.col("first_b"), F.transform("kinds_b", prediction))
+    scored = join_by_group(points, tiles, _RUN, spread_by="example_id")
+    patterns = scored.groupBy("run_id", "first_a", "first_b", signs_a, signs_b.alias("signs_b"))
+    a, b = F.col("first_a") + F.col("index_a"), F.col("first_b") + F.col("index_b")
+    alike = F.when(F.col("sign_a") == F.col("sign_b"), F.col("count")).otherwise(0)
     return (
-        score_points(points, pairs)
-        .groupBy("model_a", "model_b", "run_id")
-        .agg(n.alias("n"), n_agree.alias("n_agree"), (n_agree / n).alias("agreement"))
+        patterns.count()
+        .select("*", F.posexplode_outer("signs_a").alias("index_a", "sign_a"))
+        .select("*", F.posexplode(F.coalesce("signs_b", "signs_a")).alias("index_b", "sign_b"))
+        .where(a <= b)
+        .groupBy("run_id", a.alias("a"), b.alias("b"))
+        .agg(F.sum("count").alias("n"), F.sum(alike).alias("n_agree"))
     )
 
 

@@ -47,9 +47,9 @@ def audit_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """``line_id`` and ``line`` once per id, given that rows with the same id are copies."""
-    return lines.select("line_id", "line").distinct()
+def first_deliveries(lines: DataFrame, *keep: str) -> DataFrame:
+    """``line_id``, ``line`` and ``keep`` once per id, given that rows of one id are copies."""
+    return lines.select("line_id", "line", *keep).distinct()
 
 
 def without_empty_items(baskets: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.jobs import counting, loading
+from tallyfit.jobs import counting, loading, studies
 from tallyfit.operators import associations, pair_search, pairs, sketches, transactions
 from tallyfit.operators.skew import spread
 from tallyfit.sources.results import publish_table
 from tallyfit.sources.scratch import new_folder
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import read_table, table_path
 
 
 def parse_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,6 +65,14 @@ def item_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.item_partners(transactions.without_empty_items(_baskets(spark, data_dir)))
 
 
+def partner_backtest_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Whether each item's earlier partner is still bought with it in the latest week."""
+    lines = table_path(data_dir, "basket_lines")
+    return studies.partner_backtest(spark, lines, output or new_folder(spark, "partner-backtest"))
+
+
 def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines have each number of items, and how many pairs the widest ones cause."""
     return pairs.size_profile(transactions.parse_transactions(_lines(spark, data_dir)))

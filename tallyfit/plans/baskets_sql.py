@@ -99,6 +99,25 @@ SELECT item, (row_number() OVER (PARTITION BY item ORDER BY n DESC, partner DESC
 FROM counts QUALIFY place <= 3
 """
 
+PARTNER_BACKTEST = f"""
+WITH {LINES}, held AS MATERIALIZED (
+    SELECT DISTINCT line_id, item,
+        logged_at::DATE > (SELECT max(logged_at::DATE) FROM baskets) - 7 AS is_test
+    FROM positions WHERE item <> '' AND logged_at IS NOT NULL
+), shared AS (
+    SELECT a.item, b.item AS partner,
+        count(*) FILTER (NOT a.is_test) AS n_in, count(*) FILTER (a.is_test) AS n_out
+    FROM held a JOIN held b ON a.line_id = b.line_id AND a.item <> b.item GROUP BY 1, 2
+), sizes AS (
+    SELECT item, count(*) FILTER (NOT is_test) AS n_train, count(*) FILTER (is_test) AS n_test
+    FROM held GROUP BY 1
+)
+SELECT item, partner, n_train, n_test,
+    n_in / n_train AS rate_in, n_out / nullif(n_test, 0) AS rate_out
+FROM shared JOIN sizes USING (item) WHERE n_in > 0
+QUALIFY row_number() OVER (PARTITION BY item ORDER BY n_in DESC, partner DESC) = 1
+"""
+
 BASKET_SIZE_PROFILE = f"""
 WITH {LINES}, sizes AS (
     SELECT len(items)::INT AS n_items, count(*) AS n_lines,

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions import linear
+from tallyfit.jobs import classifying
 from tallyfit.jobs.training import train_batch_perceptron
-from tallyfit.operators import dense, examples, least_squares, scoring, studies
+from tallyfit.operators import boundaries, dense, examples, least_squares, scoring, studies
 from tallyfit.operators.examples import TRAIN, in_phase
 from tallyfit.operators.perceptron import fit_perceptrons
 from tallyfit.sources.results import publish_table
-from tallyfit.sources.scratch import new_folder
-from tallyfit.sources.tables import EMBEDDING_LENGTH, WIDE_FEATURES, read_table
+from tallyfit.sources.scratch import new_folder, scratch_scope
+from tallyfit.sources.tables import EMBEDDING_LENGTH, WIDE_FEATURES, read_table, table_path
 
 _ERROR_NAMES = {"e_in": "train_error", "e_out": "test_error"}
 
@@ -25,6 +26,7 @@ def least_squares_fit(spark: SparkSession, data_dir: str, output: str | None = N
     return publish_table(_weight_rows(model).select("pos", "weight", "n_train"), "model", output)
 
 
+@scratch_scope()
 def least_squares_by_group(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def least_squares_by_group(
     return publish_table(models, "models", output)
 
 
+@scratch_scope()
 def perceptron_by_group(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and store one perceptron per run, replaying its training points in arrival order."""
     training = _points(spark, data_dir, "line_examples").where(in_phase(TRAIN))
@@ -44,6 +47,7 @@ def perceptron_by_group(spark: SparkSession, data_dir: str, output: str | None =
     return publish_table(models, "models", output)
 
 
+@scratch_scope()
 def perceptron_warm_start(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -66,7 +70,7 @@ def perceptron_batch(spark: SparkSession, data_dir: str, output: str | None = No
 def wide_separator_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn, test and store one boundary that nearly separates the wide examples."""
     vectors = _vectors(spark, data_dir)
-    weights = dense.fit_separator(vectors.where(in_phase(TRAIN)), WIDE_FEATURES)
+    weights = boundaries.fit_separator(vectors.where(in_phase(TRAIN)), WIDE_FEATURES)
     scored = scoring.predict(vectors, linear.vector_design("features", WIDE_FEATURES), weights)
     model = scored.agg(*scoring.phase_errors()).select(
         "n_train", "n_test", F.lit(weights).alias("weights"), "e_in", "e_out"
@@ -88,6 +92,26 @@ def one_vs_rest_fit(spark: SparkSession, data_dir: str, output: str | None = Non
     return publish_table(models.select("label", "pos", "weight", "n_class"), "models", output)
 
 
+def fit_and_score_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and store a classifier as wide as the examples, and label them with it."""
+    vectors = table_path(data_dir, "wide_examples")
+    return classifying.fit_and_score(spark, vectors, output or new_folder(spark, "fit-and-score"))
+
+
+def classify_vectors_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fit and store a classifier per class of embeddings, and give each its best class."""
+    vectors = table_path(data_dir, "embeddings")
+    return classifying.classify_vectors(spark, vectors, output or new_folder(spark, "classes"))
+
+
+def model_refresh_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refit every line run, and publish the better of the refit and its current model."""
+    inputs = (table_path(data_dir, name) for name in ("line_examples", "stored_models"))
+    return classifying.refresh_models(spark, *inputs, output or new_folder(spark, "model-refresh"))
+
+
 def _points(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return examples.labelled_points(read_table(spark, data_dir, table))
 

@@ -77,7 +77,7 @@ def stream_least_squares(
 
 def stream_perceptron(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each line run's perceptron after seeing all of its points once, in arrival order."""
-    # The backlog is one batch, because files that were written together have no order.
+    # Files that were written together have no order, so a backlog is cut by id instead of by file.
     path = table_path(data_dir, "line_examples")
     points = labelled_points(stream_files(spark, "line_examples", path))
     return models.online_perceptrons(points, linear_design(), _folder(spark, output)).catch_up()

@@ -38,6 +38,7 @@ QUERIES = {
     baskets.top_pairs_by_shop: baskets_sql.TOP_PAIRS_BY_SHOP,
     baskets.pair_rules: baskets_sql.PAIR_RULES,
     baskets.item_partners: baskets_sql.ITEM_PARTNERS,
+    baskets.partner_backtest_job: baskets_sql.PARTNER_BACKTEST,
     baskets.basket_size_profile: baskets_sql.BASKET_SIZE_PROFILE,
     baskets.frequent_itemsets: baskets_sql.FREQUENT_ITEMSETS,
     baskets.merge_count_parts: baskets_sql.MERGED_COUNTS,

@@ -2,15 +2,18 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfit.operators import sampling, skew
+from tallyfit.operators import model_audit, sampling, skew
 from tallyfit.plans import baskets, models, points, statistics, studies, text
 from tallyfit.session import temporary_settings
+from tallyfit.sources import scratch
 from tests.conftest import AS_IF_LARGE
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan
 
 N_ROWS = 30_000
 
@@ -70,6 +73,38 @@ def test_small_lookups_are_broadcast_and_the_rows_stay_in_place(spark):
     assert "hashpartitioning" not in plan
 
 
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark):
+    lookup = scratch.materialize(spark.range(5_000_000).select((F.col("id") % 2).alias("key")))
+    joined = skew.join_by_group(spark.range(2, 9).toDF("key"), lookup, ["key"], "key", "left")
+    assert skew.is_small(lookup) and len(joined.collect()) == 7
+    assert "Broadcast" not in physical_plan(joined)
+
+
+def test_a_missing_shared_folder_shows_even_on_small_tables(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.unset")
+    monkeypatch.setattr(scratch, "is_local", lambda spark: False)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(RuntimeError, match="all executors share"):
+        skew.join_by_group(spark.range(3), spark.range(3), ["id"], "id")
+
+
+def test_agreement_is_counted_across_blocks_and_thousands_of_equal_models(spark):
+    rng = np.random.default_rng(0)
+    x, weights = rng.integers(-2, 3, (50, 2)) * 1.0, rng.integers(-1, 2, (40, 3)) * 1.0
+    points = frame(spark, zip(range(50), *x.T), "example_id bigint, x1 double, x2 double")
+    schema = "model_id bigint, w0 double, w1 double, w2 double"
+    stored = frame(spark, zip(range(40), *weights.T), schema)
+    points, stored = (rows.withColumn("run_id", F.lit(1)) for rows in (points, stored))
+    signs = np.sign(weights[:, :1] + weights[:, 1:] @ x.T)
+    expected = [(a, b, 1, 50, sum(signs[a] == signs[b])) for a, b in combinations(range(40), 2)]
+    found = model_audit.model_agreement(points, stored, block_size=4).drop("agreement")
+    assert sorted(found.collect()) == expected
+
+    ids = F.explode(F.sequence(F.lit(1), F.lit(4_000)))
+    pairs = model_audit.model_agreement(points, stored.limit(1).withColumn("model_id", ids))
+    assert tuple(pairs.agg(F.count("*"), F.min("agreement")).first()) == (7_998_000, 1.0)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -96,7 +131,9 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir, query):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(query(spark, sample_dir)))
 
 
-def test_scans_read_only_the_needed_columns_and_phase(spark, sample_dir):
+def test_scans_read_only_the_needed_columns_and_phase(spark, sample_dir, monkeypatch):
+    # With the models left unstored, their scan shows in the final plan too.
+    monkeypatch.setattr(skew, "materialize", lambda rows: rows)
     assert "ReadSchema: struct<text:string>" in physical_plan(text.word_counts(spark, sample_dir))
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(studies.evaluate_least_squares(spark, sample_dir))
