@@ -8,15 +8,22 @@ from tallyfit.operators.skew import join_by_group
 from tallyfit.sources.count_files import read_count_lines
 from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.results import write_all, write_table
-from tallyfit.sources.scratch import materialize
+from tallyfit.sources.scratch import materialize, scratch_scope
 from tallyfit.sources.tables import Paths
-from tallyfit.sources.text_files import read_folder, read_lines
+from tallyfit.sources.text_files import read_folder, read_lines, unread_names
 from tallyfit.sources.versions import new_output
 
 
-def store_text_lines(lines: DataFrame, output: str, replace: bool = False) -> DataFrame:
-    """Store the non-blank rows of ``file_name`` and ``line``; return each file's statistics."""
+def store_text_lines(
+    lines: DataFrame, output: str, replace: bool = False, unread: DataFrame | None = None
+) -> DataFrame:
+    """Store the non-blank rows of ``file_name`` and ``line``; return each file's statistics.
+
+    Each ``file_name`` of ``unread`` is listed too, with null statistics.
+    """
     kept, files = words.drop_blank_lines(lines), words.line_statistics(lines, ["file_name"])
+    if unread is not None:
+        files = files.unionByName(unread, allowMissingColumns=True)
     with new_output(lines.sparkSession, output, replace) as folder:
         return write_all(write_table, folder, lines=kept, files=files)["files"]
 
@@ -24,8 +31,13 @@ def store_text_lines(lines: DataFrame, output: str, replace: bool = False) -> Da
 def load_text_files(
     spark: SparkSession, folder: str, output: str, replace: bool = False
 ) -> DataFrame:
-    """Load a folder of text files into a table of non-blank lines, accounting for every file."""
-    return store_text_lines(read_folder(spark, folder), output, replace)
+    """Load a folder of text files into a table of non-blank lines, accounting for every file.
+
+    Spark cannot read files and folders whose names start with ``_`` or ``.``, so they are listed
+    with null statistics. Files without a single byte are not listed.
+    """
+    lines, unread = read_folder(spark, folder), unread_names(spark, folder)
+    return store_text_lines(lines, output, replace, unread)
 
 
 def load_transactions(
@@ -87,6 +99,7 @@ class CountTotals:
         """The names of the folders that are part of the totals."""
         return self._table.read().where("is_receipt").select(F.col("name").alias("folder"))
 
+    @scratch_scope()
     def load(self, lines: DataFrame) -> None:
         """Add whole folders, given as rows of ``folder`` and ``line``, skipping known ones."""
         unseen = join_by_group(lines, self.loaded_folders(), ["folder"], "line", "left_anti")

@@ -7,16 +7,27 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.randomness import DEFAULT_SEED
 from tallyfit.operators import agreement, chances, coins, studies
 from tallyfit.operators.examples import labelled_points
 from tallyfit.session import run_together
 from tallyfit.sources.results import publish_table, write_report
-from tallyfit.sources.tables import read_table
-from tallyfit.sources.versions import VersionedFolder, current_output, new_output
+from tallyfit.sources.scratch import scratch_scope
+from tallyfit.sources.tables import describe_files, read_table, table_path
+from tallyfit.sources.versions import VersionedFolder, current_output, new_output, resumable_folder
 
 Tables = Callable[[str], DataFrame]
 Study = Callable[[Tables], DataFrame]
 
+_TABLES = [
+    "bag_draws",
+    "hypotheses",
+    "target_vectors",
+    "tosses",
+    "line_examples",
+    "line_runs",
+    "ring_examples",
+]
 _FINDINGS = "findings"
 _FINDINGS_SCHEMA = "study string, subject string, metric string, value double"
 
@@ -50,7 +61,7 @@ def _selection_bias(table: Tables) -> DataFrame:
 
 
 def _hoeffding(table: Tables) -> DataFrame:
-    picked = coins.picked_coins(coins.success_rates(table("tosses")))
+    picked = coins.picked_coins(coins.success_rates(table("tosses")), DEFAULT_SEED)
     return as_findings(coins.hoeffding_check(picked), "pick", "epsilon_pct")
 
 
@@ -85,23 +96,36 @@ STUDIES: Mapping[str, Study] = {
 }
 
 
-def study_report(spark: SparkSession, data: str, output: str, concurrency: int = 4) -> DataFrame:
+def study_report(
+    spark: SparkSession, data: str, output: str, concurrency: int = 4, replace: bool = False
+) -> DataFrame:
     """Run every study on a data folder and gather the findings in one report.
 
     Each study stores its findings as soon as it ends. Run again with the same output, the job
-    keeps those and goes on with the first unfinished study. Returns the report: ``study``,
-    ``subject``, ``metric`` and ``value``.
+    keeps those and goes on with the first unfinished study. It refuses to do so if the input files
+    have changed; ``replace`` starts afresh. Returns the report: ``study``, ``subject``, ``metric``
+    and ``value``.
     """
-    return run_studies(spark, STUDIES, partial(read_table, spark, data), output, concurrency)
+    inputs = describe_files(spark, [table_path(data, name) for name in _TABLES])
+    table = partial(read_table, spark, data)
+    return run_studies(spark, STUDIES, table, output, concurrency, inputs, replace)
 
 
 def run_studies(
-    spark: SparkSession, plan: Mapping[str, Study], table: Tables, output: str, concurrency: int = 1
+    spark: SparkSession,
+    plan: Mapping[str, Study],
+    table: Tables,
+    output: str,
+    concurrency: int = 1,
+    inputs: str = "{}",
+    replace: bool = False,
 ) -> DataFrame:
     """Run the unfinished studies of a plan in order, several at a time, and write the report."""
+    progress = resumable_folder(spark, join(output, "studies"), inputs, replace)
 
+    @scratch_scope()
     def ensure_finished(name: str) -> str:
-        section = join(output, "studies", name)
+        section = join(progress, name)
         if VersionedFolder(spark, section).current() is None:
             findings = plan[name](table).select(F.lit(name).alias("study"), "*")
             publish_table(findings, _FINDINGS, section, replace=True)

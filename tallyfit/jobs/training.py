@@ -4,6 +4,7 @@ import json
 from posixpath import join
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfit.operators.batch_perceptron import Epoch, train_epochs
 from tallyfit.operators.scoring import Design
@@ -17,19 +18,27 @@ def train_batch_perceptron(
 ) -> DataFrame:
     """Train a batch perceptron, storing each epoch and resuming after the last stored one.
 
-    Returns every stored epoch: ``epoch``, ``n_wrong`` and ``weights``.
+    Epochs that were trained on any other examples are refused. Returns every stored epoch:
+    ``epoch``, ``n_wrong`` and ``weights``.
     """
     spark = examples.sparkSession
     files, reader = Files(spark, output), spark.read.schema(_EPOCH_SCHEMA)
     if not files.exists(output):
         files.create_folder(output)
+    record, fingerprint = join(output, "examples.json"), _fingerprint(examples, design)
+    if not files.exists(record):
+        files.write_text(record, fingerprint)
+    if files.read_text(record) != fingerprint:
+        raise ValueError(f"the epochs in {output} were trained on other examples")
     stored = [name for name in files.names(output) if name.startswith("epoch-")]
-    last = None
-    if stored:
-        first, last = (Epoch(*reader.json(join(output, stored[at])).first()) for at in (0, -1))
-        # The first epoch finds every example wrong, so it records how many there were.
-        if first.n_wrong != examples.count():
-            raise ValueError(f"the epochs in {output} were trained on other examples")
+    last = Epoch(*reader.json(join(output, stored[-1])).first()) if stored else None
     for epoch in train_epochs(examples, design, max_epochs, last):
         files.write_text(join(output, f"epoch-{epoch.epoch:06d}.json"), json.dumps(epoch._asdict()))
     return reader.json(output, pathGlobFilter="epoch-*.json")
+
+
+def _fingerprint(examples: DataFrame, design: Design) -> str:
+    """Changes with any feature, label or repeat, but not with the order of the examples."""
+    total = F.sum(F.xxhash64(*design, "y").cast("decimal(38, 0)")).cast("string")
+    summary = examples.agg(F.count("*").alias("n_examples"), total.alias("fingerprint"))
+    return json.dumps(summary.first().asDict())

@@ -32,7 +32,7 @@ def success_rates(tosses: DataFrame) -> DataFrame:
 
 def group_picks(coins: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each series' first coin, its lowest (the first of equals) and a random one, with rates."""
-    luck = random_key(seed, "pick", "series_id", "coin_id")
+    luck = _luck(seed)
     return coins.groupBy("series_id").agg(
         F.count("*").alias("n_coins"),
         F.min("coin_id").alias("first_coin"),
@@ -60,16 +60,17 @@ def selection_summary(picks: DataFrame) -> DataFrame:
     return picks.agg(F.count("*").alias("n_series"), *statistics)
 
 
-def picked_coins(coins: DataFrame) -> DataFrame:
-    """Three sets of coins by ``pick``: each series' 'first' and 'min', and 'all' for contrast."""
-    details = ("n", "n_heads", "rate")
-
-    def tagged(pick: str) -> Column:
-        return F.struct(F.lit(pick).alias("pick"), *details)
+def picked_coins(coins: DataFrame, seed: int | None = None) -> DataFrame:
+    """Sets of coins by ``pick``: each series' 'first' and 'min', and 'all' for contrast.
 
-    first = F.min_by(tagged("first"), "coin_id")
-    lowest = F.min_by(tagged("min"), F.struct("rate", "coin_id"))
-    picks = coins.groupBy("series_id").agg(F.array(first, lowest).alias("picks"))
+    With a seed there is also the 'random' coin of ``group_picks``.
+    """
+    details = ("n", "n_heads", "rate")
+    orders = {"first": F.col("coin_id"), "min": F.struct("rate", "coin_id")}
+    if seed is not None:
+        orders["random"] = _luck(seed)
+    chosen = [F.min_by(F.struct(F.lit(k).alias("pick"), *details), by) for k, by in orders.items()]
+    picks = coins.groupBy("series_id").agg(F.array(chosen).alias("picks"))
     return picks.select(F.inline("picks")).union(coins.select(F.lit("all"), *details))
 
 
@@ -128,3 +129,7 @@ def series_rates(coins: DataFrame) -> DataFrame:
         F.min("rate").alias("v_min"),
         F.avg("rate").alias("v_mean"),
     )
+
+
+def _luck(seed: int) -> Column:
+    return random_key(seed, "pick", "series_id", "coin_id")

@@ -1,5 +1,10 @@
-"""UTF-8 text files as tables of lines. LF, CR or CRLF ends a line."""
+"""UTF-8 text files as tables of lines.
 
+LF, CR or CRLF ends a line, and a byte order mark at the start of a file is not part of its text.
+As everywhere in Spark, files and folders whose names start with ``_`` or ``.`` are not read.
+"""
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,3 +28,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, recursiveFileLookup=True).select(
         F.substr(path, F.lit(len(prefix) + 1)).alias("file_name"), F.col("value").alias("line")
     )
+
+
+def unread_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``file_name`` of what ``read_folder`` passes over, except for empty files."""
+    files = Files(spark, folder)
+    prefix = files.absolute(folder).rstrip("/") + "/"
+    names = pa.array([path.removeprefix(prefix) for path in files.hidden_below(folder)], "string")
+    return spark.createDataFrame(pa.table({"file_name": names}))

@@ -133,7 +133,8 @@ def _text_lines(rng):
     names = ["big.txt"] * 6 + ["Notés 1.txt", "a+b%20c%25.txt", "_hidden", "dir/x=1", "", "007"]
     lines = [*TEXT, *prose, " ".join(vocabulary * 2)]
     rows = [(BIG + n, rng.choice(names), _moment(rng), line) for n, line in enumerate(lines)]
-    return [*rows, (1, "only null", None, None), (2, "only blank", None, " ")]
+    marks = [(3, "lone mark", None, "\ufeff"), (4, "marked", None, "\ufeffabc")]
+    return [*rows, *marks, (1, "only null", None, None), (2, "only blank", None, " ")]
 
 
 def _basket_lines(rng):

@@ -1,6 +1,7 @@
 """Jobs from input files to output files, and the command line that starts them."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from tallyfit.sources.files import Files
 from tallyfit.sources.tables import table_path
 from tallyfit.sources.versions import current_output
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, write_rows
 
 QUERIES = [
     baskets.write_counts_tsv,
@@ -97,6 +98,20 @@ def test_text_files_keep_their_names(spark, write_inputs, output):
     assert_same_rows(stored_table(spark, output, "lines"), kept)
 
 
+def test_files_that_spark_hides_are_reported_as_unread(spark, write_inputs, output):
+    hidden = ["_b.txt", ".c.txt", "deep/_d.txt"]
+    folder = write_inputs(dict.fromkeys(["a.txt", "_e/f.txt", *hidden], "abc") | {"_SUCCESS": ""})
+    unread = [(name, None, None, None) for name in [*hidden, "_e"]]
+    assert_same_rows(loading.load_text_files(spark, folder, output), [("a.txt", 1, 0, 3), *unread])
+
+
+def test_a_finished_job_leaves_no_scratch_folder(spark, awkward_dir, output):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("tallyfit/scratch-*"))
+    result = studies.warm_perceptron_study(spark, awkward_dir, output)
+    assert set(shared.glob("tallyfit/scratch-*")) == before and result.collect()
+
+
 def test_transaction_files_are_loaded_and_accounted_for(spark, write_inputs, output):
     inputs = write_inputs({"shop.txt": "\n".join(awkward.TRANSACTIONS)})
     audit = loading.load_transactions(spark, inputs, output)
@@ -179,6 +194,7 @@ def test_the_report_holds_the_findings_of_the_single_studies(result_of):
         assert findings["quadratic", "all", metric] == pytest.approx(value)
     if quadratic.n_runs:
         assert {study for study, _, _ in findings} == set(report.STUDIES)
+        assert ("hoeffding", "pick=random, epsilon_pct=25", "holds") in findings
         assert findings["least_squares", "train_size=null", "n_runs"] >= 1
 
 
@@ -200,3 +216,20 @@ def test_the_report_resumes_at_the_first_unfinished_study(spark, output):
     findings = report.run_studies(spark, plan, spark.table, output)
     assert started == ["first", "second", "second"]
     assert_same_rows(findings, [(name, "all", "id", 0.0) for name in plan])
+
+
+def test_the_report_resumes_only_on_the_same_files(spark, empty_dir, tmp_path, output, monkeypatch):
+    def n_draws(folder, **options):
+        return report.study_report(spark, folder, output, **options).first().value
+
+    def count_draws(table):
+        return report.as_findings(table("bag_draws").groupBy().count())
+
+    monkeypatch.setattr(report, "STUDIES", {"draws": count_draws})
+    data = shutil.copytree(empty_dir, str(tmp_path / "data"))
+    assert n_draws(data) == n_draws(data) == 0
+    write_rows(table_path(data, "bag_draws"), "bag_draws", [(1, 1, True, True)])
+    for other in (empty_dir, data):
+        with pytest.raises(FileExistsError, match="other input"):
+            n_draws(other)
+    assert n_draws(data, replace=True) == n_draws(data) == 1
