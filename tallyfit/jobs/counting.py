@@ -1,5 +1,6 @@
 """Counting jobs that go from text files to count files."""
 
+from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.text import ALLOWED_INITIALS
 from tallyfit.operators import pair_search, transactions, words
+from tallyfit.session import run_together
 from tallyfit.sources.count_files import merge_parts, read_counts, write_counts
 from tallyfit.sources.results import write_table
+from tallyfit.sources.scratch import scratch_scope
 from tallyfit.sources.tables import Paths
 from tallyfit.sources.text_files import read_lines
 from tallyfit.sources.versions import new_output
@@ -48,6 +51,7 @@ def count_words(
         return _write_result(counts, "word", folder, quoted=False).drop("result_line")
 
 
+@scratch_scope()
 def find_top_pair(
     spark: SparkSession, inputs: Paths, output: str, replace: bool = False
 ) -> DataFrame:
@@ -58,8 +62,9 @@ def find_top_pair(
     """
     lines = read_lines(spark, inputs)
     with new_output(spark, output, replace) as folder:
-        write_table(transactions.rejected_lines(lines), folder, MALFORMED_TABLE)
-        winner = pair_search.top_pairs(transactions.parse_transactions(lines), k=1)
+        search = partial(pair_search.top_pairs, transactions.parse_transactions(lines), k=1)
+        report = partial(write_table, transactions.rejected_lines(lines), folder, MALFORMED_TABLE)
+        winner, _ = run_together(spark, [search, report])
         named = winner.withColumn("pair", F.concat_ws(" ", "item_a", "item_b"))
         return _write_result(named, "pair", folder, quoted=True).drop("result_line")
 

@@ -34,6 +34,8 @@ def count_for_share(share: float, total: int) -> int:
 
 def top_pairs(baskets: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` most frequent pairs with their ``place``. Items are compared as text."""
+    # A search takes several passes, which should not each parse the baskets again.
+    baskets = materialize(baskets.select("items"))
 
     def occurrences(items: list | None) -> DataFrame:
         return pairs.pair_occurrences(keep_items(baskets, items))
@@ -87,6 +89,7 @@ def frequent_pairs(baskets: DataFrame, min_share: float) -> DataFrame:
     ``2 / min_share`` items can be in a frequent pair, and the number of counters does not grow
     with the data.
     """
+    baskets = materialize(baskets.select("items"))
     n_pairs = baskets.agg(_total_pairs()).first().n_pairs
     min_count = count_for_share(min_share, n_pairs)
     contenders = _total_ceilings(_ceilings(baskets)).where(F.col("ceiling") >= min_count)
