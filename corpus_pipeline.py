@@ -9,6 +9,7 @@ An empty table passes through all stages and gives no pieces.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tallyfit.llm.vocabulary import tokenizer_path
 from tallyfit.operators.skew import spread
 from tallyfit.session import build_session
 from tallyfit.sources.results import write_table
-from tallyfit.sources.scratch import materialize, scratch_scope
+from tallyfit.sources.scratch import materialize, materialize_step, scratch_scope
 from tallyfit.sources.versions import new_output
 
 
@@ -76,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         # Unless the rows are stored, Spark moves the first filter back in front of the dealing.
         docs = materialize(dealt)
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
