@@ -74,8 +74,9 @@ def drop_near_duplicates(
     rows = docs.select(identity, simhash("text", shingle_words).alias("fingerprint"))
     grouped = _with_smallest_reachable(materialize(rows), "identity", max_distance)
     copies = grouped.where(F.col("identity") != F.col("smallest")).select("identity")
-    # Both steps deal rows out by identity, so the texts are shuffled once.
-    whole = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
+    # With keys of exactly the same type, both steps share one shuffle of the texts.
+    key = identity.cast(copies.schema["identity"].dataType).alias("identity")
+    whole = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["identity"])
     return whole.join(copies.hint("merge"), "identity", "left_anti").select("row.*")
 
 

@@ -12,7 +12,7 @@ from tallyfit.llm import queries, simhash
 from tallyfit.llm.components import EDGES, connected_components
 from tallyfit.session import temporary_settings
 from tests.llm.corpora import ODD_TEXTS, documents, invented_words, long_text, prose, shingles
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 
 def fingerprint_of(text):
@@ -98,6 +98,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, dropped + kept)
     result = simhash.drop_near_duplicates(docs)
     assert result.dtypes == docs.dtypes
+    assert physical_plan(result).count("Exchange hashpartitioning") == 2
     assert Counter(result.collect()) == Counter(documents(spark, kept).collect())
 
 
