@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working memory is a few dozen times a chunk, or the longest text if that is longer.
@@ -16,6 +16,15 @@ _ROW_BYTES = 512
 Kernel = Callable[[list[bytes]], pa.Array]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session send Python a few chunks at a time, unless its user has chosen a batch size.
+
+    Spark's default of 64 MB is held several times over by every task, outside the JVM's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(3 * CHUNK_BYTES)))
+
+
 def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
     """Apply a kernel, made once per task, to lists of whole texts in UTF-8. Null is empty."""
     kernel = None

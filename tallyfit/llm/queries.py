@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.llm import decontamination, language, licenses, packing, quality, simhash
+from tallyfit.llm.batches import use_small_batches
 from tallyfit.llm.tables import read_table
 from tallyfit.llm.token_counts import token_count
 from tallyfit.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
@@ -116,4 +117,5 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return spread(read_table(spark, data_dir, "documents"))
