@@ -14,7 +14,7 @@ from tallyfit.operators.skew import join_by_group
 from tallyfit.sources.scratch import materialize
 from tallyfit.sources.versions import VersionedFolder
 
-_CHANGES = "changes"
+_CHANGES = "sorted-changes"
 _MERGED_SINCE = "since-"
 
 _PAGE_ROWS = 2_000
@@ -102,6 +102,8 @@ class KeyedTable:
             if layers and number >= layers[-1].first:
                 continue
             names = self._versions.files.names(folder)
+            if _CHANGES not in names:
+                raise ValueError(f"{folder} is not laid out as a keyed table; name a new folder")
             merged = next((name for name in names if name.startswith(_MERGED_SINCE)), None)
             first = int(merged.removeprefix(_MERGED_SINCE)) if merged else number
             layers.append(_Layer(first, number, join(folder, merged or _CHANGES)))

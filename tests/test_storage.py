@@ -71,6 +71,13 @@ def test_a_small_update_neither_reads_nor_rewrites_a_large_table(spark, tmp_path
     assert_same_rows(table.read().where("key IN ('77', '78')"), [("77", 80), ("78", 78)])
 
 
+def test_a_folder_of_another_layout_is_not_read_as_a_keyed_table(spark, tmp_path):
+    with new_output(spark, str(tmp_path), replace=True) as folder:
+        Path(folder, "changes").mkdir()
+    with pytest.raises(ValueError, match="not laid out"):
+        KeyedTable(spark, str(tmp_path), COUNTS, ["key"]).read()
+
+
 def test_any_key_survives_a_count_file(spark, tmp_path):
     keys = ["", " ", '"', '"a"', "\\", "\\n", "[x]", "a\tb", "a\r\nb", "\x00\x7f", "é😀"]
     keys += ["\N{LINE SEPARATOR}", "\N{BYTE ORDER MARK}"]
