@@ -21,6 +21,8 @@ MIN_SLICE_ROWS_SETTING = "spark.tallyfit.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
 
 _SLICES_PER_TASK = 4
+# Only the session's own setting takes a shuffle beyond this many tasks.
+_MAX_TASKS_BY_SIZE = 100_000
 _MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_SLICE = 200
 _SAMPLED_ROWS_AT_LIMIT = 32
@@ -40,6 +42,15 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_to_hold(spark: SparkSession, n_bytes: int) -> int:
+    """``task_count``, or more if a task would get over ``spark.sql.files.maxPartitionBytes``.
+
+    Adaptive execution never splits an explicit repartitioning, so that must grow with its data.
+    """
+    by_size = math.ceil(n_bytes / _bytes_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    return max(task_count(spark), min(by_size, _MAX_TASKS_BY_SIZE))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for stored tables is the size of their files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -76,8 +87,12 @@ def _is_plain_table(rows: DataFrame) -> bool:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    size = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
     return int(number) * 1024 ** " kmgtp".index(unit)
 
 

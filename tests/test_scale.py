@@ -55,6 +55,12 @@ def test_a_hot_group_is_ranked_by_many_tasks(spark, many_tasks, by):
     assert largest_task(sampling.shuffle_rank(skewed(spark, 0), by, "id")) < N_ROWS / 10
 
 
+def test_a_shuffle_gets_more_tasks_as_it_grows(spark, many_tasks):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "64MB"}):
+        assert skew.tasks_to_hold(spark, 0) == skew.task_count(spark)
+        assert skew.tasks_to_hold(spark, 1 << 40) == 16_384
+
+
 def test_even_groups_are_left_alone(spark, many_tasks):
     rows = spark.range(N_ROWS).withColumn("key", F.col("id") % 1_000)
     assert skew.slice_counts(rows, ["key"]) is None
