@@ -18,7 +18,13 @@ from tallyfit.llm import hilbert
 from tallyfit.llm.batches import CHUNK_BYTES, chunks, map_texts, offsets_of, ragged_range
 from tallyfit.llm.token_ids import Encoder, id_type
 from tallyfit.llm.vocabulary import read_tokenizer
-from tallyfit.operators.skew import long_array, range_cuts, range_index, task_count
+from tallyfit.operators.skew import (
+    estimated_bytes,
+    long_array,
+    range_cuts,
+    range_index,
+    tasks_to_hold,
+)
 from tallyfit.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
@@ -65,7 +71,7 @@ def pack_documents(
     )
 
     # Ranges and their starts come from two narrow columns; the ids are shuffled once.
-    cuts = range_cuts(tokenized, "sort_key", task_count(spark))
+    cuts = range_cuts(tokenized, "sort_key", tasks_to_hold(spark, estimated_bytes(tokenized)))
     ranged = tokenized.withColumn("range", range_index(F.col("sort_key"), cuts))
     totals = dict(ranged.groupBy("range").agg(F.sum("doc_tokens")).collect())
     starts = list(accumulate((totals.get(index, 0) for index in range(len(cuts))), initial=0))

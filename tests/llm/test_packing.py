@@ -88,6 +88,15 @@ def test_a_large_group_of_copies_is_spread_over_tasks(spark, word_tokenizer):
     assert max(Counter(tasks).values()) < 1000
 
 
+def test_ranges_multiply_with_the_corpus_and_change_no_piece(spark, word_tokenizer):
+    docs = documents(spark, [(n, prose(n, 300)) for n in range(300)])
+    expected = in_stream_order(pack_documents(docs, word_tokenizer, 1).collect(), 2048)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        pieces = pack_documents(docs, word_tokenizer, 1)
+    assert len(set(pieces.selectExpr("spark_partition_id()").collect())) > 20
+    assert in_stream_order(pieces.collect(), 2048) == expected
+
+
 def test_sequences_are_padded_only_at_the_very_end(spark, word_tokenizer):
     pieces = pack_documents(documents(spark, enumerate(ODD_TEXTS)), word_tokenizer, 1, 64)
     stream = ids_in(in_stream_order(pieces.collect(), 64))
