@@ -3,6 +3,7 @@
 Two fingerprints within ``d`` bits, cut into ``d // 2 + 1`` segments, have a segment that differs
 by at most one bit. With that bit as a wildcard the segments are equal, so an equality join on all
 one-wildcard variants of all segments finds every link, and counting bits rejects the rest.
+Signatures get longer with the corpus, so that the strangers that share one stay bounded.
 """
 
 from collections.abc import Iterator
@@ -18,17 +19,20 @@ from pyspark.sql import functions as F
 from tallyfit.llm.batches import list_parts, map_texts, offsets_of, ragged_range
 from tallyfit.llm.components import EDGES, connected_components, smallest_reachable, stars
 from tallyfit.llm.words import Words
-from tallyfit.operators.skew import join_by_group, long_array, task_count
+from tallyfit.operators.skew import join_by_group, long_array, tasks_to_hold
 from tallyfit.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 # About this many fingerprints of one signature are gathered in a row.
 TILE_SIZE = 512
+# Beyond this many fingerprints that share a signature by chance, longer signatures are cheaper.
+MAX_STRANGERS = 4096
 
 _BITS = 64
 _HASH_SEED = 42
 _SAMPLED_PER_TILE = 16
+_ENTRY_BYTES = 32
 _COMPARISONS_AT_ONCE = 1 << 19
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
@@ -92,14 +96,16 @@ def spanning_links(
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
-    key, n_tasks = ["variant", "signature"], task_count(fingerprints.sparkSession)
+    key, n_fingerprints = ["variant", "signature"], fingerprints.count()
+    masks = variant_masks(max_distance, n_fingerprints)
+    n_tasks = tasks_to_hold(fingerprints.sparkSession, n_fingerprints * len(masks) * _ENTRY_BYTES)
 
     # The sample only decides how finely a signature is tiled; every fingerprint is compared.
     rate = min(1.0, _SAMPLED_PER_TILE / tile_size)
-    sampled = _signatures(fingerprints.sample(rate, seed=0), max_distance)
+    sampled = _signatures(fingerprints.sample(rate, seed=0), masks)
     n_tiles = F.ceil(F.count("*") / (rate * tile_size)).cast("int").alias("n_tiles")
     crowded = materialize(sampled.groupBy(*key).agg(n_tiles).where("n_tiles > 1"))
-    index = _signatures(fingerprints.repartition(n_tasks, "fingerprint"), max_distance)
+    index = _signatures(fingerprints.repartition(n_tasks, "fingerprint"), masks)
 
     def gather(entries: DataFrame, *tile: str) -> DataFrame:
         members = F.collect_list("fingerprint").alias("left")
@@ -117,11 +123,12 @@ def spanning_links(
     return within.union(across).mapInArrow(partial(_verify, max_distance=max_distance), EDGES)
 
 
-def variant_masks(max_distance: int) -> list[int]:
+def variant_masks(max_distance: int, n_fingerprints: int = 0) -> list[int]:
     """Signed masks that each keep one segment except for one wildcard bit.
 
     An even distance leaves one segment that needs no wildcard, because it must be equal if all
-    others differ by two bits. It gets the width that makes chance collisions rarest.
+    others differ by two bits. It gets the width that makes chance collisions rarest. Masks that are
+    too short for ``n_fingerprints`` are lengthened, which changes the work but not the links.
     """
     n_varied = (max_distance + 1) // 2
 
@@ -136,13 +143,29 @@ def variant_masks(max_distance: int) -> list[int]:
 
     choices = map(masks, range(n_varied, _BITS + 1))
     best = min(choices, key=lambda choice: sum(0.5 ** mask.bit_count() for mask in choice))
-    return np.array(best, np.uint64).view(np.int64).tolist()
+    long = [longer for mask in best for longer in _lengthened(mask, max_distance, n_fingerprints)]
+    return np.array(long, np.uint64).view(np.int64).tolist()
 
 
-def _signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    masks = F.posexplode(long_array(variant_masks(max_distance))).alias("variant", "mask")
+def _lengthened(mask: int, max_distance: int, n_fingerprints: int) -> Iterator[int]:
+    """The mask, or its extensions by each of ``max_distance + 1`` slices of the other bits.
+
+    Linked fingerprints agree on one of those slices. Slices that would add more entries than they
+    save comparisons are not used.
+    """
+    free, n_slices = [1 << bit for bit in range(_BITS) if not mask >> bit & 1], max_distance + 1
+    is_long_enough = n_fingerprints >> mask.bit_count() <= MAX_STRANGERS
+    if is_long_enough or 2 ** (len(free) // n_slices) <= 2 * n_slices:
+        yield mask
+        return
+    for first in range(n_slices):
+        yield from _lengthened(mask + sum(free[first::n_slices]), max_distance, n_fingerprints)
+
+
+def _signatures(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
+    variants = F.posexplode(long_array(masks)).alias("variant", "mask")
     signature = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("signature")
-    return fingerprints.select("fingerprint", masks).select("fingerprint", "variant", signature)
+    return fingerprints.select("fingerprint", variants).select("fingerprint", "variant", signature)
 
 
 def _with_smallest_reachable(rows: DataFrame, name: str, max_distance: int) -> DataFrame:

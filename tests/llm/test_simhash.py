@@ -59,14 +59,36 @@ def test_odd_rows_have_defined_groups(spark, as_if_large):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+@pytest.mark.parametrize("n_fingerprints", [0, 10**11])
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3, 4, 7, 8])
-def test_some_variant_survives_any_flips_within_the_distance(max_distance):
-    rng, masks = random.Random(0), simhash.variant_masks(max_distance)
+def test_some_variant_survives_any_flips_within_the_distance(max_distance, n_fingerprints):
+    rng, masks = random.Random(0), simhash.variant_masks(max_distance, n_fingerprints)
     for _ in range(5000):
         flips = sum(1 << bit for bit in rng.sample(range(64), max_distance))
         assert any(flips & mask == 0 for mask in masks)
 
 
+@pytest.mark.parametrize("n_fingerprints", [10**6, 10**9, 10**10, 10**11, 10**12])
+def test_few_strangers_share_a_signature_at_any_size(n_fingerprints):
+    masks = simhash.variant_masks(4, n_fingerprints)
+    shortest = min((mask % 2**64).bit_count() for mask in masks)
+    assert n_fingerprints >> shortest <= simhash.MAX_STRANGERS and len(masks) < 300
+
+
+def test_lengthened_signatures_give_the_same_groups(spark, monkeypatch):
+    rng, masks = random.Random(4), simhash.variant_masks(4, 10**11)
+    monkeypatch.setattr(simhash, "variant_masks", lambda *_: masks)
+    values = {
+        signed(centre ^ sum(1 << bit for bit in rng.sample(range(64), n_flips)))
+        for centre in [rng.getrandbits(64) for _ in range(100)]
+        for n_flips in (0, 3, 4, 5)
+    }
+    fingerprints = frame(spark, [(value,) for value in values], "fingerprint bigint")
+    parents = dict(connected_components(simhash.spanning_links(fingerprints)).collect())
+    alone = {value: value for value in values}
+    assert alone | parents == smallest_in_component(values, all_links(alone))
+
+
 def test_crowded_signatures_are_tiled_without_losing_or_listing_all_links(spark):
     rng, values = random.Random(1), set()
     for n_members, n_flips in [(500, 2), (300, 3), (60, 4), *[(3, 2)] * 30]:
