@@ -11,6 +11,7 @@ import pickle
 import re
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.batches import chunks, map_texts, ragged_range
 from tallyfit.llm.words import AT_PUNCTUATION, Words, run_hashes
+from tallyfit.operators.skew import join_by_group
 from tallyfit.sources.scratch import materialize
 
 WORDS_PER_EDIT = 5
@@ -48,10 +50,13 @@ def find_leaks(
     one entry per item found: ``item_id``, ``item_words``, the least ``distance``, and ``end_word``,
     the number of the document's words up to the end of the first such match.
 
-    Items with null text or fewer than ``min_words`` words would match by chance and are not
-    searched for. Repeated items count once, and a null ``item_id`` is reported as it is. Every
-    document row is returned, and null or empty texts have no leaks. Documents are never shuffled:
-    they are scanned once for each ``block_bytes`` of benchmark text.
+    An item of fewer than ``min_words`` words occurs in ordinary prose by chance, so it counts only
+    in a text that is no longer than the item and its edits. Items without words match nothing.
+    Repeated items count once, and a null ``item_id`` is reported as it is. Every document row is
+    returned, and null or empty texts have no leaks.
+
+    Documents are scanned once for each ``block_bytes`` of benchmark text, and never stored. They
+    are shuffled, once, only if the further blocks have more hits than can be broadcast.
     """
     rows = docs.select("doc_id", "text")
     found = _with_leaks(rows, benchmark, words_per_edit, min_words, block_bytes)
@@ -104,10 +109,11 @@ class PieceIndex:
     ) -> None:
         words = _words(texts)
         sizes = np.diff(words.offsets)
-        searched = np.flatnonzero(sizes >= min_words)
+        searched = np.flatnonzero(sizes)
         self._ids = [ids[item] for item in searched]
         self._words, self._starts = words.hashes(), words.offsets[searched]
         self._sizes, self._budgets = sizes[searched], sizes[searched] // words_per_edit
+        self._longest_host = np.where(self._sizes < min_words, self._sizes + self._budgets, np.inf)
 
         item = np.repeat(np.arange(len(searched)), self._budgets + 1)
         number, n_pieces = ragged_range(0, self._budgets + 1), self._budgets[item] + 1
@@ -169,7 +175,10 @@ class PieceIndex:
             place, item = np.repeat(places[some], counts[some]), self._items[piece]
             text = np.searchsorted(offsets, place, "right") - 1
             aligned = place - self._begins[piece]
+            may_host = offsets[text + 1] - offsets[text] <= self._longest_host[item]
             order = np.lexsort([aligned, item, text])
+            if not len(order := order[may_host[order]]):
+                continue
             text, item, aligned = text[order], item[order], aligned[order]
             start = np.maximum(aligned - self._budgets[item], offsets[text])
             stop = np.minimum(aligned + self._sizes[item] + self._budgets[item], offsets[text + 1])
@@ -186,22 +195,31 @@ def _with_leaks(
         raise ValueError("words_per_edit must be at least 2, and min_words at least 1")
     leak_type = f"array<struct<{', '.join(f'{name}: bigint' for name in _LEAK_FIELDS)}>>"
 
-    def leaks_of(block: pa.Table) -> Column:
-        ids, texts = block["item_id"].to_pylist(), block["text"].to_pylist()
-        index = PieceIndex(ids, texts, words_per_edit, min_words)
+    def leaks_of(block: DataFrame) -> Column:
+        items = block.toArrow().to_pydict()
+        index = PieceIndex(items["item_id"], items["text"], words_per_edit, min_words)
         # Unlike a plain broadcast, cloudpickle sends the class along with the object.
         shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
         return map_texts("row.text", lambda: pickle.loads(shared.value).search, leak_type)
 
-    blocks = _blocks(benchmark, block_bytes)
-    rows = docs.select(F.struct("*").alias("row")).withColumn("leaks", leaks_of(next(blocks)))
-    for block in blocks:
-        # Storing the rows in between keeps a task from loading two blocks at once.
-        rows = materialize(rows).withColumn("leaks", F.concat("leaks", leaks_of(block)))
-    return rows
+    rows = docs.select(F.struct("*").alias("row"))
+    first, *further = _blocks(benchmark, block_bytes)
+    if not further:
+        return rows.withColumn("leaks", leaks_of(first))
+
+    # A scan of its own for each block keeps a task from loading two. Only the hits are stored,
+    # once for all copies of a text.
+    rows = rows.withColumn("digest", F.unhex(F.sha2("row.text", 256)))
+    scans = (rows.select("digest", leaks_of(block).alias("hits")) for block in further)
+    stored = [materialize(scan.where(F.array_size("hits") > 0).distinct()) for scan in scans]
+    all_hits = F.flatten(F.collect_list("hits")).alias("hits")
+    by_text = reduce(DataFrame.union, stored).groupBy("digest").agg(all_hits)
+    marked = join_by_group(rows, by_text, ["digest"], "row.doc_id", "left")
+    leaks = F.concat(leaks_of(first), F.coalesce("hits", F.array().cast(leak_type)))
+    return marked.select("row", leaks.alias("leaks"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items, in blocks of at most ``block_bytes`` besides their largest item."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
     items = items.dropna(subset="text").distinct()
@@ -214,8 +232,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         if largest <= block_bytes:
             break
         n_blocks = n_blocks * largest // block_bytes + 1
-    for number in range(n_blocks):
-        yield items.where(block == number).toArrow()
+    return [items.where(block == number) for number in range(n_blocks)]
 
 
 def _words(texts: list[bytes]) -> Words:

@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tallyfit.llm import queries
+from tallyfit.llm import decontamination, queries
 from tallyfit.llm.decontamination import best_match, drop_contaminated, find_leaks
 from tallyfit.sources.tables import table_path
 from tests.llm.corpora import ODD_TEXTS, documents, long_text, with_clashing_columns
@@ -94,6 +94,29 @@ def test_odd_rows_are_dropped_only_for_a_real_leak(spark):
     assert leaks[50] == [(1, 14, 0, 14)] and leaks[52] == [(None, 16, 0, 18)]
 
 
+def test_a_short_item_counts_only_as_a_whole_text(spark):
+    items = [(1, "Who built the old mill?"), (2, "mill")]
+    texts = ["who built the new mill", "Mill!", "nobody knows who built the old mill", "a mill", ""]
+    leaks = dict(find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items)).collect())
+    assert leaks == {0: [(1, 5, 1, 5)], 1: [(2, 1, 0, 1)], 2: [], 3: [], 4: []}
+
+
+def test_a_benchmark_of_many_blocks_stores_only_its_hits(spark, as_if_large, monkeypatch):
+    items = [(n, " ".join(f"w{n}x{word}" for word in range(12))) for n in range(4)]
+    clean = [*enumerate(ODD_TEXTS), (None, None), (7, "twice"), (7, "twice")]
+    docs = documents(spark, clean + [(100 + n, items[n % 4][1]) for n in range(400)])
+    materialize, sizes = decontamination.materialize, []
+
+    def measured(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(decontamination, "materialize", measured)
+    kept = drop_contaminated(docs, benchmark(spark, items), block_bytes=80)
+    assert Counter(kept.collect()) == Counter(documents(spark, clean).collect())
+    assert 0 < sum(sizes) <= len(items)
+
+
 def test_empty_tables(spark):
     rows = [(1, QUESTION)]
     assert find_leaks(documents(spark, []), benchmark(spark, rows)).collect() == []
