@@ -12,6 +12,11 @@ import numpy as np
 # The symbol that fills a window after the end of its text.
 PADDING = 256
 
+# Sums of products of numbers with these precisions fit the 24 bits of a float32 exactly.
+_STATE_BITS, _WEIGHT_BITS = 10, 13
+# Adding this to a state and taking it away again rounds the state to its precision.
+_ROUNDER = np.float32(1.5 * 2 ** (23 - _STATE_BITS))
+
 
 class Network(NamedTuple):
     """The weights. Each direction has reset, update and candidate rows, in that order."""
@@ -46,8 +51,18 @@ def new_network(n_classes: int, units: int, random: np.random.Generator) -> Netw
 
 
 def label_positions(network: Network, windows: np.ndarray) -> np.ndarray:
-    """For rows of symbols, the probabilities by position, class and window."""
-    return _softmax(np.stack([network.to_class @ step.after for step in _run(network, windows)]))
+    """For rows of symbols, the probabilities by position, class and window.
+
+    The order in which a matrix product is added up depends on the column and the processor. So
+    weights and states are rounded until every product is exact, and equal windows get equal labels.
+    """
+    embedding, *matrices = network
+    network = Network(
+        _rounded(embedding, np.abs(embedding).max(), _STATE_BITS),
+        *(_rounded(own, np.abs(own).sum(axis=2).max(), _WEIGHT_BITS) for own in matrices),
+    )
+    steps = _run(network, windows, round_states=True)
+    return _softmax(np.stack([network.to_class @ step.after for step in steps]))
 
 
 def loss_and_gradient(
@@ -118,7 +133,13 @@ def train(
     return network
 
 
-def _run(network: Network, windows: np.ndarray) -> Iterator[_Step]:
+def _rounded(values: np.ndarray, bound: float, bits: int) -> np.ndarray:
+    """Round to multiples of a power of two, of which at most ``2 ** bits`` make up ``bound``."""
+    unit = 2.0 ** (int(np.frexp(bound)[1]) - bits)
+    return np.rint(values / unit) * unit
+
+
+def _run(network: Network, windows: np.ndarray, round_states: bool = False) -> Iterator[_Step]:
     units = network.from_state.shape[2]
     state = np.zeros((2, units, len(windows)), network.embedding.dtype)
     for symbols in _both_ways(windows.T):
@@ -135,6 +156,9 @@ def _run(network: Network, windows: np.ndarray) -> Iterator[_Step]:
         after = state - candidate
         after *= gates[:, units:]
         after += candidate
+        if round_states:
+            after += _ROUNDER
+            after -= _ROUNDER
         yield _Step(inputs, state, gates, recalled[:, 2 * units :], candidate, after)
         state = after
 

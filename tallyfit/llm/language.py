@@ -6,6 +6,7 @@ bytes. Windows make the work the same per byte for a tweet and for a book.
 """
 
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -47,26 +48,26 @@ def fit_language_model(
     The network is trained on a bounded sample: at most ``texts_per_language`` distinct texts of
     each language, chosen by their hash, and eight windows spread evenly over each. Rows with a
     null or ``und`` language, or without a letter, are left out. If none remain, the model has no
-    languages. The result does not depend on row order or partitioning.
+    languages. The result does not depend on row order, partitioning or numbers of copies.
     """
     labelled = docs.select("text", "lang").where(F.col("lang") != UNDETERMINED)
     counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
-    if not counts:
-        return LanguageModel([], None)
 
-    draw = unit_interval(random_key(seed, "language", "text"))
-    count_of = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))
     # Thinning first keeps what the tasks send on from growing with their number.
-    likely = labelled.where(draw * count_of[F.col("lang")] < 2 * texts_per_language)
-    windows = _spread_windows(F.col("text").cast("binary")).alias("windows")
-    drawn = likely.where(_has_letter("text")).select("lang", draw.alias("draw"), windows)
-    sample = top_per_group(drawn.distinct(), ["lang"], ["draw"], texts_per_language).collect()
-
-    pieces: dict[str, list[bytes]] = {}
-    for row in sorted(sample):
-        pieces.setdefault(row.lang, []).extend(row.windows)
+    rates = {lang: 2 * texts_per_language / count for lang, count in counts.items()}
+    sample: dict[str, list[list[bytes]]] = {}
+    while rates:
+        sample |= _draw_texts(labelled, rates, texts_per_language, seed)
+        # A language that is mostly copies or texts without letters comes short, and is drawn again.
+        rates = {
+            lang: rate * 2 * texts_per_language / max(len(sample[lang]), 1)
+            for lang, rate in rates.items()
+            if rate < 1 and len(sample[lang]) < texts_per_language
+        }
+
+    pieces = {lang: list(chain(*texts)) for lang, texts in sorted(sample.items()) if texts}
     by_language = [_windows(own)[0] for own in pieces.values()]
     network = gru.train(by_language, units, n_updates, seed) if pieces else None
     return LanguageModel(list(pieces), network)
@@ -105,6 +106,21 @@ def _has_letter(text: str) -> Column:
     return F.col(text).rlike(_LETTER)
 
 
+def _draw_texts(
+    labelled: DataFrame, rates: dict[str, float], limit: int, seed: int
+) -> dict[str, list[list[bytes]]]:
+    """For each language, the windows of its first distinct texts whose draw is below its rate."""
+    draw = unit_interval(random_key(seed, "language", "text"))
+    rate_of = F.create_map(*map(F.lit, chain(*rates.items())))
+    likely = labelled.where(draw <= rate_of[F.col("lang")]).where(_has_letter("text"))
+    windows = _spread_windows(F.col("text").cast("binary")).alias("windows")
+    drawn = likely.select("lang", draw.alias("draw"), windows).distinct()
+    texts: dict[str, list[list[bytes]]] = {lang: [] for lang in rates}
+    for row in sorted(top_per_group(drawn, ["lang"], ["draw"], limit).collect()):
+        texts[row.lang].append(row.windows)
+    return texts
+
+
 def _spread_windows(data: Column) -> Column:
     n_windows = F.least(F.ceil(F.length(data) / WINDOW_BYTES), F.lit(_WINDOWS_PER_TRAINING_TEXT))
 
@@ -134,7 +150,7 @@ def _identify(model: LanguageModel, texts: list[bytes]) -> pa.Array:
     totals = np.zeros((len(texts), len(model.languages)))
     for start in range(0, len(windows), _WINDOWS_ABREAST):
         some = slice(start, start + _WINDOWS_ABREAST)
-        # A fixed width gives a text the same rounding errors whichever texts are beside it.
+        # At a fixed width, NumPy adds up a window in one order whichever texts are beside it.
         abreast = np.resize(windows[some], (_WINDOWS_ABREAST, WINDOW_BYTES))
         chances = gru.label_positions(model.network, abreast)
         chances *= (abreast.T != gru.PADDING)[:, None, :]

@@ -49,6 +49,13 @@ def test_a_position_is_labelled_from_both_sides():
     assert len(set(middle)) == 3
 
 
+def test_a_window_gets_the_same_labels_in_every_place():
+    random = np.random.default_rng(0)
+    network, window = gru.new_network(3, 12, random), random.integers(256, size=(1, 64))
+    abreast = gru.label_positions(network, window.repeat(509, axis=0))
+    assert (abreast == gru.label_positions(network, window)).all()
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir, sample_documents):
     truth = {doc["doc_id"]: doc["lang"] for doc in sample_documents}
     result = queries.language_predictions(spark, sample_dir).collect()
@@ -82,6 +89,16 @@ def test_training_ignores_order_repeats_and_useless_rows(spark, model):
     assert all(map(np.array_equal, again.network, model.network))
 
 
+def test_a_language_of_mostly_copies_is_learned_in_full(spark):
+    copies = [(prose(0, 80, "cc"), "cc"), ("1 2 3", "bb")] * 3000
+    plain, flooded = (
+        language.fit_language_model(labelled(spark, rows), texts_per_language=10, n_updates=5)
+        for rows in (TRAINING, TRAINING + copies)
+    )
+    assert flooded.languages == LANGUAGES
+    assert all(map(np.array_equal, flooded.network, plain.network))
+
+
 def test_only_identified_rows_are_kept(spark, model):
     babel = " ".join(prose(7, 200, name)[:900] for name in LANGUAGES)
     good = [(1, prose(70)), (1, prose(70)), (None, prose(71, 50, "bb"))]
