@@ -104,12 +104,13 @@ def fit_ranker(
 ) -> np.ndarray:
     """Weights that minimise the logistic loss of feature differences, plus a squared penalty.
 
-    ``preferences`` has rows of ``winner_id, loser_id``, of which at most ``max_pairs`` are used,
-    chosen by hash. A repeated pair counts as often as it occurs. Pairs with a null or unknown id
-    are ignored, and without any the weights are zero. Of several texts under one id, that with
-    the smallest features stands for it.
+    ``preferences`` has rows of ``winner_id, loser_id``, of which at most ``max_pairs`` distinct
+    ones are used, chosen by hash. A repeated pair counts as often as it occurs. Pairs with a null
+    or unknown id are ignored, and without any the weights are zero. Of several texts under one id,
+    that with the smallest features stands for it.
     """
-    pairs = _bounded_sample(preferences.select("winner_id", "loser_id").dropna(), max_pairs)
+    both = ["winner_id", "loser_id"]
+    pairs = _bounded_sample(preferences.select(both).dropna().groupBy(both).count(), max_pairs)
     ids = pa.chunked_array([*pairs[0].chunks, *pairs[1].chunks], pairs[0].type).unique()
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"doc_id": ids})))
     features = map_texts("text", lambda: _feature_lists, "array<double>").alias("features")
@@ -118,10 +119,11 @@ def fit_ranker(
 
     matrix = list_parts(known["features"].combine_chunks())[0].reshape(-1, len(FEATURES))
     row_of = {doc_id: row for row, doc_id in enumerate(known["doc_id"].to_pylist())}
-    sides = pairs.to_pydict().values()
+    sides = pairs.select(both).to_pydict().values()
     rows = np.array([[row_of.get(doc_id, -1) for doc_id in side] for side in sides], int)
-    winners, losers = rows[:, (rows >= 0).all(axis=0)]
-    return _minimise_pair_loss(matrix[winners] - matrix[losers], penalty)
+    is_known = (rows >= 0).all(axis=0)
+    (winners, losers), counts = rows[:, is_known], pairs["count"].to_numpy()[is_known]
+    return _minimise_pair_loss(matrix[winners] - matrix[losers], counts, penalty)
 
 
 class RatingDistribution:
@@ -135,8 +137,11 @@ class RatingDistribution:
         self._lowest = float(np.minimum(weights, 0).sum())
         self._width = float(np.abs(weights).sum()) / _RATING_BINS or 1.0
         place = F.floor((rating("text", weights) - self._lowest) / self._width).alias("bin")
-        binned = docs.select("doc_id", place).join(labels.hint("merge"), "doc_id", "left")
-        tallies = [F.count("*"), *(F.count_if(F.col("quality") == label) for label in (1, 0))]
+        # Counting before the join keeps a null or much repeated id from flooding one task.
+        by_id = docs.select("doc_id", place).groupBy("doc_id", "bin").count()
+        binned = by_id.join(labels.hint("merge"), "doc_id", "left")
+        labelled = (F.when(F.col("quality") == label, F.col("count")) for label in (1, 0))
+        tallies = [F.sum("count"), *(F.zeroifnull(F.sum(count)) for count in labelled)]
         counted = np.array(sorted(binned.groupBy("bin").agg(*tallies).collect()), np.int64)
         self._bins, *counts = counted.reshape(-1, 4).T
         self._all_below, self._good_below, self._bad_below = map(offsets_of, counts)
@@ -165,17 +170,17 @@ def _bounded_sample(rows: DataFrame, limit: int) -> pa.Table:
     return likely.orderBy(draw, *rows.columns).limit(limit).toArrow()
 
 
-def _minimise_pair_loss(differences: np.ndarray, penalty: float) -> np.ndarray:
+def _minimise_pair_loss(differences: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """Newton's method, halving any step that would raise the loss."""
-    n_pairs, weights = max(len(differences), 1), np.zeros(differences.shape[1])
+    shares, weights = counts / max(counts.sum(), 1), np.zeros(differences.shape[1])
 
     def loss(at: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ at).sum() / n_pairs + penalty / 2 * at @ at
+        return shares @ np.logaddexp(0, -differences @ at) + penalty / 2 * at @ at
 
     for _ in range(_NEWTON_STEPS):
         upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = penalty * weights - upset @ differences / n_pairs
-        curvature = differences.T * (upset * (1 - upset)) @ differences / n_pairs
+        gradient = penalty * weights - (shares * upset) @ differences
+        curvature = differences.T * (shares * upset * (1 - upset)) @ differences
         step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), gradient)
         if step @ gradient < 1e-14:
             break

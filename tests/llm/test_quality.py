@@ -61,6 +61,15 @@ def test_the_weights_minimise_the_pair_loss(spark):
     assert weights.any() and slope == pytest.approx(0, abs=1e-6)
 
 
+def test_much_repeated_preferences_crowd_out_no_others(spark):
+    docs, pairs = documents(spark, GOOD + BAD), [(n, 80 + n) for n in range(20)]
+    once, often = (
+        quality.fit_ranker(docs, frame(spark, rows, "winner_id bigint, loser_id bigint"), 20)
+        for rows in (pairs, pairs * 1000)
+    )
+    assert once.any() and often == pytest.approx(once)
+
+
 def test_junk_goes_and_good_rows_stay_as_they_are(spark):
     good = [*GOOD, GOOD[0], (None, prose("no id")), (1, prose("an id twice"))]
     labels = half_labelled(spark, (None, 0), (1, None), (3, 7), (5, 0), (5, 1), (0, 1), (999, 0))
