@@ -5,11 +5,13 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all rows that the stage before it kept.
 The four filters return those rows unchanged, with all their columns. Each result is stored as
 Parquet and read again, so a lost executor costs a few tasks of one stage, never an earlier stage.
-An empty table passes through all stages and gives no pieces.
+An empty table passes through all stages and gives no pieces. The command also keeps each stage's
+result in its output folder, and after a stop goes on with the first unfinished stage.
 """
 
 import argparse
-from functools import partial
+from functools import partial, reduce
+from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,12 @@ from tallyfit.llm.tables import read_table
 from tallyfit.llm.vocabulary import tokenizer_path
 from tallyfit.operators.skew import spread
 from tallyfit.session import build_session
-from tallyfit.sources.results import write_table
+from tallyfit.sources.results import publish_table, write_all, write_table
 from tallyfit.sources.scratch import materialize, materialize_step, scratch_scope
-from tallyfit.sources.versions import new_output
+from tallyfit.sources.tables import describe_files, table_path
+from tallyfit.sources.versions import VersionedFolder, current_output, new_output, resumable_folder
+
+_TABLES = ["documents", "labels", "benchmark"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,29 +83,61 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder, and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    if (dealt := spread(docs)) is not docs:
-        # Unless the rows are stored, Spark moves the first filter back in front of the dealing.
-        docs = materialize(dealt)
+    docs = _documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+@scratch_scope()
+def prepare_corpus(spark: SparkSession, data: str, output: str, replace: bool = False) -> DataFrame:
+    """Run the unfinished stages into ``output/stages``, and publish two tables in ``output``.
+
+    ``sequences`` is for the trainer. ``funnel``, which is returned, has the ``n_documents`` of each
+    ``source`` in the input and after each filter, so that a stage that empties a source shows.
+    Stages that were run on other input files are refused; ``replace`` starts afresh.
+    """
+    inputs = describe_files(spark, [table_path(data, name) for name in _TABLES])
+    progress = resumable_folder(spark, join(output, "stages"), inputs, replace)
+    results = [("input", _documents(spark, data))]
+    for name, stage in STAGES:
+        section = join(progress, name)
+        if VersionedFolder(spark, section).current() is None:
+            with scratch_scope():
+                publish_table(stage(spark, results[-1][1], data), "rows", section, replace=True)
+        results.append((name, spark.read.parquet(join(current_output(spark, section), "rows"))))
+
+    *filtered, (_, pieces) = results
+    tables = {"sequences": packing.assemble_sequences(pieces), "funnel": _funnel(filtered)}
+    with new_output(spark, output, replace=True) as folder:
+        return write_all(write_table, folder, **tables)["funnel"]
+
+
+def _documents(spark: SparkSession, data: str) -> DataFrame:
+    docs = read_table(spark, data, "documents")
+    # Unless dealt rows are stored, Spark moves the first filter back in front of the dealing.
+    return docs if (dealt := spread(docs)) is docs else materialize(dealt)
+
+
+def _funnel(results: list[tuple[str, DataFrame]]) -> DataFrame:
+    steps = (
+        docs.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source")
+        for step, (name, docs) in enumerate(results)
+    )
+    by_source = reduce(DataFrame.union, steps).groupBy("step", "stage", "source")
+    return by_source.agg(F.count("*").alias("n_documents"))
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="a folder with the tables documents, labels and benchmark")
-    parser.add_argument("output", help="the folder for the tables pieces and sequences")
-    parser.add_argument("--replace", action="store_true", help="publish a new version")
+    parser.add_argument("output", help="the folder for the stages, sequences and funnel")
+    parser.add_argument("--replace", action="store_true", help="run finished stages again")
     options = parser.parse_args()
-    with (
-        build_session() as spark,
-        scratch_scope(),
-        new_output(spark, options.output, options.replace) as folder,
-    ):
-        pieces = write_table(run(spark, options.data), folder, "pieces")
-        write_table(packing.assemble_sequences(pieces), folder, "sequences")
-    print(f"Written to {folder}")
+    with build_session() as spark:
+        funnel = prepare_corpus(spark, options.data, options.output, options.replace)
+        funnel.groupBy("step", "stage").sum("n_documents").orderBy("step").show()
+        print(f"Written to {current_output(spark, options.output)}")
 
 
 if __name__ == "__main__":
