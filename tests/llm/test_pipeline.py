@@ -1,12 +1,14 @@
 """The whole pipeline on a made-up corpus in which each stage has something to remove."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
 from tallyfit.llm.tables import read_table
 from tallyfit.sources.scratch import materialize
+from tallyfit.sources.versions import current_output
 from tests.llm.corpora import (
     ODD_TEXTS,
     invented_words,
@@ -53,6 +55,32 @@ def test_exactly_the_clean_documents_are_packed(spark, corpus_dir):
     assert sorted(piece.doc_id for piece in firsts) == [doc_id for doc_id, _ in CLEAN]
 
 
+def test_a_stopped_job_goes_on_with_its_unfinished_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    output, calls = str(tmp_path / "output"), []
+
+    def unreliable(name, stage):
+        def run(*arguments):
+            calls.append(name)
+            if len(calls) == 3:
+                raise OSError("storage is away")
+            return stage(*arguments)
+
+        return name, run
+
+    stages = [unreliable(*stage) for stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(OSError, match="storage is away"):
+        corpus_pipeline.prepare_corpus(spark, corpus_dir, output)
+    funnel = sorted(corpus_pipeline.prepare_corpus(spark, corpus_dir, output).collect())
+    assert calls == [name for name, _ in stages[:3] + stages[2:]]
+    lost = {now.stage: before.n_documents - now.n_documents for before, now in pairwise(funnel)}
+    assert lost == {name: len(rows) for name, rows in REMOVED.items()}
+    sequences = spark.read.parquet(f"{current_output(spark, output)}/sequences").collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == set(dict(CLEAN))
+    with pytest.raises(FileExistsError, match="other input"):
+        corpus_pipeline.prepare_corpus(spark, write_corpus(tmp_path), output)
+
+
 def test_every_stage_takes_odd_rows(spark, tmp_path):
     rows = [(doc_id, text, "aa", "web", 0) for doc_id, text in enumerate(ODD_TEXTS)]
     rows += [*rows[:5], (None, None, None, None, None), (None, "no id", None, None, None)]
