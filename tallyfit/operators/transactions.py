@@ -17,6 +17,16 @@ def _tab_count() -> Column:
     return F.octet_length("line") - F.octet_length(F.replace("line", F.lit("\t")))
 
 
+def _transaction_fields() -> dict[str, Column]:
+    item_field = strip(F.substring_index("line", "\t", -1))
+    return {"txn_id": F.substring_index("line", "\t", 1), "items": F.split(item_field, " ")}
+
+
+def _rejection_fields() -> dict[str, Column]:
+    reason = F.when(_tab_count() == 0, "no_tab").otherwise("many_tabs")
+    return {"n_tabs": _tab_count(), "reason": reason}
+
+
 def line_status() -> Column:
     """Whether a line is blank, ok or malformed. Tabs are counted before any stripping."""
     return F.when(is_blank("line"), BLANK).when(_tab_count() == 1, OK).otherwise(MALFORMED)
@@ -27,16 +37,26 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
 
     Items keep their order and repeats, and two spaces in a row give an empty item.
     """
-    item_field = strip(F.substring_index("line", "\t", -1))
-    fields = {"txn_id": F.substring_index("line", "\t", 1), "items": F.split(item_field, " ")}
-    return lines.where(line_status() == OK).withColumns(fields).drop("line")
+    return lines.where(line_status() == OK).withColumns(_transaction_fields()).drop("line")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines, unchanged, with ``n_tabs`` and a ``reason``."""
-    reason = F.when(F.col("n_tabs") == 0, "no_tab").otherwise("many_tabs")
-    malformed = lines.where(line_status() == MALFORMED)
-    return malformed.withColumn("n_tabs", _tab_count()).withColumn("reason", reason)
+    return lines.where(line_status() == MALFORMED).withColumns(_rejection_fields())
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every line's ``status``, with the columns of ``parse_transactions`` or ``rejected_lines``.
+
+    This gives both in one pass. The columns that do not apply to a line are null.
+    """
+    fields = {OK: _transaction_fields(), MALFORMED: {"line": F.col("line"), **_rejection_fields()}}
+    applicable = {
+        name: F.when(F.col("status") == status, value)
+        for status, own in fields.items()
+        for name, value in own.items()
+    }
+    return lines.withColumn("status", line_status()).withColumns(applicable)
 
 
 def audit_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from posixpath import join
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.text import is_blank
 from tallyfit.operators import pairs, transactions
 from tallyfit.operators.pair_search import pair_order
 from tallyfit.operators.ranking import top_per_group
@@ -15,33 +16,27 @@ from tallyfit.streaming.job import StreamJob, keep_current, result_table
 
 
 def ingest_transactions(lines: DataFrame, folder: str) -> StreamJob:
-    """Append every ``line_id`` once to the Parquet table ``transactions`` or ``quarantine``.
+    """Append every ``line_id`` once to ``lines/table=transactions`` or ``lines/table=quarantine``.
 
-    Blank lines are dropped. The job's result lists the lines of both tables with their status.
+    Both are partitions of one Parquet sink, so the input is read once and a batch appears in both
+    or in neither. Read them through ``lines``, where Spark lists the committed files. Blank lines
+    are dropped. The job's result lists the lines of both tables with their status.
     """
-    spark = lines.sparkSession
-    outputs = {
-        "transactions": transactions.parse_transactions(lines),
-        "quarantine": transactions.rejected_lines(lines),
-    }
-    writers = [
-        drop_redeliveries(rows, "line_id")
-        .writeStream.format("parquet")
-        .options(path=join(folder, name), checkpointLocation=join(folder, "checkpoint", name))
-        for name, rows in outputs.items()
-    ]
-
-    def stored(name: str, status: str) -> DataFrame:
-        rows = spark.read.schema(outputs[name].schema).parquet(join(folder, name))
-        return rows.withColumn("status", F.lit(status))
+    spark, path = lines.sparkSession, join(folder, "lines")
+    judged = transactions.judge_lines(drop_redeliveries(lines.where(~is_blank("line")), "line_id"))
+    table = F.when(F.col("status") == transactions.OK, "transactions").otherwise("quarantine")
+    routed = judged.withColumn("table", table)
+    writer = (
+        routed.writeStream.format("parquet")
+        .partitionBy("table")
+        .options(path=path, checkpointLocation=join(folder, "checkpoint", "lines"))
+    )
 
     def read() -> DataFrame:
-        both = stored("transactions", transactions.OK).unionByName(
-            stored("quarantine", transactions.MALFORMED), allowMissingColumns=True
-        )
-        return both.select("line_id", "status", "txn_id", F.array_size("items").alias("n_items"))
+        stored = spark.read.schema(routed.schema).parquet(path)
+        return stored.select("line_id", "status", "txn_id", F.array_size("items").alias("n_items"))
 
-    return StreamJob(spark, writers, read)
+    return StreamJob(spark, [writer], read)
 
 
 def daily_top_pair(lines: DataFrame, folder: str) -> StreamJob:

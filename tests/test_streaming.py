@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyfit.functions.linear import linear_design
+from tallyfit.operators import transactions
 from tallyfit.operators.examples import labelled_points
 from tallyfit.plans import streams
 from tallyfit.sources.keyed_table import KeyedTable
-from tallyfit.sources.tables import stream_files, table_path
-from tallyfit.streaming import models, words
+from tallyfit.sources.tables import read_table, stream_files, table_path
+from tallyfit.streaming import baskets, models, words
 from tests import awkward
 from tests.support import assert_same_rows, write_rows
 
@@ -79,6 +80,21 @@ def test_a_failure_between_two_tables_is_repaired(
     assert_same_rows(query(spark, data, output), query(spark, awkward_dir))
 
 
+def test_one_stream_fills_the_transactions_and_the_quarantine(spark, awkward_dir, tmp_path):
+    stream = stream_files(spark, "basket_lines", table_path(awkward_dir, "basket_lines"))
+    job = baskets.ingest_transactions(stream, str(tmp_path))
+    job.catch_up()
+    assert len(job.writers) == 1
+    lines = read_table(spark, awkward_dir, "basket_lines").distinct()
+    tables = {
+        "transactions": transactions.parse_transactions(lines),
+        "quarantine": transactions.rejected_lines(lines),
+    }
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    for name, expected in tables.items():
+        assert_same_rows(stored.where(stored["table"] == name).select(expected.columns), expected)
+
+
 def test_a_stopped_backlog_goes_on_with_its_next_range(spark, awkward_dir, tmp_path, monkeypatch):
     stream = stream_files(spark, "line_examples", table_path(awkward_dir, "line_examples"))
     job = models.online_perceptrons(labelled_points(stream), linear_design(), str(tmp_path), 150)
