@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.jobs import classifying, counting, loading, report
+from tallyfit.jobs import classifying, counting, loading, report, training
 from tallyfit.jobs import studies as study_jobs
 from tallyfit.plans import baskets, fitting, models, points, statistics, streams, studies, text
 from tallyfit.session import build_session
@@ -47,6 +47,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "noisy-linear-study": study_jobs.noisy_linear_study,
     "quadratic-fit": study_jobs.quadratic_fit,
     "quadratic-study": study_jobs.quadratic_study,
+    "batch-perceptron": training.batch_perceptron,
     "fit-and-score": classifying.fit_and_score,
     "apply-model": classifying.apply_model,
     "classify-vectors": classifying.classify_vectors,
@@ -66,6 +67,7 @@ _OPTIONS = {
     "letters": {"help": "the initials to count (default: %(default)s)"},
     "warm_start": {"action": "store_true", "help": "start from the least-squares fit"},
     "seed": {"type": int, "help": "the seed of all random choices (default: %(default)s)"},
+    "max_epochs": {"type": int, "help": "the last epoch to train (default: %(default)s)"},
     "concurrency": {"type": int, "help": "studies to run at a time (default: %(default)s)"},
 }
 _TABLE_OPTION = {"nargs": "+", "metavar": "PATH", "help": "the Parquet files of this table"}

@@ -3,16 +3,43 @@
 import json
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions import linear
 from tallyfit.operators.batch_perceptron import Epoch, train_epochs
+from tallyfit.operators.dense import commonest_length
+from tallyfit.operators.examples import TRAIN, finite_vectors, in_phase
 from tallyfit.operators.scoring import Design
 from tallyfit.sources.files import Files
+from tallyfit.sources.tables import Paths, as_list, describe_files, read_files
+from tallyfit.sources.versions import resumable_folder
 
 _EPOCH_SCHEMA = "epoch int, n_wrong bigint, weights array<double>"
 
 
+def batch_perceptron(
+    spark: SparkSession,
+    wide_examples: Paths,
+    output: str,
+    max_epochs: int = 20,
+    replace: bool = False,
+) -> DataFrame:
+    """Train a batch perceptron as wide as the data, going on after the last stored epoch.
+
+    The width is the commonest among the labelled training vectors. Epochs that were trained on
+    other files are refused; ``replace`` starts afresh in a new version of the output.
+    """
+    inputs = describe_files(spark, as_list(wide_examples))
+    folder = resumable_folder(spark, output, inputs, replace)
+    readable = finite_vectors(read_files(spark, "wide_examples", wide_examples))
+    labelled = readable.where(in_phase(TRAIN) & linear.is_label())
+    width = commonest_length(labelled)
+    training = labelled.where(F.size("features") == width)
+    design = linear.vector_design("features", width)
+    return train_batch_perceptron(training, design, folder, max_epochs)
+
+
 def train_batch_perceptron(
     examples: DataFrame, design: Design, output: str, max_epochs: int = 20
 ) -> DataFrame:

@@ -9,13 +9,13 @@ import pytest
 from tallyfit.functions.linear import linear_design, quadratic_design
 from tallyfit.functions.perceptron_rule import train_groups, visiting_keys
 from tallyfit.functions.randomness import DEFAULT_SEED
-from tallyfit.jobs.training import train_batch_perceptron
+from tallyfit.jobs.training import batch_perceptron, train_batch_perceptron
 from tallyfit.operators import boundaries
 from tallyfit.operators.perceptron import fit_perceptrons
 from tallyfit.plans import fitting, streams, studies
 from tests import brute_force
 from tests.brute_force import mean, perceptron, trainable_runs
-from tests.support import assert_same_rows, frame, read_rows, rows_read
+from tests.support import assert_same_rows, frame, read_rows, rows_read, write_rows
 
 QUERIES = [
     fitting.perceptron_batch,
@@ -218,6 +218,18 @@ def test_batch_perceptron_resumes_after_its_last_stored_epoch(spark, tmp_path):
             train_batch_perceptron(others, linear_design(), str(output))
 
 
+def test_the_batch_perceptron_job_starts_afresh_only_when_asked(spark, tmp_path):
+    output, paths = str(tmp_path / "epochs"), {sign: str(tmp_path / f"{sign}") for sign in (1, -1)}
+    for sign, path in paths.items():
+        rows = [(n, "train", [x1, x2], sign * y) for n, _, x1, x2, y in LOGICAL_AND]
+        write_rows(path, "wide_examples", rows)
+    assert_identical(batch_perceptron(spark, paths[1], output, 1), [(1, 4, [-2.0, 2.0, 2.0])])
+    with pytest.raises(FileExistsError, match="other input"):
+        batch_perceptron(spark, paths[-1], output)
+    replaced = batch_perceptron(spark, paths[-1], output, 1, replace=True)
+    assert_identical(replaced, [(1, 4, [2.0, -2.0, -2.0])])
+
+
 def test_wide_separator_fit(result_of, data_dir):
     train, test = brute_force.wide_phases(data_dir)
     (model,) = result_of(fitting.wide_separator_fit).collect()
