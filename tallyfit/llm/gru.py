@@ -2,6 +2,8 @@
 
 It reads windows of bytes, many side by side. Arrays are laid out as step, direction, unit, window,
 so that every gate is one contiguous block and both directions advance in the same operations.
+Gates and candidates are squashed by the algebraic sigmoid, since tanh would take half of all time
+on processors without wide vector units.
 """
 
 from collections.abc import Iterator
@@ -86,9 +88,9 @@ def loss_and_gradient(
     for time, step in reversed(list(enumerate(steps))):
         reset, update = step.gates[:, :units], step.gates[:, units:]
         d_state += d_states[time]
-        d_candidate = d_state * (1 - update) * (1 - step.candidate**2)
+        d_candidate = d_state * (1 - update) * _slope(step.candidate)
         d_gates = [d_candidate * step.recalled, d_state * (step.before - step.candidate)]
-        d_gates = np.concatenate(d_gates, axis=1) * 2 * step.gates * (1 - step.gates)
+        d_gates = np.concatenate(d_gates, axis=1) * _slope(2 * step.gates - 1) / 2
         np.concatenate([d_gates, d_candidate], axis=1, out=d_driven[time])
         np.concatenate([d_gates, d_candidate * reset], axis=1, out=d_recalled[time])
         d_state = d_state * update + network.from_state.mT @ d_recalled[time]
@@ -145,14 +147,13 @@ def _run(network: Network, windows: np.ndarray, round_states: bool = False) -> I
     for symbols in _both_ways(windows.T):
         inputs = network.embedding.take(symbols, axis=0)
         driven, recalled = network.from_input @ inputs.mT, network.from_state @ state
-        # (1 + tanh) / 2 is the logistic function at twice the scale, and much faster in NumPy.
         gates = driven[:, : 2 * units] + recalled[:, : 2 * units]
-        np.tanh(gates, out=gates)
+        _squash(gates)
         gates += 1
         gates *= 0.5
         candidate = gates[:, :units] * recalled[:, 2 * units :]
         candidate += driven[:, 2 * units :]
-        np.tanh(candidate, out=candidate)
+        _squash(candidate)
         after = state - candidate
         after *= gates[:, units:]
         after += candidate
@@ -163,6 +164,19 @@ def _run(network: Network, windows: np.ndarray, round_states: bool = False) -> I
         state = after
 
 
+def _squash(values: np.ndarray) -> None:
+    """Replace each ``x`` by ``x / sqrt(1 + x * x)``, which lies between -1 and 1."""
+    norms = np.square(values)
+    norms += 1
+    values /= np.sqrt(norms, out=norms)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of the squashing, from its result."""
+    rest = np.maximum(1 - squashed**2, 0)
+    return rest * np.sqrt(rest)
+
+
 def _both_ways(by_position: np.ndarray) -> np.ndarray:
     """Order values as the two directions meet them: by step, then direction."""
     return np.ascontiguousarray(np.stack([by_position, by_position[::-1]], axis=1))
