@@ -6,6 +6,7 @@ Gates and candidates are squashed by the algebraic sigmoid, since tanh would tak
 on processors without wide vector units.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,7 +18,10 @@ PADDING = 256
 # Sums of products of numbers with these precisions fit the 24 bits of a float32 exactly.
 _STATE_BITS, _WEIGHT_BITS = 10, 13
 # Adding this to a state and taking it away again rounds the state to its precision.
-_ROUNDER = np.float32(1.5 * 2 ** (23 - _STATE_BITS))
+_ROUNDER = np.array(1.5 * 2 ** (23 - _STATE_BITS), np.float32)
+# NumPy would convert plain numbers anew in every operation.
+_ONE, _HALF = np.array(1, np.float32), np.array(0.5, np.float32)
+_CACHE_LINE_BYTES = 64
 
 
 class Network(NamedTuple):
@@ -52,19 +56,57 @@ def new_network(n_classes: int, units: int, random: np.random.Generator) -> Netw
     )
 
 
-def label_positions(network: Network, windows: np.ndarray) -> np.ndarray:
-    """For rows of symbols, the probabilities by position, class and window.
+class Labeller:
+    """Applies a network to batches of windows of one shape, in memory that is set aside once.
 
     The order in which a matrix product is added up depends on the column and the processor. So
     weights and states are rounded until every product is exact, and equal windows get equal labels.
     """
-    embedding, *matrices = network
-    network = Network(
-        _rounded(embedding, np.abs(embedding).max(), _STATE_BITS),
-        *(_rounded(own, np.abs(own).sum(axis=2).max(), _WEIGHT_BITS) for own in matrices),
-    )
-    steps = _run(network, windows, round_states=True)
-    return _softmax(np.stack([network.to_class @ step.after for step in steps]))
+
+    def __init__(self, network: Network, n_windows: int, n_steps: int) -> None:
+        _, n_classes, units = network.to_class.shape
+        # With inputs in the range of the states, one product takes both to the gates.
+        scale = np.abs(network.embedding).max()
+        self._embedding = network.embedding / scale + _ROUNDER - _ROUNDER
+        input_to_gates, to_driven = np.split(network.from_input * scale, [2 * units], axis=1)
+        state_to_gates, to_recalled = np.split(network.from_state, [2 * units], axis=1)
+        to_gates = np.concatenate([input_to_gates, state_to_gates], axis=2)
+        # Gates are kept doubled, and the halved weights make up for that in the reset gate.
+        weights = [to_gates, to_driven, to_recalled / 2, network.to_class]
+        self._weights = list(map(_rounded, weights))
+        self._memory = _aligned(6, units, 2, n_windows)
+        self._logits = _aligned(n_steps, 2, n_classes, n_windows)
+
+    def __call__(self, windows: np.ndarray) -> np.ndarray:
+        """For rows of symbols, the probabilities by position, class and window."""
+        to_gates, to_driven, to_recalled, to_class = self._weights
+        # Elementwise steps see contiguous blocks, and products see the same memory by direction.
+        inputs, state, reset, update, driven, candidate = self._memory
+        known, gates, terms = self._memory.reshape(3, -1, 2, len(windows))
+        state.fill(0)
+        for symbols, logits in zip(_both_ways(windows.T), self._logits, strict=True):
+            inputs[:] = self._embedding.take(symbols, axis=0).transpose(2, 0, 1)
+            np.matmul(to_gates, known.swapaxes(0, 1), out=gates.swapaxes(0, 1))
+            _squash(gates, spare=terms)
+            gates += _ONE
+            np.matmul(to_driven, inputs.swapaxes(0, 1), out=driven.swapaxes(0, 1))
+            np.matmul(to_recalled, state.swapaxes(0, 1), out=candidate.swapaxes(0, 1))
+            candidate *= reset
+            candidate += driven
+            _squash(candidate, spare=driven)
+            state -= candidate
+            state *= update
+            state *= _HALF
+            state += candidate
+            state += _ROUNDER
+            state -= _ROUNDER
+            np.matmul(to_class, state.swapaxes(0, 1), out=logits)
+        return _softmax(self._logits)
+
+
+def label_positions(network: Network, windows: np.ndarray) -> np.ndarray:
+    """What a ``Labeller`` gives for a single batch."""
+    return Labeller(network, *windows.shape)(windows)
 
 
 def loss_and_gradient(
@@ -135,13 +177,20 @@ def train(
     return network
 
 
-def _rounded(values: np.ndarray, bound: float, bits: int) -> np.ndarray:
-    """Round to multiples of a power of two, of which at most ``2 ** bits`` make up ``bound``."""
-    unit = 2.0 ** (int(np.frexp(bound)[1]) - bits)
-    return np.rint(values / unit) * unit
+def _rounded(weights: np.ndarray) -> np.ndarray:
+    """Round to multiples of a power of two, of which ``2 ** _WEIGHT_BITS`` cover any row's sum."""
+    unit = 2.0 ** (int(np.frexp(np.abs(weights).sum(axis=2).max())[1]) - _WEIGHT_BITS)
+    return np.rint(weights / unit) * unit
+
+
+def _aligned(*shape: int) -> np.ndarray:
+    """Room for floats that starts on a cache line, so that no vector load straddles two."""
+    room = np.empty(4 * math.prod(shape) + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, np.float32, room, -room.ctypes.data % _CACHE_LINE_BYTES)
 
 
-def _run(network: Network, windows: np.ndarray, round_states: bool = False) -> Iterator[_Step]:
+def _run(network: Network, windows: np.ndarray) -> Iterator[_Step]:
+    """The unrounded steps, each with all that backpropagation needs."""
     units = network.from_state.shape[2]
     state = np.zeros((2, units, len(windows)), network.embedding.dtype)
     for symbols in _both_ways(windows.T):
@@ -157,17 +206,14 @@ def _run(network: Network, windows: np.ndarray, round_states: bool = False) -> I
         after = state - candidate
         after *= gates[:, units:]
         after += candidate
-        if round_states:
-            after += _ROUNDER
-            after -= _ROUNDER
         yield _Step(inputs, state, gates, recalled[:, 2 * units :], candidate, after)
         state = after
 
 
-def _squash(values: np.ndarray) -> None:
+def _squash(values: np.ndarray, spare: np.ndarray | None = None) -> None:
     """Replace each ``x`` by ``x / sqrt(1 + x * x)``, which lies between -1 and 1."""
-    norms = np.square(values)
-    norms += 1
+    norms = np.square(values, out=spare)
+    norms += _ONE
     values /= np.sqrt(norms, out=norms)
 
 

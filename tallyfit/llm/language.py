@@ -25,7 +25,8 @@ MIN_SCORE = 0.5
 MAX_LANGUAGES = 500
 
 _WINDOWS_PER_TRAINING_TEXT = 8
-_WINDOWS_ABREAST = 512
+# Enough to outweigh the cost of a NumPy call, and few enough to stay in a core's own cache.
+_WINDOWS_ABREAST = 752
 _LETTER = r"\p{L}"
 
 
@@ -148,11 +149,12 @@ def _identify(model: LanguageModel, texts: list[bytes]) -> pa.Array:
     texts = [text if is_readable(text) else b"" for text in texts]
     windows, owner = _windows(texts)
     totals = np.zeros((len(texts), len(model.languages)))
+    label = model.network and gru.Labeller(model.network, _WINDOWS_ABREAST, WINDOW_BYTES)
     for start in range(0, len(windows), _WINDOWS_ABREAST):
         some = slice(start, start + _WINDOWS_ABREAST)
         # At a fixed width, NumPy adds up a window in one order whichever texts are beside it.
         abreast = np.resize(windows[some], (_WINDOWS_ABREAST, WINDOW_BYTES))
-        chances = gru.label_positions(model.network, abreast)
+        chances = label(abreast)
         chances *= (abreast.T != gru.PADDING)[:, None, :]
         np.add.at(totals, owner[some], chances.sum(axis=0).T[: len(owner[some])])
 

@@ -56,6 +56,16 @@ def test_a_window_gets_the_same_labels_in_every_place():
     assert (abreast == gru.label_positions(network, window)).all()
 
 
+def test_a_reused_labeller_computes_the_network_that_was_trained():
+    random = np.random.default_rng(1)
+    by_class = [random.integers(low, low + 40, size=(50, 16)) for low in (0, 10, 20)]
+    network = gru.train(by_class, units=12, n_updates=40, seed=0)
+    label = gru.Labeller(network, n_windows=1, n_steps=16)
+    for window in random.integers(60, size=(20, 1, 16)):
+        losses = [gru.loss_and_gradient(network, window, np.array([own]))[0] for own in range(3)]
+        assert -np.log(label(window)).mean(axis=(0, 2)) == pytest.approx(losses, abs=0.02)
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir, sample_documents):
     truth = {doc["doc_id"]: doc["lang"] for doc in sample_documents}
     result = queries.language_predictions(spark, sample_dir).collect()
