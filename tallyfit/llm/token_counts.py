@@ -91,13 +91,13 @@ class _Counter:
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self._ranks = ranks
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._counts = Memo(self._count_segment)
+        self._counts = Memo()
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
         stretches = [self._special.split(text) for text in texts]
         n_stretches = np.array([len(parts) for parts in stretches])
         segments = Segments([part for parts in stretches for part in parts])
-        counts = np.fromiter(map(self._counts.__getitem__, segments.distinct), np.int64)
+        counts = np.array(self._counts.results(segments.distinct, self._count_segment), np.int64)
         ordinary = run_sums(counts[segments.codes], segments.offsets[offsets_of(n_stretches)])
         return pa.array(ordinary + n_stretches - 1)
 

@@ -51,7 +51,8 @@ class Encoder:
         normalizers = (parsed["normalizer"] or {}).get("normalizers")
         splitters = (parsed["pre_tokenizer"] or {}).get("pretokenizers")
         self._by_word = (
-            normalizers == _WORD_NORMALIZERS
+            isinstance(parsed["model"]["vocab"], dict)
+            and normalizers == _WORD_NORMALIZERS
             and splitters == _WORD_SPLITTERS
             and not any(token["normalized"] for token in parsed["added_tokens"])
         )
@@ -61,7 +62,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenize_word = self._tokenizer.model.tokenize
         self._dtype = dtype
-        self._packed_ids = Memo(self._encode_segment)
+        all_ids = np.arange(max(parsed["model"]["vocab"].values()) + 1 if self._by_word else 0)
+        self._bytes_of_id = all_ids.astype(dtype).view(f"V{dtype.itemsize}").tolist()
+        self._packed_ids = Memo()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if not self._by_word:
@@ -69,7 +72,7 @@ class Encoder:
         # Special tokens are recognised before a text is lower-cased or split.
         is_plain = [not any(token in text for token in self._special) for text in texts]
         segments = Segments([_fold(text) if plain else b"" for text, plain in zip(texts, is_plain)])
-        packed = list(map(self._packed_ids.__getitem__, segments.distinct))
+        packed = self._packed_ids.results(segments.distinct, self._encode_segment)
         sizes = np.fromiter(map(len, packed), np.int64) // self._dtype.itemsize
         n_ids = sizes[segments.codes]
         places = ragged_range(offsets_of(sizes)[segments.codes], n_ids)
@@ -89,4 +92,4 @@ class Encoder:
         if not _SMALL_LATIN_WORD.fullmatch(word.decode(errors="replace")):
             return self._encode_whole(word).tobytes()
         tokens = self._tokenize_word(spell_bytes(word))
-        return np.array([token.id for token in tokens], self._dtype).tobytes()
+        return b"".join([self._bytes_of_id[token.id] for token in tokens])

@@ -8,7 +8,6 @@ import codecs
 import os
 from collections.abc import Callable
 from posixpath import join
-from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -58,21 +57,24 @@ def spell_bytes(data: bytes) -> str:
     return codecs.charmap_decode(data, "strict", _BYTE_ALPHABET)[0]
 
 
-class Memo(dict):
-    """The results of a method for short byte strings, forgotten whenever they grow too many."""
-
-    def __init__(self, method: Callable[[bytes], object]) -> None:
-        super().__init__()
-        # A cycle through its owner would keep the memo in a reused worker after its task ends.
-        self._method = WeakMethod(method)
-
-    def __missing__(self, key: bytes) -> object:
-        value = self._method()(key)
-        if len(key) <= _MAX_REMEMBERED_BYTES:
-            if len(self) >= _MAX_REMEMBERED:
-                self.clear()
-            self[key] = value
-        return value
+class Memo:
+    """Results for short byte strings, forgotten whenever they grow too many."""
+
+    def __init__(self) -> None:
+        self._known: dict[bytes, object] = {}
+
+    def results(self, keys: list[bytes], work_out: Callable[[bytes], object]) -> list:
+        """The result for each key, worked out only if it is not remembered."""
+        found = list(map(self._known.get, keys))
+        unknown = [place for place, result in enumerate(found) if result is None]
+        if len(self._known) + len(unknown) > _MAX_REMEMBERED:
+            self._known.clear()
+        for place in unknown:
+            key = keys[place]
+            found[place] = work_out(key)
+            if len(key) <= _MAX_REMEMBERED_BYTES:
+                self._known[key] = found[place]
+        return found
 
 
 class Segments:
