@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, batched
 from posixpath import join
 from typing import NamedTuple
 
@@ -20,6 +20,8 @@ _MERGED_SINCE = "since-"
 _PAGE_ROWS = 2_000
 # A lookup of more groups than this would touch most pages, so it scans instead of seeking.
 _MAX_SOUGHT = 1_000
+# For a longer list of values, Parquet reads every page from the least to the greatest.
+_SOUGHT_PER_LIST = 10
 
 
 class _Layer(NamedTuple):
@@ -136,6 +138,15 @@ class KeyedTable:
         wanted = materialize(matching.select(self._typed(shared)).distinct())
         hashes = wanted.select(F.hash(*self._seek_by)).distinct().take(_MAX_SOUGHT + 1)
         if len(hashes) <= _MAX_SOUGHT:
-            listed = ", ".join(str(value) for (value,) in hashes)
-            rows = rows.where(f"_hash IN ({listed or 'NULL'})")
+            rows = rows.where(_has_hash_among([str(value) for (value,) in hashes]))
         return join_by_group(rows, wanted, shared, self._key[-1], "left_semi")
+
+
+def _has_hash_among(hashes: list[str]) -> str:
+    """A condition whose long list rejects rows at once, and whose short ones skip pages."""
+
+    def listed(values: Sequence[str]) -> str:
+        return f"_hash IN ({', '.join(values)})"
+
+    short_lists = " OR ".join(map(listed, batched(hashes, _SOUGHT_PER_LIST)))
+    return f"{listed(hashes)} AND ({short_lists})" if hashes else "false"

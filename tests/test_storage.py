@@ -71,6 +71,16 @@ def test_a_small_update_neither_reads_nor_rewrites_a_large_table(spark, tmp_path
     assert_same_rows(table.read().where("key IN ('77', '78')"), [("77", 80), ("78", 78)])
 
 
+def test_a_lookup_reads_about_one_page_per_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, n bigint", ["key"])
+    table.upsert(spark.range(3_000_000, numPartitions=1).selectExpr("id AS key", "-id AS n"))
+    for n_keys in (0, 40, 1_000):
+        wanted = spark.range(n_keys).toDF("key")
+        found, n_read = rows_read(spark, table.read(matching=wanted).collect)
+        assert sorted(found) == [(key, -key) for key in range(n_keys)]
+        assert n_read <= 2_100 * n_keys
+
+
 def test_a_folder_of_another_layout_is_not_read_as_a_keyed_table(spark, tmp_path):
     with new_output(spark, str(tmp_path), replace=True) as folder:
         Path(folder, "changes").mkdir()
