@@ -19,6 +19,8 @@ _NOISE_PER_FEATURE = 4e-15
 _LARGEST = 1e290
 # Short blocks, merged as a tree, keep rounding errors from growing with the number of rows.
 _SQUARES_PER_BLOCK = 8
+# Padding and decomposing make many copies, so factors are taken about this many values at a time.
+_VALUES_AT_ONCE = 1 << 16
 
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -39,6 +41,14 @@ def limited(rows: np.ndarray) -> np.ndarray:
 
 def shrink(rows: np.ndarray, heights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reduce factors that lie one after another until none has more rows than columns."""
+    ends = heights.cumsum()
+    lasts = np.flatnonzero(np.diff(ends * rows.shape[1] // _VALUES_AT_ONCE))
+    parts = map(_shrink_together, np.split(rows, ends[lasts]), np.split(heights, lasts + 1))
+    shrunk_rows, shrunk_heights = zip(*parts)
+    return np.concatenate(shrunk_rows), np.concatenate(shrunk_heights)
+
+
+def _shrink_together(rows: np.ndarray, heights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows, width = limited(rows), rows.shape[1]
     block = _SQUARES_PER_BLOCK * width
     while (is_tall := heights > width).any():
@@ -92,16 +102,15 @@ def shortest_solution(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.nan_to_num(weights @ np.where(np.abs(shares) > noise, shares, 0.0))[..., 0]
 
 
-def solve_factor(factor: Column, n_features: int, n_used: int) -> Column:
-    """Per row, the shortest solution of a flattened factor, with only its leading features."""
-
-    @F.arrow_udf(ArrayType(DoubleType()))
-    def solve(factors: pa.Array) -> pa.Array:
-        heights = factors.value_lengths().to_numpy() // (n_features + 1)
-        squares = as_squares(as_matrix(factors, n_features + 1), heights)
-        return as_vectors(shortest_solution(squares[..., :n_used], squares[..., -1]))
-
-    return solve(factor)
+def solve_factors(factors: pa.Array, n_features: int, n_used: int) -> np.ndarray:
+    """Per flattened factor, a row with its shortest solution, using only the leading features."""
+    width = n_features + 1
+    solutions, step = np.empty((len(factors), n_used)), max(_VALUES_AT_ONCE // width**2, 1)
+    for first in range(0, len(factors), step):
+        some = factors.slice(first, step)
+        squares = as_squares(as_matrix(some, width), some.value_lengths().to_numpy() // width)
+        solutions[first : first + step] = shortest_solution(squares[..., :n_used], squares[..., -1])
+    return solutions
 
 
 def matrix_times(matrix: np.ndarray, vector: Column) -> Column:

@@ -5,7 +5,7 @@ a factor is reduced in every task before the shuffle and merged after it, so a l
 contributes one small row per task and is never gathered anywhere.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,21 +13,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyfit.functions import linear
-from tallyfit.functions.factors import as_matrix, as_vectors, shrink, solve_factor
+from tallyfit.functions.factors import as_matrix, as_vectors, shrink, solve_factors
 
 # A task merges its rows whenever they fill this much, and keeps up to a quarter for the next time.
 _BUFFER_BYTES = 8 << 20
 
 
 def factorise(
-    examples: DataFrame, design: Sequence[Column], by: Sequence[str] = (), label: str = "y"
+    examples: DataFrame,
+    design: Sequence[Column],
+    by: Sequence[str] = (),
+    label: str = "y",
+    fits: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Per group that has rows, ``n_train`` and the flattened ``factor`` that determines its fit."""
+    """Per group that has rows, ``n_train`` and the flattened ``factor`` that determines its fit.
+
+    The weights of any ``fits`` follow, as in ``merge_factors``.
+    """
     row = F.array(*design, label).cast("array<double>").alias("factor")
     rows = examples.select(*by, F.lit(1).cast("bigint").alias("n_train"), row)
-    return merge_factors(combine_factors(rows, len(design), by), len(design), by)
+    return merge_factors(combine_factors(rows, len(design), by), len(design), by, fits)
 
 
 def combine_factors(factors: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
@@ -35,33 +43,28 @@ def combine_factors(factors: DataFrame, width: int, by: Sequence[str]) -> DataFr
     return factors.mapInArrow(partial(_merge_batches, width, by, False), factors.schema)
 
 
-def merge_factors(factors: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
-    """Pool factors of ``width`` features to one per group. All other columns are added up."""
-    together = factors.repartition(*by).sortWithinPartitions(*by) if by else factors.repartition(1)
-    return together.mapInArrow(partial(_merge_batches, width, by, True), factors.schema)
-
-
-def fitted_weights(width: int, n_used: int | None = None, prefix: str = "w") -> list[Column]:
-    """Weight columns for a row of ``factorise``, optionally using only its first features.
+def merge_factors(
+    factors: DataFrame, width: int, by: Sequence[str], fits: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Pool factors of ``width`` features to one per group. All other columns are added up.
 
-    Where several weight vectors fit equally well, as with dependent features or too few rows,
-    this is the shortest of them.
+    Each entry of ``fits`` adds weight columns with that prefix, fitted to that many leading
+    features. Where several weight vectors fit equally well, as with dependent features or too few
+    rows, they hold the shortest of them.
     """
-    names = linear.weight_names(n_used or width, prefix)
-    solution = solve_factor(F.col("factor"), width, len(names))
-    return [solution[index].alias(name) for index, name in enumerate(names)]
-
-
-def solve(factors: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
-    """Turn factors into models: ``by``, ``n_train`` and the weight columns."""
-    return factors.select(*by, "n_train", *fitted_weights(width))
+    weights = [linear.weight_names(n_used, prefix) for prefix, n_used in (fits or {}).items()]
+    added = [StructField(name, DoubleType()) for names in weights for name in names]
+    together = factors.repartition(*by).sortWithinPartitions(*by) if by else factors.repartition(1)
+    # Solving in a step of its own would take a second Python process for every running task.
+    merge_and_solve = partial(_merge_and_solve, width, by, weights)
+    return together.mapInArrow(merge_and_solve, StructType([*factors.schema, *added]))
 
 
 def fit_least_squares(
     examples: DataFrame, design: Sequence[Column], by: Sequence[str] = (), label: str = "y"
 ) -> DataFrame:
     """One model per group that minimises the squared differences of scores and labels."""
-    return solve(factorise(examples, design, by, label), len(design), by)
+    return factorise(examples, design, by, label, {"w": len(design)}).drop("factor")
 
 
 def denoise_weights(models: DataFrame, width: int) -> DataFrame:
@@ -70,6 +73,17 @@ def denoise_weights(models: DataFrame, width: int) -> DataFrame:
     return models.withColumns({name: linear.denoise(F.col(name)) for name in names})
 
 
+def _merge_and_solve(
+    width: int, by: Sequence[str], weights: Sequence[list[str]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge sorted factors, and add one fit for each list of weight names."""
+    for merged in _merge_batches(width, by, True, batches):
+        for names in weights:
+            for name, values in zip(names, solve_factors(merged["factor"], width, len(names)).T):
+                merged = merged.append_column(name, pa.array(values))
+        yield merged
+
+
 def _merge_batches(
     width: int, by: Sequence[str], is_sorted: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

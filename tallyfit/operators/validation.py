@@ -72,8 +72,8 @@ def cross_validate(
     others = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
     factors = least_squares.factorise(folded, design, [*by, "fold"])
     copies = factors.withColumn("fold", F.explode(others))
-    training = least_squares.merge_factors(copies, len(design), [*by, "fold"])
-    models = training.select(*by, "fold", *_weights_of_all(len(design), widths))
+    training = least_squares.merge_factors(copies, len(design), [*by, "fold"], _fits(widths))
+    models = training.drop("n_train", "factor")
 
     paired = join_by_group(folded, models, [*by, "fold"], "example_id", "left")
     mistakes = (
@@ -106,8 +106,9 @@ def label_noise_sweep(
     placed = materialize(random_places(both_phases, [*by, "phase"], "example_id", "flip", seed))
     copies = placed.withColumn("noise_pct", F.explode(F.lit(list(percents))))
     noisy = flip_first_places(copies, F.col("noise_pct"))
-    factors = least_squares.factorise(noisy.where(in_phase(TRAIN)), design, level, "y_noisy")
-    models = factors.select(*level, *_weights_of_all(len(design), widths))
+    training = noisy.where(in_phase(TRAIN))
+    factors = least_squares.factorise(training, design, level, "y_noisy", _fits(widths))
+    models = factors.drop("n_train", "factor")
     paired = join_by_group(noisy, models, level, spread_by="example_id")
 
     def errors_of(name: str, width: int) -> Column:
@@ -145,13 +146,9 @@ def label_noise_sweep(
     )
 
 
-def _weights_of_all(full_width: int, widths: Mapping[str, int]) -> list[Column]:
-    """The fitted weights of every feature set, named after it."""
-    return [
-        weight
-        for name, width in widths.items()
-        for weight in least_squares.fitted_weights(full_width, width, f"{name}_w")
-    ]
+def _fits(widths: Mapping[str, int]) -> dict[str, int]:
+    """One fit for every feature set, with weights named after it."""
+    return {f"{name}_w": width for name, width in widths.items()}
 
 
 def _is_wrong(design: Design, name: str, width: int, label: str) -> Column:

@@ -53,8 +53,7 @@ def least_squares_models(points: DataFrame, design: Design, folder: str) -> Stre
     def changed_models(batch: DataFrame, number: int) -> DataFrame:
         arrived = materialize(least_squares.factorise(batch, design, _RUN))
         known = table.read(matching=arrived).select(arrived.columns)
-        factors = least_squares.merge_factors(arrived.union(known), width, _RUN)
-        models = factors.select("*", *least_squares.fitted_weights(width))
+        models = least_squares.merge_factors(arrived.union(known), width, _RUN, {"w": width})
         return least_squares.denoise_weights(models, width)
 
     job = keep_current(points, folder, table, changed_models)

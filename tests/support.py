@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+import tracemalloc
 import uuid
 from pathlib import Path
 
@@ -78,6 +79,15 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def peak_bytes(action):
+    """Run an action, and return its result and the most memory that Python and NumPy added."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def rows_read(spark, action):
     """Run an action, and return its result and how many input rows its tasks read."""
     context, group = spark.sparkContext, uuid.uuid4().hex
