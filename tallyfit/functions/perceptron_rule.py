@@ -17,6 +17,8 @@ Vector = Sequence[float]
 
 # Below this many groups, a plain loop over each beats one array operation over all of them.
 _MIN_GROUPS_ABREAST = 24
+# Groups that train abreast are copied several times, so they hold at most this many padded steps.
+_MAX_STEPS_ABREAST = 1 << 17
 # A plain loop over this many examples takes about as long as one search with NumPy.
 _LOOP_STEPS = 128
 
@@ -142,19 +144,27 @@ def train_groups(
 ) -> list[Progress]:
     """Train whole groups, whose examples lie one after another, from the weights in ``starts``."""
     offsets, results = sizes.cumsum() - sizes, {}
-    size_classes = np.ceil(np.log2(sizes))
-    for size_class in np.unique(size_classes):
-        groups = np.flatnonzero(size_classes == size_class)
+    for groups in _cohorts(sizes):
         positions = np.arange(sizes[groups].max())
         real = positions < sizes[groups, None]
         rows = (offsets[groups, None] + positions) * real
-        begun = _advance_abreast(starts[groups], ids[rows], steps[:, rows], real, seed, max_epochs)
+        padded = steps.take(rows, axis=1) * real
+        begun = _advance_abreast(starts[groups], ids[rows], padded, real, seed, max_epochs)
         for group, progress in zip(groups.tolist(), begun):
             own = slice(offsets[group], offsets[group] + sizes[group])
             results[group] = advance(progress, ids[own], steps[:, own], seed, max_epochs)
     return [results[group] for group in range(len(sizes))]
 
 
+def _cohorts(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Sets of groups of similar size that are few enough to train abreast, or else single ones."""
+    size_classes = np.ceil(np.log2(sizes))
+    for size_class in np.unique(size_classes):
+        groups = np.flatnonzero(size_classes == size_class)
+        at_once = max(_MAX_STEPS_ABREAST // sizes[groups].max(), 1)
+        yield from np.array_split(groups, math.ceil(len(groups) / at_once))
+
+
 def _advance_abreast(
     starts: np.ndarray,
     ids: np.ndarray,
@@ -165,9 +175,9 @@ def _advance_abreast(
 ) -> Iterator[Progress]:
     """Let groups of similar size visit their next example together, while enough are unfinished.
 
-    Shorter groups are padded with zero steps, which are always wrong but change nothing.
+    Shorter groups come padded with zero steps, which are always wrong but change nothing.
     """
-    weights, steps, n_padded = starts.T.copy(), steps * real, np.sum(~real, axis=1)
+    weights, n_padded = starts.T.copy(), np.sum(~real, axis=1)
     n_updates, n_epochs = np.zeros((2, len(starts)), dtype=np.int64)
     converged = np.zeros(len(starts), dtype=bool)
     for epoch in range(max_epochs):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyfit.functions.linear import linear_design, quadratic_design
-from tallyfit.functions.perceptron_rule import train_groups, visiting_keys
+from tallyfit.functions.perceptron_rule import Progress, advance, train_groups, visiting_keys
 from tallyfit.functions.randomness import DEFAULT_SEED
 from tallyfit.jobs.training import batch_perceptron, train_batch_perceptron
 from tallyfit.operators import boundaries
@@ -15,7 +15,7 @@ from tallyfit.operators.perceptron import fit_perceptrons
 from tallyfit.plans import fitting, streams, studies
 from tests import brute_force
 from tests.brute_force import mean, perceptron, trainable_runs
-from tests.support import assert_same_rows, frame, read_rows, rows_read, write_rows
+from tests.support import assert_same_rows, frame, peak_bytes, read_rows, rows_read, write_rows
 
 QUERIES = [
     fitting.perceptron_batch,
@@ -97,6 +97,19 @@ def test_groups_trained_abreast_get_exactly_the_same_weights(seed, width):
         assert (*result.weights, result.n_updates, result.n_epochs, result.converged) == expected
 
 
+@pytest.mark.parametrize(("n_groups", "longest"), [(2_000, 1_000), (12, 200_000)])
+def test_a_large_batch_of_groups_trains_in_less_memory_than_it_fills(n_groups, longest):
+    rng = np.random.default_rng(0)
+    sizes, starts = rng.integers(longest // 2, longest, n_groups), rng.normal(size=(n_groups, 3))
+    ids, steps = rng.permutation(sizes.sum()), rng.normal(1.5, size=(3, sizes.sum()))
+    trained, peak = peak_bytes(lambda: train_groups(starts, sizes, ids, steps, 5, 2))
+    for result, start, size, end in zip(trained, starts, sizes, sizes.cumsum(), strict=True):
+        own = slice(end - size, end)
+        alone = advance(Progress(start.tolist()), ids[own], steps[:, own], 5, 2)
+        assert (*result.weights, *result[1:]) == (*alone.weights, *alone[1:])
+    assert peak < steps.nbytes
+
+
 @pytest.mark.parametrize("seed", [None, 5])
 def test_groups_too_large_for_a_task_get_exactly_the_same_weights(spark, seed):
     rows = random_runs({1: (3_000, 0.0), None: (1_500, 0.0), 3: (40, 0.2)})
