Score the points only once in model_agreement

Symptom: once the models were too many to broadcast, model_agreement shuffled 31 times as much for 12 times the input.
Evidence: the stage that joins and scores all 2.6 million points ran three times and read 44 MB of shuffle each time, because both later joins sample their input for hot groups and so computed it again.
Fix: store the small tables of agreement counts before they are joined to the model ids, so that sampling reads those instead of the points.
Effect: at 1 GB of input CPU 667 -> 423 s, shuffle 1.91 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 0.80 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 240 -> 240 MB; at 6 GB of input CPU 1911 -> 999 s, shuffle 11.54 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 8.66 -> 4.72 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 608 -> 444 s, shuffle 1.89 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.79 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 240 -> 240 MB.

@@ -161,7 +161,8 @@ def model_agreement(points: DataFrame, models: DataFrame, block_size: int = 256)
 
     def with_models(kinds: DataFrame, side: str, spread_by: str) -> DataFrame:
         members = models.select("run_id", F.col("kind").alias(side), "model_id")
-        joined = join_by_group(kinds, members, ["run_id", side], spread_by)
+        # The join first samples its rows for hot groups, which must not score the points again.
+        joined = join_by_group(materialize(kinds), members, ["run_id", side], spread_by)
         return joined.withColumn(side, F.col("model_id")).drop("model_id")
 
     # The pairs of a kind with many models are made by many tasks.

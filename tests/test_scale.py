@@ -13,7 +13,7 @@ from tallyfit.plans import baskets, models, points, statistics, studies, text
 from tallyfit.session import temporary_settings
 from tallyfit.sources import scratch
 from tests.conftest import AS_IF_LARGE
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan, rows_read
 
 N_ROWS = 30_000
 
@@ -111,6 +111,36 @@ def test_agreement_is_counted_across_blocks_and_thousands_of_equal_models(spark)
     assert tuple(pairs.agg(F.count("*"), F.min("agreement")).first()) == (7_998_000, 1.0)
 
 
+def test_agreement_scores_the_points_once_when_the_models_are_not_broadcast(spark, as_if_large):
+    columns = ("id AS example_id", "id % 5 AS run_id", "sin(id) AS x1", "cos(id) AS x2")
+    points = scratch.materialize(spark.range(N_ROWS).selectExpr(*columns))
+    stored = spark.range(15).selectExpr(
+        "id AS model_id", "id % 5 AS run_id", "0.1D AS w0", "sin(id) AS w1", "cos(id) AS w2"
+    )
+    found, n_read = rows_read(spark, lambda: model_audit.model_agreement(points, stored).collect())
+    assert [row.n for row in found] == [N_ROWS // 5] * 15
+    # One pass samples the runs' sizes, and one scores.
+    assert n_read < 3 * N_ROWS
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_agreement_counts_null_runs_and_repeated_rows(spark, settings):
+    runs_and_x1 = [(None, 1.0), (None, 1.0), (None, 0.0), (1, -1.0), (2, 1.0), (4, 1.0)]
+    schema = "example_id bigint, run_id bigint, x1 double, x2 double"
+    points = frame(spark, [(7, run, x1, 0.0) for run, x1 in runs_and_x1], schema)
+    slopes = {
+        None: [(1, 1.0), (2, -1.0)],
+        1: [(3, 1.0), (3, 1.0), (4, 0.0)],
+        2: [(5, 1.0)],
+        3: [(6, 1.0), (7, 2.0)],
+    }
+    rows = [(model, run, 0.0, w1, 0.0) for run, own in slopes.items() for model, w1 in own]
+    stored = frame(spark, rows, "model_id bigint, run_id bigint, w0 double, w1 double, w2 double")
+    expected = [(1, 2, None, 3, 1, 1 / 3), (3, 4, 1, 1, 0, 0.0), (3, 4, 1, 1, 0, 0.0)]
+    with temporary_settings(spark, settings):
+        assert_same_rows(model_audit.model_agreement(points, stored), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [
