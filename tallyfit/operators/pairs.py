@@ -74,9 +74,15 @@ def add_up(occurrences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return occurrences.groupBy(*by, "item_a", "item_b").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The occurrences ``n`` of every distinct pair, overall or within groups."""
-    return add_up(pair_occurrences(baskets, by), by)
+def count_pairs(
+    baskets: DataFrame, by: Sequence[str] = (), earlier: DataFrame | None = None
+) -> DataFrame:
+    """The occurrences ``n`` of every distinct pair, overall or within groups.
+
+    Any ``earlier`` counts, with the same columns as the result, are added in the same shuffle.
+    """
+    occurrences = pair_occurrences(baskets, by)
+    return add_up(occurrences if earlier is None else occurrences.unionByName(earlier), by)
 
 
 def size_profile(baskets: DataFrame) -> DataFrame:

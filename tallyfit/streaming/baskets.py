@@ -52,8 +52,8 @@ def daily_top_pair(lines: DataFrame, folder: str) -> StreamJob:
     def winners(batch: DataFrame, number: int) -> DataFrame:
         baskets = materialize(transactions.parse_transactions(batch).select("log_date", "items"))
         if number >= totals.next_version():
-            added = pairs.count_pairs(baskets, day)
-            totals.upsert(pairs.add_up(added.unionByName(totals.read(matching=added)), day), number)
+            stored = totals.read(matching=pairs.pair_occurrences(baskets, day))
+            totals.upsert(pairs.count_pairs(baskets, day, earlier=stored), number)
         # Counts only rise, so a day's winner is the stored one or a pair that has just changed.
         contenders = totals.newest_changes().unionByName(table.read(matching=baskets))
         return top_per_group(contenders, day, pair_order(), 1)

@@ -1,7 +1,9 @@
 """Streams give the same result whatever the batch boundaries, restarts and failures."""
 
 import random
+import re
 import shutil
+from datetime import datetime
 from itertools import batched
 
 import pytest
@@ -15,7 +17,7 @@ from tallyfit.sources.keyed_table import KeyedTable
 from tallyfit.sources.tables import read_table, stream_files, table_path
 from tallyfit.streaming import baskets, models, words
 from tests import awkward
-from tests.support import assert_same_rows, write_rows
+from tests.support import assert_same_rows, physical_plan, write_rows
 
 STREAMS = {
     streams.stream_initial_counts: "text_lines",
@@ -80,6 +82,36 @@ def test_a_failure_between_two_tables_is_repaired(
     assert_same_rows(query(spark, data, output), query(spark, awkward_dir))
 
 
+def test_new_and_stored_pair_counts_are_added_in_one_shuffle(spark, tmp_path, monkeypatch):
+    upsert, shuffles = KeyedTable.upsert, []
+
+    def watched(table, rows, version):
+        shuffles.extend(re.findall(r"Exchange hashpartitioning\(.*item_b", physical_plan(rows)))
+        upsert(table, rows, version)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    for _ in deliveries(str(tmp_path), streams.stream_top_pair, n_parts=2):
+        shuffles.clear()
+        streams.stream_top_pair(spark, str(tmp_path), str(tmp_path / "output"))
+        assert len(shuffles) == 1
+
+
+def test_odd_and_resent_lines_add_up_with_the_stored_pair_counts(spark, tmp_path):
+    monday, tuesday = datetime(2025, 3, 3), datetime(2025, 3, 4)
+    # These lines, the damaged ones included, are made up for the test.
+    first = [(1, monday, "t\ta b"), (2, monday, "t\tb a"), (3, monday, "t\tx y")]
+    first += [(3, monday, "t\tx y"), (4, None, "t\tx y"), (5, tuesday, "t\tp  p")]
+    without_pairs = [(6, monday, None), (7, monday, "x y"), (8, monday, "t\t"), (9, monday, "")]
+    late = [(1, monday, "t\ta b"), (10, monday, "t\ty x"), (11, tuesday, "t\tq r")]
+    winners = [("a", "b", 2), ("a", "b", 2), ("x", "y", 2)]
+    folder = table_path(str(tmp_path), "basket_lines")
+    for number, (part, winner) in enumerate(zip([first, without_pairs, late], winners)):
+        rows = [(line_id, None, time, line) for line_id, time, line in part]
+        write_rows(f"{folder}/part-{number}.parquet", "basket_lines", rows)
+        result = streams.stream_top_pair(spark, str(tmp_path), str(tmp_path / "output"))
+        assert_same_rows(result, [(monday.date(), *winner), (tuesday.date(), "", "p", 2)])
+
+
 def test_one_stream_fills_the_transactions_and_the_quarantine(spark, awkward_dir, tmp_path):
     stream = stream_files(spark, "basket_lines", table_path(awkward_dir, "basket_lines"))
     job = baskets.ingest_transactions(stream, str(tmp_path))
