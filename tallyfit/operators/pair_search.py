Rule out hopeless pairs before the shuffle in top_pairs_by_shop

Symptom: top_pairs_by_shop shuffled 160 MB for 14 MB of transaction lines, to return three pairs per shop.
Evidence: nearly all of it was one exchange of 7.0 million partial pair counts, of which 2,196 rows got past the ranking that follows it.
Fix: bound what each item can reach in its shop, and count only pairs of items that can match the third-best count among the shop's leading items; results stay exact, at most 200,000 8-byte keys are broadcast, and beyond that all pairs are counted as before, with the search as extra cost.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 584 -> 398 s, shuffle 1.70 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.56 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 503 -> 68 MB; at 6 GB of input CPU 2604 -> 1036 s, shuffle 6.69 -> 0.54 GB, spill 3.09 -> 0.00 GB, read 1.56 -> 3.77 GB, longest task 90 -> 11 s, peak JVM execution memory of a task 1376 -> 134 MB; with hot keys, at 1 GB of input CPU 557 -> 419 s, shuffle 1.70 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.56 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 503 -> 68 MB.

@@ -21,6 +21,11 @@ from tallyfit.sources.scratch import materialize
 _FIRST_CONTENDERS = 128
 _MAX_CONTENDERS = 5_000
 
+# A search within groups starts from this many items of each group for every place to fill, and
+# broadcasts the 8-byte keys of at most this many items in all.
+_LEADERS_PER_PLACE = 8
+_MAX_ITEM_KEYS = 200_000
+
 
 def pair_order() -> list[Column]:
     """Most frequent first; ties go to the greatest items."""
@@ -73,12 +78,12 @@ def top_pairs_of_rows(
 
 
 def top_pairs_by_group(baskets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Each group's ``k`` most frequent pairs and their ``share`` of its pair occurrences.
-
-    All pairs are counted here: in a small group nearly any item can win, so little is ruled out.
-    """
-    best = top_per_group(count_pairs(baskets, by), by, pair_order(), k)
-    shares = join_on(best, baskets.groupBy(*by).agg(_total_pairs()), by)
+    """Each group's ``k`` most frequent pairs and their ``share`` of its pair occurrences."""
+    stored = materialize(baskets.select(*by, "items"))
+    # The stored copy puts more baskets in a task, too many if few pairs can be ruled out.
+    counts = _count_among(baskets, _group_contenders(stored, by, k), by)
+    best = top_per_group(counts, by, pair_order(), k)
+    shares = join_on(best, stored.groupBy(*by).agg(_total_pairs()), by)
     return shares.withColumn("share", F.col("n") / F.col("n_pairs")).drop("n_pairs")
 
 
@@ -140,3 +145,44 @@ def _search(
     in_the_running = totals.where(F.col("ceiling") >= needed)
     contenders = [row.item for row in in_the_running.take(_MAX_CONTENDERS + 1)]
     return _best(occurrences(contenders if len(contenders) <= _MAX_CONTENDERS else None), k)
+
+
+def _group_contenders(baskets: DataFrame, by: Sequence[str], k: int) -> DataFrame | None:
+    """The keys of the items that can be in their group's first ``k`` pairs; None if too many.
+
+    The pairs among a group's most promising items set a count that its winners must reach, and
+    items whose ceiling in that group is lower are ruled out.
+    """
+    totals = materialize(_total_ceilings(_ceilings(baskets, by), by))
+    promising = top_per_group(totals, by, [F.desc("ceiling"), "item"], _LEADERS_PER_PLACE * k)
+    leaders = _item_keys(promising, by)
+    if leaders is None:
+        return None
+
+    provisional = top_per_group(_count_among(baskets, leaders, by), by, pair_order(), k)
+    needed = provisional.where(F.col("place") == k).select(*by, "n")
+    judged = join_by_group(totals, needed, by, spread_by="item", how="left")
+    # A group whose leaders form fewer than k pairs keeps every item that is in any pair.
+    return _item_keys(judged.where(F.col("ceiling") >= F.coalesce("n", F.lit(1))), by)
+
+
+def _item_keys(items: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """A hash of each group and item, or None if there are too many to broadcast.
+
+    A collision only lets a few more pairs be counted.
+    """
+    keys = materialize(items.select(F.xxhash64(*by, "item").alias("_key")))
+    return keys if keys.count() <= _MAX_ITEM_KEYS else None
+
+
+def _count_among(baskets: DataFrame, keys: DataFrame | None, by: Sequence[str]) -> DataFrame:
+    """Count the pairs whose two items are both in ``keys``, or all pairs for None.
+
+    Spark moves a broadcast semi-join below the counting, so the other pairs are never shuffled.
+    """
+    counts = count_pairs(baskets, by)
+    if keys is None:
+        return counts
+    for item in ("item_a", "item_b"):
+        counts = counts.join(F.broadcast(keys), F.xxhash64(*by, item) == F.col("_key"), "left_semi")
+    return counts

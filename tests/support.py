@@ -90,6 +90,17 @@ def peak_bytes(action):
 
 def rows_read(spark, action):
     """Run an action, and return its result and how many input rows its tasks read."""
+    result, stages = _stages_of(spark, action)
+    return result, sum(stage.inputRecords() for stage in stages)
+
+
+def rows_shuffled(spark, action):
+    """Run an action, and return its result and how many rows its tasks wrote to shuffles."""
+    result, stages = _stages_of(spark, action)
+    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def _stages_of(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "counting rows")
     try:
@@ -100,4 +111,4 @@ def rows_read(spark, action):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return result, sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return result, [store.lastStageAttempt(stage) for stage in stages]

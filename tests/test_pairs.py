@@ -8,7 +8,7 @@ import pytest
 
 from tallyfit.operators import associations, pair_search, pairs, transactions
 from tests import awkward
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan, rows_shuffled
 
 
 def count_by_enumeration(baskets):
@@ -32,6 +32,19 @@ def as_frame(spark, baskets):
     return frame(spark, [(items,) for items in [*baskets, None]], "items array<string>")
 
 
+def as_shops(spark, groups):
+    rows = [(name, items) for name, baskets in groups.items() for items in [*baskets, None]]
+    return frame(spark, rows, "shop string, items array<string>")
+
+
+def best_by_shop(groups, k):
+    return [
+        (name, *row, row[-1] / count_by_enumeration(baskets).total())
+        for name, baskets in groups.items()
+        for row in best(baskets, k)
+    ]
+
+
 def test_transactions_by_hand(spark):
     lines = frame(spark, enumerate(awkward.TRANSACTIONS), "line_id bigint, line string")
     audit = [("ok", 9, 0), ("blank", 2, 0), ("malformed", 2, 0)]
@@ -95,6 +108,47 @@ def test_each_group_gets_its_own_top_pairs_even_from_items_that_are_rare_elsewhe
     assert_same_rows(pair_search.top_pairs_by_group(table, ["shop"], 2), expected)
 
 
+def test_pairs_that_cannot_win_in_their_group_are_not_shuffled(spark):
+    rng, items = random.Random(2), [str(n) for n in range(500)]
+    mixed = [rng.sample(items, size) for size in [*[30] * 200, 300]]
+    groups = {
+        "large": [*mixed, *[["a", "b", "c"]] * 60],
+        None: [*mixed, *[["x", "y", "z"]] * 60],
+        "small": [items[n : n + 2] for n in range(0, 500, 2)],
+    }
+    table = as_shops(spark, groups)
+    found, n_shuffled = rows_shuffled(
+        spark, lambda: pair_search.top_pairs_by_group(table, ["shop"], 3).collect()
+    )
+    assert_same_rows(found, best_by_shop(groups, 3))
+    assert n_shuffled < len(count_by_enumeration(mixed)) / 4
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_odd_groups_keep_their_top_pairs(spark, k):
+    popular = [[f"p{a}", f"p{b}"] for a, b in combinations(range(30), 2)]
+    groups = {
+        None: [*popular, ["a", "b"], ["a", "b"]],
+        "": [["", ""], ["", "a", ""], [], ["solo"]],
+        "all tied": [*popular, ["y", "z"]],
+        "repeated item": [*popular, ["rare", *["bulk"] * 60], ["x"] * 3],
+        "leaders never meet": [[f"p{n % 30}", f"q{n}"] for n in range(90)],
+        "one pair": [["a", "b"]],
+        "no pairs": [["solo"], []],
+    }
+    found = pair_search.top_pairs_by_group(as_shops(spark, groups), ["shop"], k)
+    assert_same_rows(found, best_by_shop(groups, k))
+
+
+@pytest.mark.parametrize("max_keys", [5, 50], ids=["leaders", "contenders"])
+def test_too_many_items_are_not_broadcast(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(pair_search, "_MAX_ITEM_KEYS", max_keys)
+    groups = {"even": [[f"a{n}", f"b{n}"] for n in range(100)]}
+    found = pair_search.top_pairs_by_group(as_shops(spark, groups), ["shop"], 3)
+    assert "LeftSemi" not in physical_plan(found)
+    assert_same_rows(found, best_by_shop(groups, 3))
+
+
 def test_frequent_sets_of_every_size_are_found(spark):
     rng = random.Random(4)
     baskets = [rng.sample("abcdefghi", rng.randrange(8)) for _ in range(97)] + [list("abcdef")] * 3
